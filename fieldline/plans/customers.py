@@ -492,7 +492,7 @@ h AS (SELECT file_name, arg_min(value, line_id) AS header FROM customer_csv WHER
 names AS (SELECT list(name ORDER BY position) AS expected FROM csv_schema)
 SELECT f.file_name, h.header,
        coalesce(list_transform(string_split(h.header, ','),
-                x -> regexp_replace(x, '^[\\s\\x0b\\x1c-\\x1f\\x85\\pZ]+|[\\s\\x0b\\x1c-\\x1f\\x85\\pZ]+$', '', 'g'))
+                lambda x: regexp_replace(x, '^[\\s\\x0b\\x1c-\\x1f\\x85\\pZ]+|[\\s\\x0b\\x1c-\\x1f\\x85\\pZ]+$', '', 'g'))
                 = (SELECT expected FROM names), false) AS header_ok
 FROM f LEFT JOIN h USING (file_name)
 """

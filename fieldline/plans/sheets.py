@@ -100,10 +100,10 @@ def team_stats_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 TEAM_SHEET_STATS_SQL = """
 WITH s AS (
   SELECT sheet_id, team_name, team_score, scorers,
-         list_filter(list_transform(scorers, x -> x.goals), g -> g IS NOT NULL) AS goals,
-         list_position(list_transform(scorers, x -> x.goals), list_max(list_transform(scorers, x -> x.goals))) AS top_pos,
-         list_position(list_transform(scorers, x -> x.goal_assists),
-                       list_max(list_transform(scorers, x -> x.goal_assists))) AS pass_pos
+         list_filter(list_transform(scorers, lambda x: x.goals), lambda g: g IS NOT NULL) AS goals,
+         list_position(list_transform(scorers, lambda x: x.goals), list_max(list_transform(scorers, lambda x: x.goals))) AS top_pos,
+         list_position(list_transform(scorers, lambda x: x.goal_assists),
+                       list_max(list_transform(scorers, lambda x: x.goal_assists))) AS pass_pos
   FROM team_sheets)
 SELECT sheet_id, team_name, team_score,
        CASE WHEN len(goals) > 0 THEN CAST(list_sum(goals) AS BIGINT) END AS team_total_goals,
@@ -121,8 +121,8 @@ TEAM_SHEET_UPSERT_SQL = """
 WITH c AS (
   SELECT DISTINCT ON (team_name) * FROM team_sheets ORDER BY team_name, updated_at DESC, sheet_id DESC)
 SELECT team_name, sheet_id, matchday, team_score,
-       CASE WHEN len(list_filter(list_transform(scorers, x -> x.goals), g -> g IS NOT NULL)) > 0
-            THEN CAST(list_sum(list_transform(scorers, x -> x.goals)) AS BIGINT) END AS team_total_goals,
+       CASE WHEN len(list_filter(list_transform(scorers, lambda x: x.goals), lambda g: g IS NOT NULL)) > 0
+            THEN CAST(list_sum(list_transform(scorers, lambda x: x.goals)) AS BIGINT) END AS team_total_goals,
        updated_at
 FROM c
 """
