@@ -41,10 +41,26 @@ def cogroup(
     tagged = union_all(
         [df.select(*keys, F.lit(tag).alias("_tag"), F.col(value).alias("_v")) for tag, df in inputs.items()]
     )
+    return cogroup_tagged(tagged, "_tag", list(inputs), keys, "_v", total)
+
+
+def cogroup_tagged(
+    df: DataFrame,
+    tag: str,
+    tags: Sequence[str],
+    keys: Sequence[str],
+    value: str,
+    total: str | None = "total_value",
+) -> DataFrame:
+    """Co-group inputs stored in one DataFrame and told apart by ``tag`` (one scan).
+
+    Rows whose tag is not in ``tags`` are ignored.
+    """
+    tagged = df.where(F.col(tag).isin(*tags)).select(*keys, F.col(tag).alias("_tag"), F.col(value).alias("_v"))
     aggs = []
-    for tag in inputs:
-        wrapped = F.collect_list(F.when(F.col("_tag") == tag, F.struct(F.col("_v").alias("v"))))
-        aggs.append(F.transform(F.array_sort(wrapped), lambda s: s.getField("v")).alias(f"{tag}_values"))
+    for name in tags:
+        wrapped = F.collect_list(F.when(F.col("_tag") == name, F.struct(F.col("_v").alias("v"))))
+        aggs.append(F.transform(F.array_sort(wrapped), lambda s: s.getField("v")).alias(f"{name}_values"))
     if total:
         aggs.append(F.coalesce(F.sum("_v"), F.lit(0)).cast("bigint").alias(total))
     return tagged.groupBy(*keys).agg(*aggs)

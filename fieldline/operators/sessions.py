@@ -24,17 +24,28 @@ def sessionize(
     gap: str,
     value: str | None = None,
     bucket: str = "day",
+    copies_of: str | None = None,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Sessions per key: ``session_start``, ``session_end``, ``events`` and the sum of ``value``.
 
-    The sum skips nulls and is null when every value of the session is null.
+    The sum skips nulls and is null when every value of the session is null. With
+    ``copies_of`` (an id column whose equal values mark identical copies) the copies are
+    dropped on the same sort the sessions need, instead of in a separate shuffle.
+    With ``checkpoint`` the local sessions are written to the session's checkpoint folder
+    (``spark.checkpoint.dir``) once, as the lineage cut between the two passes.
     """
     gap_us = F.expr(f"INTERVAL {gap}")
     val = F.col(value) if value else F.lit(None).cast("double")
-    rows = events.select(key, ts, val.alias("_val")).withColumn("_bucket", F.date_trunc(bucket, ts))
+    ids = [F.col(copies_of).alias("_id")] if copies_of else []
+    rows = events.select(key, ts, val.alias("_val"), *ids).withColumn("_bucket", F.date_trunc(bucket, ts))
 
     # 1. Local sessions inside each (key, bucket).
-    w = Window.partitionBy(key, "_bucket").orderBy(ts)
+    order = [ts, "_id"] if copies_of else [ts]
+    w = Window.partitionBy(key, "_bucket").orderBy(*order)
+    if copies_of:
+        rows = rows.withColumn("_copy", F.coalesce(F.lag("_id").over(w) == F.col("_id"), F.lit(False)))
+        rows = rows.where(~F.col("_copy")).drop("_copy")
     prev_ts = F.lag(ts).over(w)
     starts = F.when(prev_ts.isNull() | (F.col(ts) > prev_ts + gap_us), 1).otherwise(0)
     local = rows.withColumn("_new", starts).withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -43,11 +54,17 @@ def sessionize(
         F.count(F.lit(1)).alias("_events"), F.sum("_val").alias("_sum"),
     )
 
+    # Both steps below read the local sessions; writing them once to the checkpoint
+    # folder keeps the event-level sort from running twice (and survives lost executors).
+    if checkpoint:
+        local = local.checkpoint(eager=True)
+
     # 2. Boundary entries per bucket: its first local session and, if different, its last.
+    local_row = F.struct("_start", "_end", "_events", "_sum")
     per_bucket = local.groupBy(key, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min_by(F.struct("_start", "_end"), "_local").alias("_first"),
-        F.max_by(F.struct("_start", "_end"), "_local").alias("_last"),
+        F.min_by(local_row, "_local").alias("_first"),
+        F.max_by(local_row, "_local").alias("_last"),
     )
     wb = Window.partitionBy(key).orderBy("_bucket")
     prev_end = F.lag(F.col("_last._end")).over(wb)

@@ -98,7 +98,7 @@ def approx_distinct_users_by_action(spark: SparkSession, data_dir: str, rsd: flo
 
 def app_session_rows(events: DataFrame) -> DataFrame:
     """Sessions per user over de-duplicated events with a 30-minute inactivity gap."""
-    return sessionize(dedup_events(events), "user_key", "ts", SESSION_GAP, "seconds")
+    return sessionize(events, "user_key", "ts", SESSION_GAP, "seconds", copies_of="event_id")
 
 
 def app_sessions_batch(spark: SparkSession, data_dir: str) -> DataFrame:

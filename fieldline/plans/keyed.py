@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldline.functions.text import composite_key
-from fieldline.operators.cogroup import cogroup, union_totals, values_by_key
+from fieldline.operators.cogroup import cogroup_tagged, union_totals, values_by_key
 from fieldline.operators.merge import add_when_new, current_version
 from fieldline.session import work_path
 from fieldline.sources.tables import read_table
@@ -33,7 +33,7 @@ def multi_source_cogroup_rows(df: DataFrame, compat: bool = False) -> DataFrame:
     ``compat`` repeats key1 in the key2 column, as the original output did; the real
     key2 then only shows inside key12.
     """
-    grouped = cogroup(inputs(df), list(KEYS), "value")
+    grouped = cogroup_tagged(df, "source", SOURCES, list(KEYS), "value")
     out = grouped.withColumn("key12", composite_key("key1", "key2"))
     if compat:
         out = out.withColumn("key2", F.col("key1"))
@@ -49,8 +49,9 @@ def multi_source_cogroup_compat(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def multi_source_union_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = keyed_values(spark, data_dir)
-    totals = union_totals(list(inputs(df).values()), list(KEYS), "value")
+    # The three inputs share one table, so their union is one filtered scan.
+    df = keyed_values(spark, data_dir).where(F.col("source").isin(*SOURCES))
+    totals = union_totals([df], list(KEYS), "value")
     return totals.select("key1", "key2", composite_key("key1", "key2").alias("key12"), "total_value")
 
 
