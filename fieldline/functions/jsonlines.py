@@ -71,10 +71,12 @@ def _kind_ok(v: Column, spec: FieldSpec) -> Column:
 
 
 def _object_ok(v: Column, fields: tuple[FieldSpec, ...]) -> Column:
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    cond = is_object
+    """Every required member present with its kind. A value that is not an object has no
+    members, so it fails on the first field without a separate (costly) type test."""
+    cond = None
     for f in fields:
-        cond = cond & _kind_ok(_member(v, f.name), f)
+        ok = _kind_ok(_member(v, f.name), f)
+        cond = ok if cond is None else cond & ok
     return cond
 
 
@@ -96,7 +98,9 @@ def conformance_reason(
     """
     text = F.col(text) if isinstance(text, str) else text
     v = F.col(parsed) if isinstance(parsed, str) else parsed
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    # The text holds exactly one JSON value here, so its first character tells its type
+    # (cheaper than building the schema of the whole document).
+    is_object = text.rlike(r"^[ \t\r\n]*\{")
     reason = F.when(F.regexp_replace(text, r"[ \t\r\n]", "") == "", F.lit("blank line"))
     reason = reason.when(v.isNull(), F.lit("not one strict JSON value"))
     reason = reason.when(~is_object, F.lit("not a JSON object"))
