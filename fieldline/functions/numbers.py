@@ -55,6 +55,9 @@ def round_half_even(c: Column | str, places: int = 3) -> Column:
     The integer part ``n`` and the fraction ``f`` of ``|x|`` are exact. ``f * 10**places``
     is computed with an error-free product (Dekker's algorithm), which gives the sign of
     the distance to the tie point exactly. Infinities and NaN pass through.
+
+    Intermediate values are bound with lambda functions, which Spark interprets row by
+    row; for bulk work prefer ``round_half_even_columns``, which compiles.
     """
     x = F.col(c) if isinstance(c, str) else c
     scale = F.lit(float(10**places))
@@ -77,3 +80,49 @@ def round_half_even(c: Column | str, places: int = 3) -> Column:
         )
 
     return _let(x, rounded)
+
+
+def round_half_even_columns(df, columns, places: int = 3):
+    """``round_half_even`` applied to several columns of ``df`` as staged projections.
+
+    Same result as the column function, but each intermediate value is its own column in a
+    chain of selects, so the arithmetic compiles into generated code instead of running
+    as interpreted lambda functions. Intermediate columns are dropped at the end.
+    """
+    scale = F.lit(float(10**places))
+    keep = [c for c in df.columns]
+
+    def t(c: str, step: str) -> str:
+        return f"_rnd_{step}_{c}"
+
+    out = df.select(*keep, *[F.abs(c).alias(t(c, "a")) for c in columns])
+    out = out.select("*", *[F.floor(t(c, "a")).cast("double").alias(t(c, "n")) for c in columns])
+    out = out.select("*", *[(F.col(t(c, "a")) - F.col(t(c, "n"))).alias(t(c, "f")) for c in columns])
+    out = out.select("*", *[
+        expr for c in columns for expr in (
+            (F.col(t(c, "f")) * scale).alias(t(c, "p")),
+            (F.col(t(c, "f")) * F.lit(_SPLITTER)).alias(t(c, "hc")),
+        )
+    ])
+    out = out.select("*", *[
+        (F.col(t(c, "hc")) - (F.col(t(c, "hc")) - F.col(t(c, "f")))).alias(t(c, "hi")) for c in columns
+    ])
+    out = out.select("*", *[
+        expr for c in columns for expr in (
+            ((F.col(t(c, "hi")) * scale - F.col(t(c, "p"))) + (F.col(t(c, "f")) - F.col(t(c, "hi"))) * scale).alias(t(c, "err")),
+            F.floor(t(c, "p")).cast("double").alias(t(c, "pf")),
+        )
+    ])
+    out = out.select("*", *[
+        (((F.col(t(c, "p")) - F.col(t(c, "pf"))) - F.lit(0.5)) + F.col(t(c, "err"))).alias(t(c, "side")) for c in columns
+    ])
+
+    def final(c: str):
+        side, pf, n, x = F.col(t(c, "side")), F.col(t(c, "pf")), F.col(t(c, "n")), F.col(c)
+        units = F.when(side > 0, 1.0).when(side < 0, 0.0).otherwise(F.pmod(pf, F.lit(2.0)))
+        magnitude = (n * scale + pf + units) / scale
+        signed = F.when(x < 0, F.lit(-1.0)).otherwise(F.lit(1.0)) * magnitude
+        passthrough = x.isNull() | F.isnan(x) | (F.abs(x) >= F.lit(_EXACT_LIMIT))
+        return F.when(passthrough, x).otherwise(signed).alias(c)
+
+    return out.select(*[final(c) if c in columns else F.col(c) for c in keep])

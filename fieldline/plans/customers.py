@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from fieldline.functions.csvtext import split_plain, split_quoted
 from fieldline.functions.email import is_valid_email
-from fieldline.functions.numbers import parse_number, round_half_even
+from fieldline.functions.numbers import parse_number, round_half_even_columns
 from fieldline.functions.text import clean_field, null_if_token, strip_whitespace
 from fieldline.operators.quality import Rule, RuleViolation, annotate
 from fieldline.session import run_instant, work_path
@@ -120,14 +120,14 @@ def customer_records(
         *[parse_number(name).alias(f"_num_{name}") if name in numeric else F.col(name) for name in names],
         *[F.col(name).alias(f"_text_{name}") for name in numeric],
     )
-    typed = parsed.select(
-        *keys,
-        "field_count",
-        *[
-            round_half_even(f"_num_{name}", places).alias(name) if name in numeric else F.col(name)
-            for name in names
-        ],
-        *[f"_text_{name}" for name in numeric],
+    typed = round_half_even_columns(
+        parsed.select(
+            *keys, "field_count",
+            *[F.col(f"_num_{name}").alias(name) if name in numeric else F.col(name) for name in names],
+            *[f"_text_{name}" for name in numeric],
+        ),
+        [name for name in names if name in numeric],
+        places,
     )
     n = len(names)
     rules = [
@@ -309,10 +309,11 @@ def numeric_field_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_three_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = numeric_field_parse(spark, data_dir)
-    return parsed.where(F.col("number").isNotNull()).select(
-        "line_id", "name", "number", round_half_even("number", ROUND_PLACES).alias("rounded")
+    parsed = numeric_field_parse(spark, data_dir).where(F.col("number").isNotNull())
+    rounded = round_half_even_columns(
+        parsed.select("line_id", "name", "number", F.col("number").alias("rounded")), ["rounded"], ROUND_PLACES
     )
+    return rounded.select("line_id", "name", "number", "rounded")
 
 
 def email_validity(spark: SparkSession, data_dir: str) -> DataFrame:

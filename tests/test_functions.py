@@ -168,3 +168,17 @@ def test_subsequence_count_text(spark):
     rows = one_col(spark, texts).select("x", subsequence_count("x", "kal").alias("n")).collect()
     for r in rows:
         assert r.n == brute_subsequences(r.x, "kal")
+
+
+def test_staged_rounding_equals_column_rounding(spark):
+    from fieldline.functions.numbers import round_half_even_columns
+
+    random.seed(11)
+    values = [0.0625, 4.9965, -0.0005, 2.0 ** 43 + 0.5, None, float("inf")]
+    values += [round(random.uniform(-500, 500), 4) for _ in range(2000)]
+    values += [struct.unpack("d", struct.pack("Q", random.getrandbits(63)))[0] for _ in range(2000)]
+    values = [v for v in values if v is None or not math.isnan(v)]
+    df = spark.createDataFrame([(v, v) for v in values], "a double, b double")
+    rows = round_half_even_columns(df, ["a"]).select("a", "b").collect()
+    for r in rows:
+        assert r.a == (None if r.b is None else (r.b if math.isinf(r.b) else round(r.b, 3))), r
