@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldline.operators.enrich import stored_fetcher
 from fieldline.operators.quality import RuleViolation
-from fieldline.plans import customers, keyed, teams, words
+from fieldline.plans import customers, events, keyed, teams, words
 
 SCHEMA_JSON = json.dumps([{"name": n, "type": "STRING"} for n in [
     "email", "address", "avatar", "avg_session_length", "time_on_app", "time_on_website",
@@ -139,3 +139,24 @@ def test_both_multi_source_routes_agree(spark, sf001):
     co = {(r.key1, r.key2): r.total_value for r in keyed.multi_source_cogroup(spark, sf001).collect()}
     un = {(r.key1, r.key2): r.total_value for r in keyed.multi_source_union_totals(spark, sf001).collect()}
     assert co == un
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    return path
+
+
+def test_laws_on_odd_tables(spark, odd_dir):
+    judged = teams.judged_feed(spark, odd_dir)
+    assert judged.count() == teams.feed(spark, odd_dir).count()
+    per_file = teams.team_feed_file_summary(spark, odd_dir).collect()
+    assert all(r.accepted + r.rejected == r.lines and r.conforming <= r.lines for r in per_file)
+    recon = customers.customer_load_reconcile(spark, odd_dir).collect()
+    assert all(r.accepted + r.rejected == r.data_lines == r.lines - r.header_lines for r in recon)
+    counts = words.token_counts(spark, odd_dir).agg(F.sum("count")).first()[0]
+    assert counts == words.token_rows(spark, odd_dir).count()
+    action_total = sum(r.events for r in events.action_counts(spark, odd_dir).collect())
+    assert action_total == spark.read.parquet(os.path.join(odd_dir, "app_events.parquet")).count()
