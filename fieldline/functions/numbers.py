@@ -95,17 +95,18 @@ def round_half_even_columns(df, columns, places: int = 3):
     def t(c: str, step: str) -> str:
         return f"_rnd_{step}_{c}"
 
-    out = df.select(*keep, *[F.abs(c).alias(t(c, "a")) for c in columns])
-    out = out.select("*", *[F.floor(t(c, "a")).cast("double").alias(t(c, "n")) for c in columns])
-    out = out.select("*", *[(F.col(t(c, "a")) - F.col(t(c, "n"))).alias(t(c, "f")) for c in columns])
-    out = out.select("*", *[
+    a = {c: F.abs(c) for c in columns}
+    out = df.select(*keep, *[
         expr for c in columns for expr in (
-            (F.col(t(c, "f")) * scale).alias(t(c, "p")),
-            (F.col(t(c, "f")) * F.lit(_SPLITTER)).alias(t(c, "hc")),
+            F.floor(a[c]).cast("double").alias(t(c, "n")),
+            (a[c] - F.floor(a[c]).cast("double")).alias(t(c, "f")),
         )
     ])
     out = out.select("*", *[
-        (F.col(t(c, "hc")) - (F.col(t(c, "hc")) - F.col(t(c, "f")))).alias(t(c, "hi")) for c in columns
+        expr for c in columns for expr in (
+            (F.col(t(c, "f")) * scale).alias(t(c, "p")),
+            ((F.col(t(c, "f")) * F.lit(_SPLITTER)) - ((F.col(t(c, "f")) * F.lit(_SPLITTER)) - F.col(t(c, "f")))).alias(t(c, "hi")),
+        )
     ])
     out = out.select("*", *[
         expr for c in columns for expr in (
@@ -113,12 +114,10 @@ def round_half_even_columns(df, columns, places: int = 3):
             F.floor(t(c, "p")).cast("double").alias(t(c, "pf")),
         )
     ])
-    out = out.select("*", *[
-        (((F.col(t(c, "p")) - F.col(t(c, "pf"))) - F.lit(0.5)) + F.col(t(c, "err"))).alias(t(c, "side")) for c in columns
-    ])
 
     def final(c: str):
-        side, pf, n, x = F.col(t(c, "side")), F.col(t(c, "pf")), F.col(t(c, "n")), F.col(c)
+        pf, n, x = F.col(t(c, "pf")), F.col(t(c, "n")), F.col(c)
+        side = ((F.col(t(c, "p")) - pf) - F.lit(0.5)) + F.col(t(c, "err"))
         units = F.when(side > 0, 1.0).when(side < 0, 0.0).otherwise(F.pmod(pf, F.lit(2.0)))
         magnitude = (n * scale + pf + units) / scale
         signed = F.when(x < 0, F.lit(-1.0)).otherwise(F.lit(1.0)) * magnitude

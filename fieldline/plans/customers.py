@@ -120,25 +120,27 @@ def customer_records(
         *[parse_number(name).alias(f"_num_{name}") if name in numeric else F.col(name) for name in names],
         *[F.col(name).alias(f"_text_{name}") for name in numeric],
     )
-    typed = round_half_even_columns(
-        parsed.select(
-            *keys, "field_count",
-            *[F.col(f"_num_{name}").alias(name) if name in numeric else F.col(name) for name in names],
-            *[f"_text_{name}" for name in numeric],
-        ),
-        [name for name in names if name in numeric],
-        places,
-    )
     n = len(names)
+    # Rules look at the parsed numbers, not the rounded ones, so a filter on ``error``
+    # is pushed below the rounding stages without copying them into the filter.
     rules = [
         Rule("field_count", F.col("field_count") >= n, f"expected {n} fields, found fewer"),
         Rule("null_field", ~_any([F.col(f"_text_{c}" if c in numeric else c).isNull() for c in names]),
              "a field is null or a null token"),
-        Rule("bad_number", ~_any([F.col(c).isNull() for c in numeric]), "a numeric field is not a number"),
+        Rule("bad_number", ~_any([F.col(f"_num_{c}").isNull() for c in numeric]), "a numeric field is not a number"),
         Rule("bad_email", is_valid_email(email_field), EMAIL_ERROR),
     ]
-    out = annotate(typed, rules, error_col="error", rule_col="rule")
-    return out.drop(*[f"_text_{c}" for c in numeric])
+    judged = annotate(parsed, rules, error_col="error", rule_col="rule")
+    out = round_half_even_columns(
+        judged.select(
+            *keys, "field_count",
+            *[F.col(f"_num_{name}").alias(name) if name in numeric else F.col(name) for name in names],
+            "error", "rule",
+        ),
+        [name for name in names if name in numeric],
+        places,
+    )
+    return out
 
 
 def _any(conds: Sequence[Column]) -> Column:
@@ -433,12 +435,16 @@ def spend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in cols:
         finite = finite & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
     rows = rows.where(finite)
-    features = VectorAssembler(inputCols=list(USAGE_FIELDS), outputCol="features").transform(rows)
-    model = LinearRegression(
-        featuresCol="features", labelCol="yearly_amount_spent", solver="normal",
-        regParam=0.0, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-    ).fit(features)
-    r2 = float(model.summary.r2)
+    # The fit and its summary read the rows several times; keep them for its duration.
+    features = VectorAssembler(inputCols=list(USAGE_FIELDS), outputCol="features").transform(rows).persist()
+    try:
+        model = LinearRegression(
+            featuresCol="features", labelCol="yearly_amount_spent", solver="normal",
+            regParam=0.0, elasticNetParam=0.0, standardization=False, fitIntercept=True,
+        ).fit(features)
+        r2 = float(model.summary.r2)
+    finally:
+        features.unpersist()
     terms = [("intercept", float(model.intercept), r2)] + [
         (name, float(v), r2) for name, v in zip(USAGE_FIELDS, model.coefficients.toArray())
     ]
@@ -459,16 +465,23 @@ def customer_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int
     finite = F.lit(True)
     for c in cols:
         finite = finite & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-    rows = rows.where(finite)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
-    ])
-    assigned = pipeline.fit(rows).transform(rows)
-    return assigned.groupBy(F.col("segment").cast("int").alias("segment")).agg(
-        F.count(F.lit(1)).alias("customers"), *[F.avg(c).alias(f"avg_{c}") for c in cols]
-    )
+    # k-means iterates over the rows; keep them for the fit and the summary, which has
+    # one row per segment and is built before the rows are released.
+    rows = rows.where(finite).persist()
+    try:
+        pipeline = Pipeline(stages=[
+            VectorAssembler(inputCols=cols, outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+            KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
+        ])
+        assigned = pipeline.fit(rows).transform(rows)
+        summary = assigned.groupBy(F.col("segment").cast("int").alias("segment")).agg(
+            F.count(F.lit(1)).alias("customers"), *[F.avg(c).alias(f"avg_{c}") for c in cols]
+        )
+        segments = summary.collect()
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(segments, summary.schema)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).
