@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC clock, ANSI arithmetic, adaptive execution with
 # skew handling, and Arrow for the few pandas-backed steps.
@@ -43,15 +45,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their checkpoints, staged tables and default outputs below it, so the
-    folder must be visible to every executor (HDFS, S3, a shared mount). It is read from
-    the session and never invented here: a cluster names it, and tests set it.
+    folder must be visible to every executor (HDFS, S3, a shared mount). A cluster must
+    name it. A session whose executors are threads of this process (master ``local``)
+    may leave it unset and then gets a new temporary folder of its own.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            root = tempfile.mkdtemp(prefix="run-")
         if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir() or root
+            context.setCheckpointDir(root)
+            root = context.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
@@ -59,6 +65,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write the rows below the shared checkpoint folder and continue from those files.
+
+    Cuts the lineage of a result that is used more than once or grows in a loop; a lost
+    executor costs a reread, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique path below the shared checkpoint folder."""
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
