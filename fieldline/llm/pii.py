@@ -92,32 +92,51 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumn("_found", F.concat(*[found(k) for k in KINDS]))
 
 
-def disclosing_terms(found: DataFrame, text_col: str = "text") -> DataFrame:
+def mentions(found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, doc, value, context): what stands around each protected value, in lower case.
+
+    ``found`` comes from ``find_personal_data``; doc is a hash of the whole text. Words cut
+    by the edge of the context are left out.
+    """
+    near = found.where(F.size("_found") > 0).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.explode("_found").alias("s")
+    )
+    start = F.greatest(F.lit(1), F.col("s.start") + 1 - CONTEXT_CHARS).cast("int")
+    before = F.substr("text", start, F.least(F.lit(CONTEXT_CHARS), F.col("s.start")).cast("int"))
+    after = F.substr("text", (F.col("s.end") + 1).cast("int"), F.lit(CONTEXT_CHARS))
+    context = F.concat(F.regexp_replace(before, r"^\S*", ""), F.lit(" "), F.regexp_replace(after, r"\S*$", ""))
+    return near.select("id", F.xxhash64("text").alias("doc"), F.col("s.value").alias("value"), F.lower(context).alias("context"))
+
+
+def disclosing_terms(near: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(value, term, share) for terms that give a protected value away.
 
-    ``found`` comes from ``find_personal_data``. A term counts once for each different
-    context of the value, so copies of a text are no evidence; its share is the documents in
-    which it stands beside the value among all documents of the corpus that hold the term.
+    ``near`` holds the ``mentions`` in ``docs``. A term is judged once it stands in three
+    different contexts of the value, so copies of a text are no evidence; its share is the
+    mentions with the term among all documents of the corpus that hold it. A term that stands
+    beside many other values cannot reach the threshold and is not looked up in the corpus.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    near = found.where(F.size("_found") > 0).select(text.alias("_text"), F.explode("_found").alias("s"))
-    before = F.substr("_text", F.greatest(F.lit(1), F.col("s.start") + 1 - CONTEXT_CHARS).cast("int"), F.least(F.lit(CONTEXT_CHARS), F.col("s.start")).cast("int"))
-    after = F.substr("_text", (F.col("s.end") + 1).cast("int"), F.lit(CONTEXT_CHARS))
-    context = F.lower(F.concat(F.regexp_replace(before, r"^\S*", ""), F.lit(" "), F.regexp_replace(after, r"\S*$", "")))
-    beside = near.select(F.col("s.value").alias("value"), context.alias("context"), F.xxhash64("_text").alias("doc"))
-    terms = beside.select("value", F.xxhash64("context").alias("context"), "doc", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term"))
-    pairs = terms.groupBy("value", "term", "context").agg(F.count_distinct("doc").alias("docs")).groupBy("value", "term")
-    candidates = pairs.agg(F.count("*").alias("contexts"), F.sum("docs").alias("docs")).where(F.col("contexts") >= MIN_CONTEXTS)
-    folder = work_path(found.sparkSession, "terms")
-    candidates.write.parquet(folder)  # a table, whose size the planner sees
-    candidates = found.sparkSession.read.parquet(folder)
+    words = F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0))))
+    terms = near.select("value", "doc", F.xxhash64("context").alias("context"), words.alias("term"))
+    judged = terms.groupBy("value", "term", "context").count().groupBy("value", "term")
+    judged = judged.agg(F.count("*").alias("contexts"), F.sum("count").alias("docs")).where(F.col("contexts") >= MIN_CONTEXTS)
+    least = terms.groupBy("term").agg(F.count_distinct("doc").alias("least"))
+    possible = judged.join(least, "term").where(F.col("docs") >= GENERALISE * F.col("least"))
+    candidates = _table(possible.select("value", "term", "docs"))
     asked = candidates.select("term").distinct()
-    words = F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")))
-    corpus = found.select(words.alias("term")).join(asked, "term", "left_semi").groupBy("term").agg(F.count("*").alias("all"))
+    held = F.explode(F.array_distinct(F.split(F.lower(F.coalesce(text_col, F.lit(""))), r"[^\p{L}\p{N}]+")))
+    corpus = docs.select(held.alias("term")).join(asked, "term", "left_semi").groupBy("term").agg(F.count("*").alias("all"))
     share = F.least(F.lit(1.0), F.col("docs") / F.col("all"))
     return candidates.join(corpus, "term").select("value", "term", share.alias("share")).where(F.col("share") >= GENERALISE)
 
 
+def _table(rows: DataFrame) -> DataFrame:
+    """The rows written to the shared folder, so that the planner sees how many they are."""
+    folder = work_path(rows.sparkSession, "terms")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with _found, now also holding the terms that give a document's values away.
 
@@ -126,16 +145,14 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     they are. Rows without an id get no added spans.
     """
     found = find_personal_data(docs, text_col)
-    telling = disclosing_terms(found, text_col)
-    held = found.where(F.size("_found") > 0).select(F.col(id_col).alias("_id"), F.explode(F.array_distinct("_found.value")).alias("value"))
+    near = _table(mentions(found, id_col, text_col))
+    telling = disclosing_terms(near, docs, text_col)
     removed = F.col("share") >= REMOVE
-    terms = held.join(telling, "value").groupBy("_id").agg(
+    held = near.select(F.col("id").alias("_id"), "value").where("id IS NOT NULL").join(telling, "value")
+    terms = _table(held.groupBy("_id").agg(
         F.array_sort(F.collect_set(F.when(removed, F.col("term")))).alias("_gone"),
         F.array_sort(F.collect_set(F.when(~removed, F.col("term")))).alias("_general"),
-    )
-    folder = work_path(docs.sparkSession, "terms")
-    terms.write.parquet(folder)
-    terms = docs.sparkSession.read.parquet(folder)
+    ))
 
     def spans(column: str, kind: str) -> Column:
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(column, "|"), F.lit(r")(?![\p{L}\p{N}])"))
