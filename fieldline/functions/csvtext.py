@@ -27,15 +27,16 @@ def split_quoted(c: Column | str) -> Column:
     field with no closing quote runs to the end of the line.
 
     Each field is matched right after the start or a comma (a zero-width look-behind),
-    so empty fields, including a trailing one, are kept.
+    so empty fields, including a trailing one, are kept. Possessive groups keep the match
+    of a field of any length free of recursion.
     """
     c = F.col(c) if isinstance(c, str) else c
-    field = r'(?<=^|,)(?:"(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*$|[^,"][^,]*|)'
+    field = r'(?<=\A|,)(?:"(?:[^"]++|"")*+"[^,]*+|"(?:[^"]++|"")*+\z|[^,"][^,]*+|)'
     raw = F.regexp_extract_all(c, F.lit(field), 0)
     return F.transform(raw, _unquote)
 
 
 def _unquote(x: Column) -> Column:
-    inner = F.regexp_extract(x, r'^"((?:[^"]|"")*)"?(.*)$', 1)
-    rest = F.regexp_extract(x, r'^"((?:[^"]|"")*)"?(.*)$', 2)
+    whole = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)\z'
+    inner, rest = F.regexp_extract(x, whole, 1), F.regexp_extract(x, whole, 2)
     return F.when(x.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(x)

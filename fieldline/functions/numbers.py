@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Decimal or scientific notation: optional sign, digits with an optional fraction or a
 # fraction alone, optional exponent. Underscores, hex, type suffixes, thousands
 # separators and inner spaces do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Infinity and not-a-number spellings, any case, with an optional sign.
-SPECIAL_PATTERN = r"^(?i)[+-]?(inf|infinity|nan)$"
+SPECIAL_PATTERN = r"^(?i)[+-]?(inf|infinity|nan)\z"
 
 
 def parse_number(c: Column | str) -> Column:
@@ -28,11 +28,6 @@ def parse_number(c: Column | str) -> Column:
     )
 
 
-def is_number(c: Column | str) -> Column:
-    """True when ``parse_number`` gives a value."""
-    return parse_number(c).isNotNull()
-
-
 # Beyond 2**43 a double's spacing exceeds 0.001, so rounding to three places gives the
 # value back unchanged.
 _EXACT_LIMIT = float(2**43)

@@ -66,7 +66,7 @@ def stored_fetcher(replies: DataFrame, key: str = "user_id") -> Fetcher:
     stored = replies.select(F.col(key).cast("bigint").alias("key"), "status", "body")
 
     def fetch(keys: DataFrame) -> DataFrame:
-        found = keys.join(F.broadcast(stored), "key", "left")
+        found = keys.join(stored, "key", "left")
         return found.select(
             "key", F.coalesce("status", F.lit(404)).alias("status"), F.coalesce("body", F.lit("")).alias("body")
         )

@@ -1,36 +1,10 @@
-"""Joins against small dictionaries, and the mandatory-lookup guard."""
+"""The mandatory-lookup guard, and a barrier that keeps costly columns from being copied."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dictionary (in rows) shipped to every executor as a broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join with ``right`` broadcast when its row count is proven small, else a shuffle join.
-
-    The size check is an action on ``right`` only; dictionaries are small tables, so it
-    is cheap, and a dictionary that grows past the bound falls back to a sort-merge join.
-    """
-    side = F.broadcast(right) if is_small(right, max_rows) else right
-    return left.join(side, on, how)
-
 
 def require_match(df: DataFrame, matched: Column, message: Column) -> DataFrame:
     """Fail evaluation on the first row whose lookup did not match.
@@ -38,3 +12,12 @@ def require_match(df: DataFrame, matched: Column, message: Column) -> DataFrame:
     Placed right after the left join, so the guard runs on exactly the rows of the join.
     """
     return df.where(F.assert_true(matched, message).isNull())
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed before anything that follows.
+
+    The planner copies the expression of a column into each filter that uses it; for decoded
+    lines that means decoding them again. It cannot do so across a generator.
+    """
+    return df.select(F.struct(*df.columns).alias("row")).select(F.inline(F.array("row")))

@@ -20,6 +20,7 @@ from fieldline.functions.csvtext import split_plain, split_quoted
 from fieldline.functions.email import is_valid_email
 from fieldline.functions.numbers import parse_number, round_half_even_columns
 from fieldline.functions.text import clean_field, null_if_token, strip_whitespace
+from fieldline.operators.lookup import computed_once
 from fieldline.operators.quality import Rule, RuleViolation, annotate
 from fieldline.session import run_instant, work_path
 from fieldline.sinks.files import json_line, list_files, move_path, path_exists, remove_own_path
@@ -47,8 +48,8 @@ def schema_names(spark: SparkSession, data_dir: str) -> list[str]:
     return schema_names_from_table(read_table(spark, data_dir, "csv_schema"))
 
 
-def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "customer_csv", ["line_id", "file_name", "line_no", "value"])
+def customer_lines(spark: SparkSession, data_dir: str, table: str = "customer_csv") -> DataFrame:
+    return read_table(spark, data_dir, table, ["line_id", "file_name", "line_no", "value"])
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def customer_records(
         Rule("bad_number", ~_any([F.col(f"_num_{c}").isNull() for c in numeric]), "a numeric field is not a number"),
         Rule("bad_email", is_valid_email(email_field), EMAIL_ERROR),
     ]
-    judged = annotate(parsed, rules, error_col="error", rule_col="rule")
+    judged = computed_once(annotate(parsed, rules, error_col="error", rule_col="rule"))
     out = round_half_even_columns(
         judged.select(
             *keys, "field_count",
@@ -344,7 +345,9 @@ def customer_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_tables_job(spark: SparkSession, data_dir: str, quoted: bool = True) -> tuple[DataFrame, DataFrame]:
     names = schema_names(spark, data_dir)
     out = work_path(spark, "customer-quality")
-    good_dir, bad_dir = customer_quality_tables_job(spark, customer_lines(spark, data_dir), names, out, quoted)
+    # The job that stops at a broken field reads the files that were checked before delivery.
+    lines = customer_lines(spark, data_dir, "customer_csv" if quoted else "customer_csv_clean")
+    good_dir, bad_dir = customer_quality_tables_job(spark, lines, names, out, quoted)
     return read_outputs(spark, good_dir, bad_dir, names)
 
 

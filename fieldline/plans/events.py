@@ -71,19 +71,19 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def purchase_path_rows(events: DataFrame) -> DataFrame:
-    """Per user: ways view, click, purchase occur in order of (ts, event_id); 0 when none.
+def purchase_path_rows(events: DataFrame, key: str = "user_key") -> DataFrame:
+    """Per ``key``: ways view, click, purchase occur in order of (ts, event_id); 0 when none.
 
-    Copies of an event are dropped on the window sort. Every user of the input gets a
-    row, so users with no path events are added from a distinct pass over the keys.
+    Copies of an event are dropped on the window sort. Every key of the input gets a
+    row, so keys with no path events are added from a distinct pass over the keys.
     """
     counted = ordered_pattern_count(
-        events, "user_key", ["ts", "event_id"], "action", list(PURCHASE_PATH),
+        events, key, ["ts", "event_id"], "action", list(PURCHASE_PATH),
         segment=F.date_trunc("hour", "ts"),
     )
-    users = events.select("user_key").distinct()
-    return users.join(counted, "user_key", "left").select(
-        "user_key", F.coalesce("matches", F.lit(0).cast("decimal(38,0)")).alias("matches")
+    keys = events.select(key).distinct()
+    return keys.join(counted, key, "left").select(
+        key, F.coalesce("matches", F.lit(0).cast("decimal(38,0)")).alias("matches")
     )
 
 
@@ -91,6 +91,16 @@ def purchase_path_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_path_rows(app_events(spark, data_dir, ["event_id", "user_key", "ts", "action"]))
 
 
+def purchase_path_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase path per user and channel, to compare app and web funnels.
+
+    A null channel is one of its own; a path never mixes channels.
+    """
+    events = app_events(spark, data_dir, ["event_id", "user_key", "ts", "action", "channel"])
+    keyed = events.withColumn("who", F.struct("user_key", "channel")).drop("user_key", "channel")
+    return purchase_path_rows(keyed, "who").select("who.user_key", "who.channel", "matches")
+
+
 def approx_distinct_users_by_action(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     df = _funnel(app_events(spark, data_dir, ["user_key", "action"]))
     return df.groupBy("action").agg(F.approx_count_distinct("user_key", rsd).cast("bigint").alias("users"))
@@ -148,6 +158,20 @@ SELECT user_key, CAST(sum(CASE WHEN action = 'purchase' THEN pairs_before ELSE 0
 FROM c GROUP BY user_key
 """
 
+PURCHASE_PATH_BY_CHANNEL_SQL = """
+WITH d AS (SELECT DISTINCT event_id, user_key, channel, ts, action FROM app_events),
+v AS (
+  SELECT *, coalesce(sum(CASE WHEN action = 'view' THEN 1 ELSE 0 END) OVER (
+      PARTITION BY user_key, channel ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS views_before
+  FROM d),
+c AS (
+  SELECT *, coalesce(sum(CASE WHEN action = 'click' THEN CAST(views_before AS HUGEINT) ELSE 0 END) OVER (
+      PARTITION BY user_key, channel ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS pairs_before
+  FROM v)
+SELECT user_key, channel, CAST(sum(CASE WHEN action = 'purchase' THEN pairs_before ELSE 0 END) AS DECIMAL(38,0)) AS matches
+FROM c GROUP BY user_key, channel
+"""
+
 APP_SESSIONS_SQL = """
 WITH d AS (SELECT DISTINCT event_id, user_key, ts, seconds FROM app_events),
 g AS (
@@ -160,8 +184,3 @@ s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_key ORDER BY ts
 SELECT user_key, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events, sum(seconds) AS seconds
 FROM s GROUP BY user_key, sid
 """
-
-APPROX_DISTINCT_USERS_EXACT_SQL = """
-SELECT action, count(DISTINCT user_key) AS users FROM app_events
-WHERE action IN ('view', 'click', 'cart', 'purchase') GROUP BY action
-"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from fieldline.functions.arrays import first_max, pick_fields, sum_field
 from fieldline.functions.jsonlines import TEAM_FIELDS, conformance_reason, decode_fields, strict_json
 from fieldline.operators.enrich import USER_FIELDS, decode_user_reply, fetch_distinct, stored_fetcher, with_replies
-from fieldline.operators.lookup import join_small, require_match
+from fieldline.operators.lookup import computed_once, require_match
 from fieldline.operators.quality import Rule, RuleViolation, first_error, fail_fast
 from fieldline.session import run_instant, work_path
 from fieldline.sinks.tables import append_to_table
+from fieldline.sources.files import read_json_lines
 from fieldline.sources.tables import read_table
 
 TEAM_NAME_ERROR = "Team name must not be empty or NULL"
@@ -42,8 +44,13 @@ OUTPUT_COLUMNS = [
 ]
 
 
-def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "team_feed", FEED_COLUMNS)
+def feed(spark: SparkSession, data_dir: str, table: str = "team_feed") -> DataFrame:
+    return read_table(spark, data_dir, table, FEED_COLUMNS)
+
+
+def checked_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed that was checked before delivery, for the jobs that stop at a broken rule."""
+    return feed(spark, data_dir, "team_feed_clean")
 
 
 def slogans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,14 +136,14 @@ def judge_feed(
 ) -> DataFrame:
     """Decode, compute and enrich every feed line; ``error`` names the first broken rule.
 
-    The slogan dictionary is joined as a (size-checked) broadcast; the reply service is
+    The slogan dictionary is joined as the planner sees fit; the reply service is
     asked once per distinct user id and the replies joined back.
     """
-    decoded = line_stats(decode(lines), compat=compat)
+    decoded = computed_once(line_stats(decode(lines), compat=compat))
     dictionary = slogan_table.select(
         F.col("team_name").alias("_slogan_name"), F.col("team_slogan"), F.lit(True).alias("_slogan_found")
     )
-    with_slogan = join_small(decoded, dictionary, F.col("team_name") == F.col("_slogan_name"), "left").drop("_slogan_name")
+    with_slogan = decoded.join(dictionary, F.col("team_name") == F.col("_slogan_name"), "left").drop("_slogan_name")
     with_id = with_slogan.withColumn("_api_id", random_api_id(seed))
     # Ids are drawn from 1..10, so the ten replies are fetched once up front and
     # broadcast; each row's draw is evaluated once, on its own side of the join.
@@ -201,6 +208,30 @@ def team_stats_job(
         judged.unpersist()
 
 
+def team_stats_file_job(
+    spark: SparkSession,
+    input_path: str | Sequence[str],
+    table: str,
+    slogan_table: DataFrame,
+    fetch,
+    write_method: str = "fail_fast",
+    dead_letter_dir: str | None = None,
+) -> None:
+    """The team job over files of JSON lines, appending to ``table``, which is created if absent.
+
+    ``write_method`` is fail_fast (a broken rule stops the job before anything is written) or
+    quarantine (such lines go to ``dead_letter_dir``, the others are appended).
+    """
+    if write_method not in ("fail_fast", "quarantine"):
+        raise ValueError(f"unknown write method {write_method}")
+    if (write_method == "quarantine") != (dead_letter_dir is not None):
+        raise ValueError("quarantine needs a dead-letter folder, fail_fast has none")
+    lines = read_json_lines(spark, input_path).select(
+        F.monotonically_increasing_id().alias("feed_id"), "file_name", F.lit(None).cast("bigint").alias("line_no"), "value"
+    )
+    team_stats_job(spark, lines, slogan_table, fetch, table, dead_letter_dir)
+
+
 # ---------------------------------------------------------------------------------------
 # Reports over the team_feed / team_slogans / api_replies tables.
 
@@ -215,21 +246,21 @@ def team_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _conforming(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode(feed(spark, data_dir)).where("conforms")
+def _conforming(lines: DataFrame) -> DataFrame:
+    return computed_once(decode(lines)).where("conforms")
 
 
 def team_total_goals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _conforming(spark, data_dir).select("feed_id", sum_field("scorers", "goals").alias("team_total_goals"))
+    return _conforming(feed(spark, data_dir)).select("feed_id", sum_field("scorers", "goals").alias("team_total_goals"))
 
 
 def top_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _conforming(spark, data_dir).where(F.size("scorers") > 0)
+    df = _conforming(feed(spark, data_dir)).where(F.size("scorers") > 0)
     return df.select("feed_id", pick_fields(first_max("scorers", "goals"), TOP_SCORER_FIELDS).alias("team_scorer_stats"))
 
 
 def best_passer(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _conforming(spark, data_dir).where(F.size("scorers") > 0)
+    df = _conforming(feed(spark, data_dir)).where(F.size("scorers") > 0)
     return df.select(
         "feed_id", pick_fields(first_max("scorers", "goal_assists"), BEST_PASSER_FIELDS).alias("best_passer_stats")
     )
@@ -237,18 +268,18 @@ def best_passer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_name_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fail-fast name rule over conforming lines: a null or empty name stops the job."""
-    df = _conforming(spark, data_dir).select("feed_id", "team_name")
+    df = _conforming(checked_feed(spark, data_dir)).select("feed_id", "team_name")
     rule = Rule("team_name", F.col("team_name").isNotNull() & (F.col("team_name") != ""), TEAM_NAME_ERROR)
     return fail_fast(df, [rule])
 
 
 def team_slogan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mandatory slogan lookup: a conforming line whose name has no slogan fails the job."""
-    df = _conforming(spark, data_dir).where(F.col("team_name").isNotNull()).select("feed_id", "team_name")
+    df = _conforming(checked_feed(spark, data_dir)).where(F.col("team_name").isNotNull()).select("feed_id", "team_name")
     dictionary = slogans(spark, data_dir).select(
         F.col("team_name").alias("_name"), "team_slogan", F.lit(True).alias("_found")
     )
-    joined = join_small(df, dictionary, F.col("team_name") == F.col("_name"), "left")
+    joined = df.join(dictionary, F.col("team_name") == F.col("_name"), "left")
     guarded = require_match(
         joined, F.col("_found").isNotNull(), F.concat(F.lit(SLOGAN_ERROR), F.col("team_name"))
     )
@@ -256,9 +287,9 @@ def team_slogan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_slogan_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _conforming(spark, data_dir).where(F.col("team_name").isNotNull() & (F.col("team_name") != ""))
+    df = _conforming(feed(spark, data_dir)).where(F.col("team_name").isNotNull() & (F.col("team_name") != ""))
     dictionary = slogans(spark, data_dir).select(F.col("team_name"))
-    misses = join_small(df.select("team_name"), dictionary, "team_name", "left_anti")
+    misses = df.select("team_name").join(dictionary, "team_name", "left_anti")
     return misses.groupBy("team_name").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -270,7 +301,7 @@ def api_reply_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_user_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct team name with the reply for its repeatable user id (one request per id)."""
-    names = _conforming(spark, data_dir).where(F.col("team_name").isNotNull()).select("team_name").distinct()
+    names = _conforming(feed(spark, data_dir)).where(F.col("team_name").isNotNull()).select("team_name").distinct()
     with_id = names.withColumn("api_id", api_id("team_name"))
     fetched = fetch_distinct(with_id, "api_id", stored_fetcher(replies(spark, data_dir)))
     enriched = with_replies(with_id, "api_id", fetched)
@@ -293,8 +324,9 @@ def _run_job(spark: SparkSession, data_dir: str, quarantine: bool, compat: bool
     root = work_path(spark, "team-stats")
     table = f"team_stats_{uuid.uuid4().hex[:12]}"
     dead = f"{root}/dead-letter" if quarantine else None
+    lines = feed(spark, data_dir) if quarantine else checked_feed(spark, data_dir)
     team_stats_job(
-        spark, feed(spark, data_dir), slogans(spark, data_dir), stored_fetcher(replies(spark, data_dir)),
+        spark, lines, slogans(spark, data_dir), stored_fetcher(replies(spark, data_dir)),
         table, dead_letter_dir=dead, table_path=f"{root}/table", compat=compat,
     )
     return spark.table(table), dead

@@ -1,7 +1,6 @@
 """Readers. Every reader returns a lazy DataFrame; nothing is collected except a schema file."""
 
 from fieldline.sources.files import (
-    from_rows,
     read_csv_lines,
     read_json_lines,
     read_schema_file,
@@ -11,7 +10,6 @@ from fieldline.sources.files import (
 from fieldline.sources.tables import read_table
 
 __all__ = [
-    "from_rows",
     "read_csv_lines",
     "read_json_lines",
     "read_schema_file",

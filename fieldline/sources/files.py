@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def read_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -27,23 +27,27 @@ def read_json_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
 def read_csv_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Raw data lines of CSV files, dropping exactly one header line per file.
 
-    The CSV reader with ``header=True`` drops the first line of every file, even when a
-    file is split across tasks. The separator and quote are set to characters that do
-    not occur in the data so each line arrives whole as ``value``; field splitting is
-    done by ``fieldline.functions.csvtext``. Blank lines are skipped by the reader.
+    Lines end at a line feed and are otherwise kept as they are, blank ones and any that
+    equals the header included. A header is the first row of the split that starts at
+    byte 0 of its file, so large files may be read by many tasks.
     """
-    return (
-        spark.read.option("header", True)
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("escape", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema("value STRING")
-        .csv(path)
-        .withColumn("file_name", F.input_file_name())
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start")
     )
 
+    def drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            first = [i for i, at in enumerate(batch.column("start").to_pylist()) if at == 0]
+            keep = [True] * batch.num_rows
+            for i in first:
+                name = batch.column("file_name")[i].as_py()
+                keep[i] = name in seen
+                seen.add(name)
+            yield batch.select(["value", "file_name"]).filter(pa.array(keep, pa.bool_()))
+
+    return lines.mapInArrow(drop_headers, "value STRING, file_name STRING")
+
 
 def read_schema_file(spark: SparkSession, path: str) -> list[str]:
     """Column names, in order, from a JSON schema file shaped ``[{"name": ..., "type": ...}]``.
@@ -61,8 +65,3 @@ def schema_names_from_table(schema_df: DataFrame, position: str = "position", na
     """
     rows = schema_df.select(position, name).orderBy(position).collect()
     return [r[name] for r in rows]
-
-
-def from_rows(spark: SparkSession, rows: Iterable, schema: T.StructType | str) -> DataFrame:
-    """An in-memory source for small literal inputs (tests, reference data)."""
-    return spark.createDataFrame(list(rows), schema)

@@ -44,10 +44,18 @@ def keyed_totals_stream_job(values: DataFrame, checkpoint: str, output: str, **r
     return log
 
 
-def event_dedup_stream_job(events: DataFrame, checkpoint: str, output: str, horizon: str = "4 days", **run) -> None:
-    """Append each event id once. Seen ids stay in the state store for ``horizon`` of
-    arrival time, which bounds the state by the redelivery horizon instead of all ids."""
-    deduped = events.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(["event_id"])
+def first_deliveries(events: DataFrame, horizon: str | None) -> DataFrame:
+    """One row per event id. All ids seen stay in the state store, so nothing is lost or
+    repeated. A ``horizon`` of arrival time bounds that state where deliveries are known
+    never to lie further apart: rows that arrive behind it would be dropped."""
+    if horizon is None:
+        return events.dropDuplicates(["event_id"])
+    return events.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(["event_id"])
+
+
+def event_dedup_stream_job(events: DataFrame, checkpoint: str, output: str, horizon: str | None = None, **run) -> None:
+    """Append each event id once, however late a row or its copy arrives."""
+    deduped = first_deliveries(events, horizon)
     run_to_end(deduped, checkpoint, sink_path=output, **run)
 
 
@@ -116,7 +124,7 @@ def app_action_windows_job(
     checkpoint: str,
     output: str,
     lateness: str = "2 hours",
-    horizon: str = "4 days",
+    horizon: str | None = None,
     **run,
 ) -> BatchLog:
     """Hourly funnel counts; a row counts only if it arrived before its window's end plus
@@ -130,9 +138,8 @@ def app_action_windows_job(
         events.where(F.col("action").isin(*event_plan.FUNNEL_ACTIONS))
         .withColumn("_w", win)
         .where(F.col("arrived_at") < F.col("_w.end") + F.expr(f"INTERVAL {lateness}"))
-        .withWatermark("arrived_at", horizon)
-        .dropDuplicatesWithinWatermark(["event_id"])
     )
+    counted = first_deliveries(counted, horizon)
     log = BatchLog(f"{output}/windows")
     state = f"{output}/_totals"
     clock = BatchLog(f"{output}/_clock")
@@ -161,7 +168,8 @@ def _emit_final_windows(spark: SparkSession, log: BatchLog, state: str, clock: B
         now = clock.read(spark).agg(F.max("clock")).scalar()
         totals = totals.where(F.col("window_end") + F.expr(f"INTERVAL {lateness}") <= now)
     emitted = log.read(spark)
-    if emitted is not None:
+    if emitted is not None:  # a batch that runs again appends its own windows again
+        emitted = emitted.where(F.col("batch_id") != batch_id)
         totals = totals.join(emitted.select("window_start", "action"), ["window_start", "action"], "left_anti")
     log.write(totals.select("window_start", "window_end", "action", "events"), batch_id)
 
@@ -208,7 +216,3 @@ def purchase_path_stream_job(events: DataFrame, checkpoint: str, output: str, **
 def read_latest(spark: SparkSession, log: BatchLog, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     rows = log.latest(spark, keys)
     return rows.select(*columns)
-
-
-def has_output(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

@@ -182,3 +182,21 @@ def test_staged_rounding_equals_column_rounding(spark):
     rows = round_half_even_columns(df, ["a"]).select("a", "b").collect()
     for r in rows:
         assert r.a == (None if r.b is None else (r.b if math.isinf(r.b) else round(r.b, 3))), r
+
+
+def test_quoted_fields_of_any_length_and_ending(spark):
+    long = "x" * 1_000_000
+    cases = {
+        f'"{long}",b': [long, "b"],
+        '"a ""b"", c",d': ['a "b", c', "d"],
+        'a,"open, to the end': ["a", "open, to the end"],
+        '"5"\r': ["5\r"],
+        '"5"\u2028x,': ["5\u2028x", ""],
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "v string")
+    assert [r[0] for r in df.select(split_quoted("v")).collect()] == list(cases.values())
+
+
+def test_numbers_with_a_trailing_line_break_are_no_numbers(spark):
+    df = spark.createDataFrame([("1.5\n",), ("1.5\r",), ("inf\n",), ("1.5",)], "v string")
+    assert [r[0] for r in df.select(parse_number("v")).collect()] == [None, None, None, 1.5]

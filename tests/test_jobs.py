@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from fieldline.operators.enrich import stored_fetcher
 from fieldline.operators.quality import RuleViolation
 from fieldline.plans import customers, events, keyed, teams, words
+from fieldline.sources.files import read_csv_lines
 
 SCHEMA_JSON = json.dumps([{"name": n, "type": "STRING"} for n in [
     "email", "address", "avatar", "avg_session_length", "time_on_app", "time_on_website",
     "length_of_membership", "yearly_amount_spent"]])
 HEADER = "email,address,avatar,avg_session_length,time_on_app,time_on_website,length_of_membership,yearly_amount_spent"
-# Made-up customer lines for the test.
-GOOD = 'ann@example.com,"12 Oak Road",Red,33.0625,12.0005,37.4965,4.9975,510.0005'
-BAD_EMAIL = 'bob.example.com,"3 Elm Road",Blue,33.001,11.33,37.111,4.105,487.548'
-TWO_AT = 'c@d@example.com,"4 Ash Road",Green,34.306,13.718,36.721,3.12,581.852'
-NULL_TOKEN = 'dan@example.com,NULL,Pink,1,2,3,4,5'
+# Customer lines made up for the test.
+GOOD = 'wren@mill.example,"7 Quarry Steps",Teal,21.1875,8.0625,40.25,1.4375,300.8125'
+BAD_EMAIL = 'no-at-sign.example,"88 Kiln Row",Umber,20.5,9.25,39.75,2.5,275.25'
+TWO_AT = 'two@signs@mill.example,"5 Weir End",Ochre,22.5,7.75,41.5,0.5,260.75'
+NULL_TOKEN = 'finch@mill.example,NULL,Slate,9,8,7,6,5'
 
 
 def write_files(folder, files):
@@ -39,11 +40,11 @@ def test_customer_quality_job_routes_email_rejects(spark, tmp_dir):
     good, bad = customers.read_outputs(spark, good_dir, bad_dir, json.loads(SCHEMA_JSON) and [
         f["name"] for f in json.loads(SCHEMA_JSON)])
     g = good.collect()
-    assert len(g) == 2 and all(r.email == "ann@example.com" for r in g)
+    assert len(g) == 2 and all(r.email == "wren@mill.example" for r in g)
     assert (g[0].avg_session_length, g[0].time_on_app, g[0].time_on_website, g[0].length_of_membership,
-            g[0].yearly_amount_spent) == tuple(round(v, 3) for v in (33.0625, 12.0005, 37.4965, 4.9975, 510.0005))
+            g[0].yearly_amount_spent) == tuple(round(v, 3) for v in (21.1875, 8.0625, 40.25, 1.4375, 300.8125))
     b = bad.collect()
-    assert sorted(r.email for r in b) == ["bob.example.com", "c@d@example.com"]
+    assert sorted(r.email for r in b) == ["no-at-sign.example", "two@signs@mill.example"]
     assert {r.error for r in b} == {"email id is not correct"} and all(r.date_inserted for r in b)
 
 
@@ -76,15 +77,14 @@ def test_incremental_load_survives_a_stop(spark, sf001):
 
 
 def test_word_count_job_writes_tokens_and_one_counts_file(spark, tmp_dir):
-    lines = spark.createDataFrame([("Hello good morning",), ("Hello good day",), ("",), ("Hello\tgood morning",)],
-                                  "value string")
+    lines = spark.createDataFrame([("kettle on",), ("",), ("kettle\toff  kettle",), ("on the hob",)], "value string")
     tokens_dir, target = words.word_count_job(spark, lines, f"{tmp_dir}/out", prefix="counts", suffix=".json")
     assert os.path.basename(target) == "counts-00000-of-00001.json"
     assert len(glob.glob(f"{tmp_dir}/out/counts*")) == 1
     with open(target) as fh:
         counts = {d["token"]: d["count"] for d in map(json.loads, fh)}
-    assert counts == {"Hello": 3, "good": 3, "morning": 2, "day": 1}
-    assert spark.read.text(tokens_dir).count() == 9
+    assert counts == {"kettle": 3, "on": 2, "off": 1, "the": 1, "hob": 1}
+    assert spark.read.text(tokens_dir).count() == 8
 
 
 def team_line(name, scorers, score=10):
@@ -93,9 +93,8 @@ def team_line(name, scorers, score=10):
         for f, l, g, a, m in scorers]})
 
 
-# Made-up team feed rows for the test (shape of the sample data).
-PSG = [("Kylian", "Mbappe", 15, 6, 13), ("Da", "Silva", 5, 3, 13), ("Marco", "Verrati", 3, 10, 13),
-       ("Lionel", "Messi", 12, 8, 13), ("Ney", "Mar", 13, 6, 13)]
+# Players made up for the test: first name, last name, goals, assists, games.
+HERONS = [("Odo", "Tarn", 2, 9, 20), ("Isla", "Fenwick", 7, 1, 18), ("Bram", "Sedge", 7, 4, 5)]
 
 
 def team_inputs(spark, values):
@@ -103,26 +102,26 @@ def team_inputs(spark, values):
         [(i + 1, "f.jsonl", i + 1, None, v) for i, v in enumerate(values)],
         "feed_id bigint, file_name string, line_no bigint, received_at timestamp, value string",
     )
-    slogan = spark.createDataFrame([("PSG", "Paris"), ("Real", "Hala")], "team_name string, team_slogan string")
+    slogan = spark.createDataFrame([("Herons", "Long legs, long balls"), ("Otters", "Slip by")], "team_name string, team_slogan string")
     body = json.dumps({"data": {"id": 1, "email": "a@x.test", "first_name": "A", "last_name": "B", "avatar": "u"}})
     replies = spark.createDataFrame([(i, 200, body) for i in range(1, 11)], "user_id bigint, status int, body string")
     return feed, slogan, stored_fetcher(replies)
 
 
 def test_team_stats_compute_and_compat(spark):
-    feed, slogan, fetch = team_inputs(spark, [team_line("PSG", PSG, 30)])
+    feed, slogan, fetch = team_inputs(spark, [team_line("Herons", HERONS, 30)])
     row = teams.judge_feed(feed, slogan, fetch).first()
-    assert row.error is None and row.team_total_goals == 48 and row.team_slogan == "Paris"
-    assert (row.team_scorer_stats.last_name, row.team_scorer_stats.goals, row.team_scorer_stats.games) == ("Mbappe", 15, 13)
-    assert (row.best_passer_stats.scorer_last_name, row.best_passer_stats.goals) == ("Verrati", 3)
+    assert row.error is None and row.team_total_goals == 16 and row.team_slogan == "Long legs, long balls"
+    assert (row.team_scorer_stats.last_name, row.team_scorer_stats.goals, row.team_scorer_stats.games) == ("Fenwick", 7, 18)
+    assert (row.best_passer_stats.scorer_last_name, row.best_passer_stats.goals) == ("Tarn", 2)
     compat = teams.judge_feed(feed, slogan, fetch, compat=True).first()
-    assert compat.best_passer_stats.goals == 13
+    assert compat.best_passer_stats.goals == 20
     assert row.api_out.email == "a@x.test"
 
 
 def test_team_job_fail_fast_and_quarantine(spark, tmp_dir):
-    values = [team_line("PSG", PSG), team_line("Nobody", PSG), team_line("", PSG), team_line("Real", []), "{bad",
-              team_line("PSG", [("A", "B", 2, 2, 2), ("C", "D", 2, 3, 1)])]
+    values = [team_line("Herons", HERONS), team_line("Nobody", HERONS), team_line("", HERONS), team_line("Otters", []), "{bad",
+              team_line("Herons", [("A", "B", 2, 2, 2), ("C", "D", 2, 3, 1)])]
     feed, slogan, fetch = team_inputs(spark, values)
     with pytest.raises(RuleViolation):
         teams.team_stats_job(spark, feed, slogan, fetch, "t_fail", table_path=f"{tmp_dir}/fail")
@@ -135,6 +134,55 @@ def test_team_job_fail_fast_and_quarantine(spark, tmp_dir):
     assert second.team_scorer_stats.first_name == "A" and second.best_passer_stats.scorer_first_name == "C"
 
 
+def test_team_file_job_appends_and_stops_at_a_broken_line(spark, tmp_dir):
+    _, slogan, fetch = team_inputs(spark, [])
+    write_files(f"{tmp_dir}/in", {"a.jsonl": [team_line("Herons", HERONS)], "b.jsonl": [team_line("Otters", HERONS)] * 2})
+    table = f"t_{os.path.basename(tmp_dir).replace('-', '_')}".lower()
+    for runs in (1, 2):
+        teams.team_stats_file_job(spark, f"{tmp_dir}/in", table, slogan, fetch)
+        assert spark.table(table).count() == 3 * runs
+    write_files(f"{tmp_dir}/in", {"c.jsonl": ["{"]})
+    with pytest.raises(RuleViolation):
+        teams.team_stats_file_job(spark, f"{tmp_dir}/in", table, slogan, fetch)
+    assert spark.table(table).count() == 6
+
+
+def test_csv_lines_lose_only_one_header_per_file(spark, tmp_dir):
+    body = ["", "a\u0001b", HEADER, "x,y\r", ""] + [f"{i},row" for i in range(3000)]
+    write_files(f"{tmp_dir}/in", {"a.csv": [HEADER, *body], "b.csv": [HEADER], "c.csv": [HEADER, "only"]})
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_csv_lines(spark, f"{tmp_dir}/in").select("value").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.value for r in lines) == sorted([*body, "only"])
+
+
+def test_lines_are_decoded_once(spark, sf001):
+    plans = [q(spark, sf001)._jdf.queryExecution().optimizedPlan().toString() for q in (
+        teams.team_feed_conformance, teams.top_scorer, teams.team_slogan_misses)]
+    assert len({p.count("parse_json") for p in plans}) == 1, [p.count("parse_json") for p in plans]
+
+
+def test_user_functions_compose_with_operators(spark):
+    lines = spark.createDataFrame([("a b",), ("b",)], "value string")
+
+    def doubled(df, times):  # one row to many
+        return df.select(F.explode(F.array_repeat("value", times)).alias("value"))
+
+    shout = F.udf(lambda v: v.upper())  # one row to one
+    counts = lines.transform(doubled, 2).withColumn("value", shout("value")).transform(words.token_occurrences)
+    assert {r.token: r["count"] for r in words.count_tokens(counts).collect()} == {"A": 2, "B": 4}
+
+
+def test_jobs_that_stop_at_broken_rows_pass_checked_input(spark, sf001):
+    n = teams.checked_feed(spark, sf001).count()
+    for query in (teams.team_slogan_lookup, teams.team_name_validation, teams.team_stats_load):
+        assert query(spark, sf001).count() == n
+    assert customers.customer_quality(spark, sf001).count() > 0
+
+
 def test_both_multi_source_routes_agree(spark, sf001):
     co = {(r.key1, r.key2): r.total_value for r in keyed.multi_source_cogroup(spark, sf001).collect()}
     un = {(r.key1, r.key2): r.total_value for r in keyed.multi_source_union_totals(spark, sf001).collect()}

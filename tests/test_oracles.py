@@ -15,6 +15,7 @@ CASES = [
     (events.daily_action_users, events.DAILY_ACTION_USERS_SQL),
     (events.late_event_report, events.LATE_EVENT_REPORT_SQL),
     (events.purchase_path_count, events.PURCHASE_PATH_COUNT_SQL),
+    (events.purchase_path_by_channel, events.PURCHASE_PATH_BY_CHANNEL_SQL),
     (events.app_sessions_batch, events.APP_SESSIONS_SQL),
     (keyed.multi_source_union_totals, keyed.MULTI_SOURCE_UNION_TOTALS_SQL),
     (keyed.multi_source_cogroup, keyed.MULTI_SOURCE_COGROUP_SQL),
