@@ -61,7 +61,7 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(part.columns[: len(keep)] + columns, names=names)
 
     schema = f"{head}, {added}"
-    rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text_col}`").cast("string"))
+    rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text_col}`").cast("string").alias("text to map"))
     names = rows.sparkSession.createDataFrame([], schema).columns
     return rows.mapInArrow(run, schema)
 

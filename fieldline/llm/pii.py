@@ -104,7 +104,9 @@ def mentions(found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     start = F.greatest(F.lit(1), F.col("s.start") + 1 - CONTEXT_CHARS).cast("int")
     before = F.substr("text", start, F.least(F.lit(CONTEXT_CHARS), F.col("s.start")).cast("int"))
     after = F.substr("text", (F.col("s.end") + 1).cast("int"), F.lit(CONTEXT_CHARS))
-    context = F.concat(F.regexp_replace(before, r"^\S*", ""), F.lit(" "), F.regexp_replace(after, r"\S*$", ""))
+    before = F.when(F.col("s.start") <= CONTEXT_CHARS, before).otherwise(F.regexp_replace(before, r"^\S*", ""))
+    after = F.when(F.length(after) < CONTEXT_CHARS, after).otherwise(F.regexp_replace(after, r"\S*$", ""))
+    context = F.concat(before, F.lit(" "), after)
     return near.select("id", F.xxhash64("text").alias("doc"), F.col("s.value").alias("value"), F.lower(context).alias("context"))
 
 
@@ -180,8 +182,10 @@ def clean_text(text: Column, found: Column) -> Column:
 
 def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns of ``docs``, with personal data and telling terms taken out of the text."""
-    found = sanitise(docs, id_col, text_col)
-    return found.withColumn(text_col, clean_text(F.col(text_col), F.col("_found"))).select(*docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")  # whatever its columns are called
+    found = sanitise(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), row))
+    cleaned = clean_text(F.col("text"), F.col("_found")).alias(text_col)
+    return found.select(*[cleaned if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
