@@ -113,6 +113,21 @@ def _combine(a: Column, b: Column, m: int) -> Column:
     return F.struct(*fields)
 
 
+def array_summary(symbols: Column, pattern: Sequence[str]) -> Column:
+    """The summary N[i][j] of one segment whose symbols are an array in order."""
+    m = len(pattern)
+    spans = [(i, j) for i in range(1, m + 1) for j in range(i, m + 1)]
+
+    def single(symbol: Column) -> Column:
+        return F.struct(*[
+            (F.when(symbol == F.lit(pattern[i - 1]), 1).otherwise(0) if i == j else F.lit(0)).cast(COUNT_TYPE).alias(_nname(i, j))
+            for i, j in spans
+        ])
+
+    none = F.struct(*[_zero().alias(_nname(i, j)) for i, j in spans])
+    return F.aggregate(symbols, none, lambda acc, x: _combine(acc, single(x), m))
+
+
 def fold_segments(summaries: DataFrame, key: str, segment: str, m: int) -> DataFrame:
     """Combine each key's segment summaries in segment order; one row per key.
 

@@ -26,19 +26,24 @@ def sessionize(
     bucket: str = "day",
     copies_of: str | None = None,
     checkpoint: bool = True,
+    until: str | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Sessions per key: ``session_start``, ``session_end``, ``events`` and the sum of ``value``.
 
     The sum skips nulls and is null when every value of the session is null. With
     ``copies_of`` (an id column whose equal values mark identical copies) the copies are
     dropped on the same sort the sessions need, instead of in a separate shuffle.
+    A row may also stand for a span of several events: ``until`` names its last time and
+    ``count`` its number of events. Spans of one key must not overlap.
     With ``checkpoint`` the local sessions are written to the session's checkpoint folder
     (``spark.checkpoint.dir``) once, as the lineage cut between the two passes.
     """
     gap_us = F.expr(f"INTERVAL {gap}")
     val = F.col(value) if value else F.lit(None).cast("double")
     ids = [F.col(copies_of).alias("_id")] if copies_of else []
-    rows = events.select(key, ts, val.alias("_val"), *ids).withColumn("_bucket", F.date_trunc(bucket, ts))
+    last, number = F.col(until or ts).alias("_until"), (F.col(count) if count else F.lit(1)).alias("_n")
+    rows = events.select(key, ts, last, number, val.alias("_val"), *ids).withColumn("_bucket", F.date_trunc(bucket, ts))
 
     # 1. Local sessions inside each (key, bucket).
     order = [ts, "_id"] if copies_of else [ts]
@@ -46,12 +51,12 @@ def sessionize(
     if copies_of:
         rows = rows.withColumn("_copy", F.coalesce(F.lag("_id").over(w) == F.col("_id"), F.lit(False)))
         rows = rows.where(~F.col("_copy")).drop("_copy")
-    prev_ts = F.lag(ts).over(w)
-    starts = F.when(prev_ts.isNull() | (F.col(ts) > prev_ts + gap_us), 1).otherwise(0)
+    before = F.lag("_until").over(w)
+    starts = F.when(before.isNull() | (F.col(ts) > before + gap_us), 1).otherwise(0)
     local = rows.withColumn("_new", starts).withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     local = local.groupBy(key, "_bucket", "_local").agg(
-        F.min(ts).alias("_start"), F.max(ts).alias("_end"),
-        F.count(F.lit(1)).alias("_events"), F.sum("_val").alias("_sum"),
+        F.min(ts).alias("_start"), F.max("_until").alias("_end"),
+        F.sum("_n").alias("_events"), F.sum("_val").alias("_sum"),
     )
 
     # Both steps below read the local sessions; writing them once to the checkpoint

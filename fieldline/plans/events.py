@@ -21,7 +21,8 @@ FUNNEL_ACTIONS = ("view", "click", "cart", "purchase")
 PURCHASE_PATH = ("view", "click", "purchase")
 # Events arriving later than this after their time count as late.
 LATE_AFTER_SECONDS = 3600
-SESSION_GAP = "30 minutes"
+SESSION_GAP_SECONDS = 1800
+SESSION_GAP = f"{SESSION_GAP_SECONDS} seconds"
 
 
 def app_events(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:

@@ -57,7 +57,8 @@ def run_to_end(
 
     With ``handler`` each batch goes to ``foreachBatch``; with ``sink_path`` to a Parquet
     file sink (exactly-once through its metadata log). ``stop_after_batches`` stops the
-    query early, as a failure would, to exercise a restart from the checkpoint.
+    query early, as a failure would: the batch after so many has written its output but is
+    not yet recorded as done, so a restart from the checkpoint runs it again.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if query_name:
@@ -68,10 +69,10 @@ def run_to_end(
             inner = handler
 
             def handler(df: DataFrame, batch_id: int, _inner=inner) -> None:
-                if seen["n"] >= stop_after_batches:
-                    raise StreamStopped(f"stopped before batch {batch_id}")
                 _inner(df, batch_id)
                 seen["n"] += 1
+                if seen["n"] > stop_after_batches:
+                    raise StreamStopped(f"stopped while batch {batch_id} was not yet recorded")
 
         writer = writer.foreachBatch(handler)
     elif sink_path:

@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldline.operators.merge import add_when_new, current_version
+from fieldline.operators.sequences import array_summary, fold_segments
+from fieldline.operators.sessions import sessionize
 from fieldline.plans import customers as customer_plan
 from fieldline.plans import events as event_plan
 from fieldline.plans import teams as team_plan
 from fieldline.plans import words as word_plan
-from fieldline.sinks.files import json_line, path_exists
+from fieldline.sinks.files import json_line
 from fieldline.streaming.batches import BatchLog, run_to_end
 
 # ---------------------------------------------------------------------------------------
@@ -116,7 +117,8 @@ def team_feed_stream_job(
 
 
 # ---------------------------------------------------------------------------------------
-# Event-time results maintained from a store of the events seen so far.
+# Event-time results. Copies are dropped and small summaries kept in the state store, so a
+# batch touches only the summaries that its own rows belong to, however late they come.
 
 
 def app_action_windows_job(
@@ -128,89 +130,99 @@ def app_action_windows_job(
     **run,
 ) -> BatchLog:
     """Hourly funnel counts; a row counts only if it arrived before its window's end plus
-    ``lateness``. Copies are dropped in the state store; per-window totals are added per
-    batch (at most once per batch id); a window is appended to the output once the
-    arrival clock has passed its end plus ``lateness``. Call ``flush_windows`` at the end
-    of the input to append the windows still open."""
+    ``lateness``. A window is appended to the output once the latest arrival seen has passed
+    its end plus ``lateness``. Call ``flush_windows`` at the end of the input to append the
+    windows still open."""
     output = output.rstrip("/")
-    win = F.window("ts", "1 hour")
     counted = (
         events.where(F.col("action").isin(*event_plan.FUNNEL_ACTIONS))
-        .withColumn("_w", win)
+        .withColumn("_w", F.window("ts", "1 hour"))
         .where(F.col("arrived_at") < F.col("_w.end") + F.expr(f"INTERVAL {lateness}"))
     )
-    counted = first_deliveries(counted, horizon)
-    log = BatchLog(f"{output}/windows")
-    state = f"{output}/_totals"
-    clock = BatchLog(f"{output}/_clock")
+    counts = first_deliveries(counted, horizon).groupBy(
+        F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "action"
+    ).agg(F.count(F.lit(1)).alias("events"), F.max("arrived_at").alias("last_arrival"))
+    updates, windows = BatchLog(f"{output}/updates"), BatchLog(f"{output}/windows")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        batch = df.select(
-            F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "action", "arrived_at"
-        )
-        clock.write(batch.agg(F.max("arrived_at").alias("clock")), batch_id)
-        add_when_new(spark, batch, state, ["window_start", "window_end", "action"],
-                     {"events": F.count(F.lit(1))}, f"batch-{batch_id}")
-        _emit_final_windows(spark, log, state, clock, lateness, batch_id)
-
-    run_to_end(counted, checkpoint, handler=handle, **run)
-    return log
+        updates.write(df, batch_id)
+        _append_final_windows(df.sparkSession, updates, windows, lateness, batch_id)
+
+    run_to_end(counts, checkpoint, handler=handle, output_mode="update", **run)
+    return windows
 
 
-def _emit_final_windows(spark: SparkSession, log: BatchLog, state: str, clock: BatchLog, lateness: str,
-                        batch_id: int, everything: bool = False) -> None:
-    current = current_version(spark, state)
-    if current is None:
+def _append_final_windows(spark: SparkSession, updates: BatchLog, windows: BatchLog, lateness: str | None,
+                          batch_id: int) -> None:
+    """Append the windows that are final and not yet appended; all others too without ``lateness``."""
+    counts = updates.latest(spark, ["window_start", "action"])
+    if counts is None:
         return
-    totals = spark.read.parquet(current)
-    if not everything:
-        now = clock.read(spark).agg(F.max("clock")).scalar()
-        totals = totals.where(F.col("window_end") + F.expr(f"INTERVAL {lateness}") <= now)
-    emitted = log.read(spark)
-    if emitted is not None:  # a batch that runs again appends its own windows again
-        emitted = emitted.where(F.col("batch_id") != batch_id)
-        totals = totals.join(emitted.select("window_start", "action"), ["window_start", "action"], "left_anti")
-    log.write(totals.select("window_start", "window_end", "action", "events"), batch_id)
-
-
-def flush_windows(spark: SparkSession, output: str, lateness: str = "2 hours") -> BatchLog:
+    if lateness is not None:
+        clock = updates.read(spark).agg(F.max("last_arrival")).first()[0]
+        counts = counts.where(F.col("window_end") + F.expr(f"INTERVAL {lateness}") <= F.lit(clock))
+    appended = windows.read(spark)
+    if appended is not None:  # a batch that runs again appends its own windows again
+        appended = appended.where(F.col("batch_id") != batch_id)
+        counts = counts.join(appended.select("window_start", "action"), ["window_start", "action"], "left_anti")
+    windows.write(counts.select("window_start", "window_end", "action", "events"), batch_id)
+
+
+def flush_windows(spark: SparkSession, output: str) -> BatchLog:
     """End of input: append every window not yet appended."""
     output = output.rstrip("/")
-    log = BatchLog(f"{output}/windows")
-    emitted = log.read(spark)
-    last = emitted.agg(F.max("batch_id")).collect()[0][0] if emitted is not None else -1
-    _emit_final_windows(spark, log, f"{output}/_totals", BatchLog(f"{output}/_clock"), lateness,
-                        (last or 0) + 1, everything=True)
+    updates, windows = BatchLog(f"{output}/updates"), BatchLog(f"{output}/windows")
+    log = updates.read(spark)
+    last = log.agg(F.max("batch_id")).first()[0] if log is not None else None
+    _append_final_windows(spark, updates, windows, None, 0 if last is None else last + 1)
+    return windows
+
+
+def app_sessions_stream_job(events: DataFrame, checkpoint: str, output: str, horizon: str | None = None, **run) -> BatchLog:
+    """Spans of activity per user and half hour, from which ``current_sessions`` reads sessions.
+
+    Events of one half hour never lie a session gap apart, so a first and last time, a count
+    and a sum are all that has to be kept of them. A late event widens its own half hour.
+    """
+    slot = F.floor(F.unix_micros("ts") / F.lit(event_plan.SESSION_GAP_SECONDS * 1_000_000))
+    spans = first_deliveries(events, horizon).groupBy("user_key", slot.alias("slot")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"), F.sum("seconds").alias("seconds"),
+    )
+    log = BatchLog(output)
+    run_to_end(spans, checkpoint, handler=log.write, output_mode="update", **run)
     return log
 
 
-def _per_user_recompute_job(events: DataFrame, checkpoint: str, output: str, compute, **run) -> BatchLog:
-    """Store each batch's events, then recompute the result rows of the users it touched
-    from everything stored for them; the newest batch per user holds its current rows."""
-    output = output.rstrip("/")
-    store = BatchLog(f"{output}/_events")
-    results = BatchLog(f"{output}/results")
+def current_sessions(spark: SparkSession, log: BatchLog) -> DataFrame:
+    """Sessions per user from all events streamed so far; late events have merged theirs."""
+    spans = log.latest(spark, ["user_key", "slot"])
+    return sessionize(spans, "user_key", "first_ts", event_plan.SESSION_GAP, "seconds", until="last_ts", count="events")
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        store.write(df, batch_id)
-        touched = df.select("user_key").distinct()
-        seen = store.read(spark).drop("batch_id").join(touched, "user_key", "left_semi")
-        results.write(compute(seen), batch_id)
 
-    run_to_end(events, checkpoint, handler=handle, **run)
-    return results
+def purchase_path_stream_job(events: DataFrame, checkpoint: str, output: str, horizon: str | None = None, **run) -> BatchLog:
+    """Path summaries per user and hour, from which ``current_purchase_paths`` reads the counts.
+
+    The state holds an hour's path events, since a late one takes its place among them.
+    """
+    path = list(event_plan.PURCHASE_PATH)
+    step = F.when(F.col("action").isin(*path), F.struct("ts", "event_id", "action"))
+    hours = first_deliveries(events, horizon).groupBy("user_key", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.collect_list(step).alias("steps")
+    )
+    log = BatchLog(output)
 
+    def handle(df: DataFrame, batch_id: int) -> None:
+        actions = F.transform(F.array_sort("steps"), lambda s: s["action"])
+        log.write(df.select("user_key", "hour", array_summary(actions, path).alias("s")).select("user_key", "hour", "s.*"), batch_id)
 
-def app_sessions_stream_job(events: DataFrame, checkpoint: str, output: str, **run) -> BatchLog:
-    """Sessions per user with a 30-minute gap; late events re-open and merge sessions."""
-    return _per_user_recompute_job(events, checkpoint, output, event_plan.app_session_rows, **run)
+    run_to_end(hours, checkpoint, handler=handle, output_mode="update", **run)
+    return log
 
 
-def purchase_path_stream_job(events: DataFrame, checkpoint: str, output: str, **run) -> BatchLog:
-    """Per-user view, click, purchase path counts; late events take their place by time."""
-    return _per_user_recompute_job(events, checkpoint, output, event_plan.purchase_path_rows, **run)
+def current_purchase_paths(spark: SparkSession, log: BatchLog) -> DataFrame:
+    """Per user seen so far: ways view, click, purchase occur in order of time; 0 when none."""
+    return fold_segments(log.latest(spark, ["user_key", "hour"]), "user_key", "hour", len(event_plan.PURCHASE_PATH))
 
 
 def read_latest(spark: SparkSession, log: BatchLog, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
