@@ -10,6 +10,7 @@ and judged inside one task with no shuffle; only the reports group.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from fieldline.functions.text import clean_field, null_if_token, strip_whitespac
 from fieldline.operators.lookup import computed_once
 from fieldline.operators.quality import Rule, RuleViolation, annotate
 from fieldline.session import run_instant, work_path
-from fieldline.sinks.files import json_line, list_files, move_path, path_exists, remove_own_path
+from fieldline.sinks.files import json_line, move_path, path_exists, remove_own_path
 from fieldline.sources.files import read_csv_lines, read_schema_file, schema_names_from_table
 from fieldline.sources.tables import read_table
 
@@ -545,103 +546,76 @@ class LoadStopped(RuntimeError):
     """Raised by ``incremental_customer_load`` when asked to stop early (used to test restarts)."""
 
 
-def _file_token(name: str) -> str:
-    import hashlib
-
-    return hashlib.sha1(name.encode("utf-8")).hexdigest()[:20]
-
-
 def incremental_customer_load(
     spark: SparkSession,
     lines: DataFrame,
     names: Sequence[str],
     output_dir: str,
-    files_per_batch: int = 8,
-    stop_after_batches: int | None = None,
     as_of: _dt.datetime | None = None,
+    stop_before_commit: bool = False,
 ) -> int:
-    """Load customer lines file by file, so a stopped load can be rerun until done.
+    """Load the customer files that no earlier load completed; return their number.
 
-    Files are taken in name order, ``files_per_batch`` per Spark job. A batch writes its
-    accepted and rejected rows into a staging folder, moves each file's output to
-    ``accepted/file=<token>`` and ``rejected/file=<token>``, and only then records the
-    file in ``_completed``. A rerun skips recorded files and rewrites any file whose
-    output was left unfinished. Returns the number of batches run.
+    All of them are judged in one pass. The load is written to a staging folder: ``files``
+    lists its input files, ``customers`` holds their rows and the route (accepted, rejected).
+    One rename to ``loads/<run>`` then completes it, so a load that stops at any point
+    leaves none of its rows in the output and the next one takes its files again. An input
+    file must be whole before it is listed in ``lines``.
     """
     output_dir = output_dir.rstrip("/")
-    completed_dir = f"{output_dir}/_completed"
-    # The file list is metadata: one row per input file.
-    files = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
-    done = set()
-    if path_exists(spark, completed_dir):
-        done = {r["file_name"] for r in spark.read.schema("file_name STRING, run STRING").json(completed_dir).collect()}
-    todo = [f for f in files if f not in done]
-    run_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    batches = 0
-    for start in range(0, len(todo), files_per_batch):
-        if stop_after_batches is not None and batches >= stop_after_batches:
-            raise LoadStopped(f"stopped after {batches} batches")
-        group = todo[start:start + files_per_batch]
-        staging = f"{output_dir}/_staging/{run_id}-{batches}"
-        records = customer_records(lines.where(F.col("file_name").isin(*group)), names)
-        records = records.withColumn("file", F.substring(F.sha1(F.col("file_name")), 1, 20))
-        good = json_line({n: F.col(n) for n in names})
-        bad = json_line({**{n: F.col(n) for n in names}, "error": F.col("error"),
-                         "date_inserted": F.lit(run_instant(as_of).date()).cast("date")})
-        records.select(
-            F.when(F.col("error").isNull(), good).otherwise(bad).alias("value"),
-            F.when(F.col("error").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("route"),
-            "file",
-        ).write.partitionBy("route", "file").text(staging)
-        for name in group:
-            tok = _file_token(name)
-            for route in ("accepted", "rejected"):
-                src = f"{staging}/route={route}/file={tok}"
-                dst = f"{output_dir}/{route}/file={tok}"
-                if path_exists(spark, dst):
-                    remove_own_path(spark, dst)
-                if path_exists(spark, src):
-                    move_path(spark, src, dst)
-        spark.createDataFrame([(n, run_id) for n in group], "file_name STRING, run STRING").write.mode(
-            "append"
-        ).json(completed_dir)
-        remove_own_path(spark, staging)
-        batches += 1
-    return batches
+    instant = run_instant(as_of)
+    run = f"{instant:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging = f"{output_dir}/_staging/{run}"
+    new = lines.select("file_name").distinct()
+    if path_exists(spark, f"{output_dir}/loads"):
+        new = new.join(_loaded(spark, output_dir, "files"), "file_name", "left_anti")
+    try:
+        new.write.parquet(f"{staging}/files")
+        new = spark.read.parquet(f"{staging}/files")
+        count = new.count()
+        if count:
+            records = customer_records(lines.join(new, "file_name", "left_semi"), names)
+            accepted = F.col("error").isNull()
+            records.select(
+                "file_name", "line_no", *names, "error",
+                F.when(~accepted, F.lit(instant.date())).alias("date_inserted"),
+                F.when(accepted, "accepted").otherwise("rejected").alias("route"),
+            ).write.parquet(f"{staging}/customers")
+            if stop_before_commit:
+                raise LoadStopped(f"stopped before {count} files were completed")
+            move_path(spark, staging, f"{output_dir}/loads/{run}")
+    finally:
+        if path_exists(spark, staging):
+            remove_own_path(spark, staging)
+    return count
 
 
-def load_counts(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
-    """Per input file: rows found in the accepted and rejected outputs and committed loads."""
-    output_dir = output_dir.rstrip("/")
-    files = lines.select("file_name").distinct().withColumn("file", F.substring(F.sha1("file_name"), 1, 20))
-
-    def counted(route: str) -> DataFrame:
-        path = f"{output_dir}/{route}"
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], f"file STRING, {route} BIGINT")
-        return spark.read.text(path).groupBy("file").agg(F.count(F.lit(1)).alias(route))
-
-    loads = spark.read.schema("file_name STRING, run STRING").json(f"{output_dir}/_completed").groupBy(
-        "file_name"
-    ).agg(F.count(F.lit(1)).alias("loads"))
-    out = files.join(counted("accepted"), "file", "left").join(counted("rejected"), "file", "left")
-    out = out.join(loads, "file_name", "left")
-    return out.select(
-        "file_name",
-        F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
-        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
-        F.coalesce("loads", F.lit(0)).cast("bigint").alias("loads"),
+def _loaded(spark: SparkSession, output_dir: str, part: str) -> DataFrame:
+    return spark.read.parquet(f"{output_dir.rstrip('/')}/loads/*/{part}")
+
+
+def load_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per completed input file: its accepted and rejected rows and the loads that completed it."""
+    rows = _loaded(spark, output_dir, "customers").groupBy("file_name").agg(
+        F.count_if(F.col("route") == "accepted").alias("accepted"),
+        F.count_if(F.col("route") == "rejected").alias("rejected"),
+    )
+    loads = _loaded(spark, output_dir, "files").groupBy("file_name").agg(F.count(F.lit(1)).alias("loads"))
+    none = F.lit(0).cast("bigint")
+    return loads.join(rows, "file_name", "left").select(
+        "file_name", F.coalesce("accepted", none).alias("accepted"), F.coalesce("rejected", none).alias("rejected"), "loads"
     )
 
 
 def customer_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the restartable load, stopping it after its first batch, then reruns it to the end."""
+    """A load that stops before it completes, the same load again, and one that finds nothing new."""
     names = schema_names(spark, data_dir)
     lines = customer_lines(spark, data_dir)
     out = work_path(spark, "customer-incremental")
     try:
-        incremental_customer_load(spark, lines, names, out, files_per_batch=1, stop_after_batches=1)
+        incremental_customer_load(spark, lines, names, out, stop_before_commit=True)
     except LoadStopped:
         pass
-    incremental_customer_load(spark, lines, names, out, files_per_batch=1)
-    return load_counts(spark, lines, out)
+    while incremental_customer_load(spark, lines, names, out):
+        pass
+    return load_counts(spark, out)

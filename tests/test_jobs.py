@@ -76,6 +76,25 @@ def test_incremental_load_survives_a_stop(spark, sf001):
         assert (r.accepted, r.rejected, r.loads) == (recon[r.file_name].accepted, recon[r.file_name].rejected, 1)
 
 
+def test_incremental_load_takes_each_file_once(spark, tmp_dir):
+    names = [f["name"] for f in json.loads(SCHEMA_JSON)]
+
+    def lines(files):
+        rows = [(1, name, i + 1, v) for name, values in files.items() for i, v in enumerate([HEADER, *values])]
+        return spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, value string")
+
+    def load(files, **how):
+        return customers.incremental_customer_load(spark, lines(files), names, f"{tmp_dir}/out", **how)
+
+    first = {"a.csv": [GOOD, BAD_EMAIL, GOOD], "b.csv": []}
+    with pytest.raises(customers.LoadStopped):
+        load(first, stop_before_commit=True)
+    assert not os.path.exists(f"{tmp_dir}/out/loads") and not os.listdir(f"{tmp_dir}/out/_staging")
+    assert [load(first), load(first), load(first | {"c.csv": [TWO_AT]}), load(first)] == [2, 0, 1, 0]
+    found = {tuple(r) for r in customers.load_counts(spark, f"{tmp_dir}/out").collect()}
+    assert found == {("a.csv", 2, 1, 1), ("b.csv", 0, 0, 1), ("c.csv", 0, 1, 1)}
+
+
 def test_word_count_job_writes_tokens_and_one_counts_file(spark, tmp_dir):
     lines = spark.createDataFrame([("kettle on",), ("",), ("kettle\toff  kettle",), ("on the hob",)], "value string")
     tokens_dir, target = words.word_count_job(spark, lines, f"{tmp_dir}/out", prefix="counts", suffix=".json")
