@@ -19,13 +19,6 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def sorted_values(values, nulls_first: bool = True):
-    """Sort a list column ascending; nulls first (kept by wrapping values in structs)."""
-    if nulls_first:
-        return F.array_sort(values)
-    return F.sort_array(values, asc=True)
-
-
 def cogroup(
     inputs: Mapping[str, DataFrame],
     keys: Sequence[str],

@@ -8,6 +8,8 @@ caller decides whether to reject or fail.
 
 from __future__ import annotations
 
+import urllib.error
+import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,24 +24,24 @@ USER_FIELDS = (("id", "BIGINT"), ("email", "STRING"), ("first_name", "STRING"),
 Fetcher = Callable[[DataFrame], DataFrame]
 
 
-def http_fetcher(url_template: str, timeout: float = 10.0, retries: int = 3) -> Fetcher:
+def http_fetcher(
+    url_template: str, timeout: float = 10.0, retries: int = 3, open_url: Callable = urllib.request.urlopen
+) -> Fetcher:
     """A fetcher that GETs ``url_template.format(key=...)`` for each distinct key.
 
     Requests run inside executor tasks, a batch of keys at a time, with a timeout and
     bounded retries; concurrency is bounded by the number of partitions of the keys.
+    ``open_url`` can add what a service needs, such as credentials or a proxy.
     """
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import urllib.error
-        import urllib.request
-
         for batch in batches:
             statuses, bodies = [], []
             for key in batch["key"]:
                 status, body = 0, ""
                 for _ in range(max(1, retries)):
                     try:
-                        with urllib.request.urlopen(url_template.format(key=key), timeout=timeout) as resp:
+                        with open_url(url_template.format(key=key), timeout=timeout) as resp:
                             status, body = resp.status, resp.read().decode("utf-8", "replace")
                         break
                     except urllib.error.HTTPError as err:

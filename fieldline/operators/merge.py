@@ -11,7 +11,7 @@ commutative and idempotent, batches may come in any order or twice.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +65,12 @@ def merge_latest(
     keys: Sequence[str],
     order: Sequence[str],
     batch_id: str | None = None,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into the state table at ``state_dir``; return the new current table.
 
+    ``derive`` adds columns that depend on other rows; every merge computes them anew.
+
     With a ``batch_id`` a batch already merged is skipped, so a retried batch is a no-op
     (merging it again would give the same table anyway).
     """
@@ -79,6 +82,8 @@ def merge_latest(
     if current:
         combined = spark.read.parquet(current).select(*batch.columns).unionByName(batch)
     merged = latest_per_key(combined, keys, order)
+    if derive:
+        merged = derive(merged)
     target = _next_version(spark, state_dir, batch_id or uuid.uuid4().hex)
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

@@ -45,13 +45,6 @@ def annotate(df: DataFrame, rules: Sequence[Rule], error_col: str = "error", rul
     return df.withColumns(cols)
 
 
-def split_routes(annotated: DataFrame, error_col: str = "error") -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) views of an annotated DataFrame; each row lands in exactly one."""
-    accepted = annotated.where(F.col(error_col).isNull()).drop(error_col)
-    rejected = annotated.where(F.col(error_col).isNotNull())
-    return accepted, rejected
-
-
 def fail_fast(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Keep every row, but make evaluation fail on the first row that breaks a rule.
 
@@ -61,13 +54,3 @@ def fail_fast(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for rule in rules:
         df = df.where(F.assert_true(F.coalesce(rule.ok, F.lit(False)), F.lit(rule.message)).isNull())
     return df
-
-
-def raise_if_any(rejected: DataFrame, error_col: str = "error") -> None:
-    """Action: raise ``RuleViolation`` with the first reject's message, if there is one.
-
-    Used before writing, so a failing job writes nothing.
-    """
-    first = rejected.select(error_col).limit(1).collect()
-    if first:
-        raise RuleViolation(first[0][error_col])

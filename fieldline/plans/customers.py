@@ -244,7 +244,7 @@ def customer_quality_job(
     output_dir: str,
     as_of: _dt.datetime | None = None,
 ) -> tuple[str, str]:
-    """The customer quality job over CSV files: plain comma split, as the original job does.
+    """The customer quality job over CSV files: plain comma split, stopping at broken fields.
 
     A line with too few fields, a null field or an unparsable number fails the run and
     nothing is written; lines with a bad e-mail go to ``bad-outputs`` with the error and
@@ -268,7 +268,7 @@ def customer_quality_tables_job(
     quoted: bool,
     as_of: _dt.datetime | None = None,
 ) -> tuple[str, str]:
-    """Quality job over a lines table; ``quoted=False`` keeps the original fail-fast rules."""
+    """Quality job over a lines table; ``quoted=False`` stops at a broken field."""
     fatal = () if quoted else ("field_count", "null_field", "bad_number")
     records = customer_records(lines, names, quoted=quoted)
     return write_quality_outputs(spark, records, names, output_dir, run_instant(as_of).date(), fatal_rules=fatal)
@@ -353,7 +353,7 @@ def _run_tables_job(spark: SparkSession, data_dir: str, quoted: bool = True) ->
 
 
 def customer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original job's accepted output: plain split, fail-fast on broken fields."""
+    """Accepted customers of the strict job: plain split, stopping at a broken field."""
     good, _ = _run_tables_job(spark, data_dir, quoted=False)
     return good
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldline.operators.sequences import ordered_pattern_count
 from fieldline.operators.sessions import sessionize
+from fieldline.session import materialize
 from fieldline.sources.tables import read_table
 
 EVENT_COLUMNS = ["event_id", "user_key", "ts", "arrived_at", "action", "channel", "seconds"]
@@ -112,6 +113,52 @@ def app_session_rows(events: DataFrame) -> DataFrame:
     return sessionize(events, "user_key", "ts", SESSION_GAP, "seconds", copies_of="event_id")
 
 
+def activity_spans(events: DataFrame, **sums: Column) -> DataFrame:
+    """First and last time, number of events and ``sums`` per user and half hour.
+
+    Events of one half hour never lie a session gap apart, so sessions can be read from these
+    spans alone (``span_sessions``). Works on streams too.
+    """
+    slot = F.floor(F.unix_micros("ts") / F.lit(SESSION_GAP_SECONDS * 1_000_000))
+    return events.groupBy("user_key", slot.alias("slot")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events"),
+        *[total.alias(name) for name, total in sums.items()],
+    )
+
+
+def span_sessions(spans: DataFrame, value: str | None = None) -> DataFrame:
+    """Sessions per user from ``activity_spans``, with the sum of ``value``."""
+    return sessionize(spans, "user_key", "first_ts", SESSION_GAP, value, until="last_ts", count="events")
+
+
+def usage_figures(events: DataFrame) -> DataFrame:
+    """The usage figures of the customer file for every user, from raw events.
+
+    Minutes per session (mean length, time on app, time on website) and years since the
+    user's first event, counted back from the latest event of all. Seconds that are null or
+    not finite add nothing.
+    """
+    def minutes(channel: str) -> Column:
+        usable = (F.col("channel") == channel) & (F.abs("seconds") < float("inf"))  # NaN is above infinity
+        return F.sum(F.when(usable, F.col("seconds")).otherwise(0.0)) / 60
+
+    spans = materialize(activity_spans(dedup_events(events), app=minutes("app"), web=minutes("web")))
+    length = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 60e6
+    sessions = span_sessions(spans).groupBy("user_key").agg(F.count(F.lit(1)).alias("sessions"), F.avg(length).alias("avg_session_length"))
+    totals = spans.groupBy("user_key").agg(F.sum("app").alias("app"), F.sum("web").alias("web"), F.min("first_ts").alias("first"))
+    latest = spans.agg(F.max(F.unix_micros("last_ts"))).scalar()
+    return sessions.join(totals, "user_key").select(
+        "user_key", "sessions", "avg_session_length",
+        (F.col("app") / F.col("sessions")).alias("time_on_app"),
+        (F.col("web") / F.col("sessions")).alias("time_on_website"),
+        ((latest - F.unix_micros("first")) / (365 * 86_400e6)).alias("length_of_membership"),
+    )
+
+
+def customer_usage_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage_figures(app_events(spark, data_dir, ["event_id", "user_key", "ts", "channel", "seconds"]))
+
+
 def app_sessions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_session_rows(app_events(spark, data_dir, ["event_id", "user_key", "ts", "seconds"]))
 
@@ -185,3 +232,22 @@ s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_key ORDER BY ts
 SELECT user_key, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events, sum(seconds) AS seconds
 FROM s GROUP BY user_key, sid
 """
+
+CUSTOMER_USAGE_FIGURES_SQL = """
+WITH d AS (SELECT DISTINCT event_id, user_key, ts, channel, seconds FROM app_events),
+g AS (
+  SELECT *, CASE WHEN ts <= lag(ts) OVER (PARTITION BY user_key ORDER BY ts) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new_session
+  FROM d),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_key ORDER BY ts
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g),
+l AS (SELECT user_key, sid, (epoch_us(max(ts)) - epoch_us(min(ts))) / 60e6 AS minutes FROM s GROUP BY user_key, sid),
+u AS (SELECT user_key, count(*) AS sessions, avg(minutes) AS avg_session_length FROM l GROUP BY user_key),
+t AS (
+  SELECT user_key, min(ts) AS first,
+         sum(CASE WHEN channel = 'app' AND isfinite(seconds) THEN seconds ELSE 0 END) / 60 AS app,
+         sum(CASE WHEN channel = 'web' AND isfinite(seconds) THEN seconds ELSE 0 END) / 60 AS web
+  FROM d GROUP BY user_key)
+SELECT user_key, sessions, avg_session_length, app / sessions AS time_on_app, web / sessions AS time_on_website,
+       (epoch_us((SELECT max(ts) FROM app_events)) - epoch_us(first)) / (365 * 86400e6) AS length_of_membership
+FROM u JOIN t USING (user_key)
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from fieldline.functions.text import composite_key
 from fieldline.operators.cogroup import cogroup_tagged, union_totals, values_by_key
 from fieldline.operators.merge import add_when_new, current_version
-from fieldline.session import work_path
+from fieldline.session import materialize, work_path
+from fieldline.sinks.tables import log_rows
 from fieldline.sources.tables import read_table
 
 SOURCES = ("first", "second", "third")
@@ -30,7 +31,7 @@ def inputs(df: DataFrame) -> dict[str, DataFrame]:
 def multi_source_cogroup_rows(df: DataFrame, compat: bool = False) -> DataFrame:
     """Co-grouped lists per (key1, key2) with total and ``key12``.
 
-    ``compat`` repeats key1 in the key2 column, as the original output did; the real
+    ``compat`` repeats key1 in the key2 column, as readers of the older output expect; the real
     key2 then only shows inside key12.
     """
     grouped = cogroup_tagged(df, "source", SOURCES, list(KEYS), "value")
@@ -55,6 +56,26 @@ def multi_source_union_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("key1", "key2", composite_key("key1", "key2").alias("key12"), "total_value")
 
 
+def route_totals(df: DataFrame) -> DataFrame:
+    """Totals of the three inputs by co-group of (key1, key2) and by union on the joined key."""
+    per_input = [F.coalesce(F.sum(F.when(F.col("source") == s, F.col("value"))), F.lit(0)) for s in SOURCES]
+    tagged = df.where(F.col("source").isin(*SOURCES))
+    none = F.lit(None).cast("string")
+    by_pair = tagged.groupBy(*KEYS).agg(sum(per_input[1:], per_input[0]).cast("bigint").alias("total_value"))
+    joined = [rows.select(composite_key(*KEYS).alias("key12"), "value") for rows in inputs(df).values()]
+    by_text = union_totals(joined, ["key12"], "value")
+    return by_pair.select(F.lit("cogroup").alias("route"), *KEYS, none.alias("key12"), "total_value").unionByName(
+        by_text.select(F.lit("union").alias("route"), *[none.alias(k) for k in KEYS], "key12", "total_value")
+    )
+
+
+def multi_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the inputs by both routes and log every result row where it was computed."""
+    totals = materialize(route_totals(keyed_values(spark, data_dir)))
+    log_rows(totals)
+    return totals
+
+
 def composite_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``key1-key2`` texts produced by two or more distinct key pairs.
 
@@ -91,8 +112,8 @@ def merge_key_totals(spark: SparkSession, batch: DataFrame, state_dir: str, batc
     )
 
 
-def keyed_totals_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Merge keyed_values in ``batches`` batches (by source), retrying the first once.
+def keyed_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge keyed_values in batches by source, retrying the first once.
 
     The retry is a no-op because the batch is recorded as merged; the final table equals
     the totals of the whole table.
@@ -127,6 +148,15 @@ FROM keyed_values WHERE source IN ('first', 'second', 'third')
 GROUP BY key1, key2
 """
 
+MULTI_SOURCE_TOTALS_SQL = """
+WITH k AS (SELECT *, coalesce(key1, 'None') || '-' || coalesce(key2, 'None') AS joined
+           FROM keyed_values WHERE source IN ('first', 'second', 'third'))
+SELECT 'cogroup' AS route, key1, key2, NULL AS key12, CAST(coalesce(sum(value), 0) AS BIGINT) AS total_value
+FROM k GROUP BY key1, key2
+UNION ALL
+SELECT 'union', NULL, NULL, joined, CAST(coalesce(sum(value), 0) AS BIGINT) FROM k GROUP BY joined
+"""
+
 COMPOSITE_KEY_COLLISIONS_SQL = """
 WITH p AS (SELECT key1, key2, count(*) AS n FROM keyed_values GROUP BY key1, key2)
 SELECT coalesce(key1, 'None') || '-' || coalesce(key2, 'None') AS key12,

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from fieldline.functions.arrays import first_max, pick_fields, sum_field
 from fieldline.operators.merge import latest_per_key, merge_latest
-from fieldline.plans.teams import BEST_PASSER_FIELDS, TOP_SCORER_FIELDS
+from fieldline.operators.lookup import computed_once
+from fieldline.plans.teams import BEST_PASSER_FIELDS, TOP_SCORER_FIELDS, decode, feed
 from fieldline.session import work_path
 from fieldline.sinks.files import json_line
 from fieldline.sources.tables import read_table
 
 SHEET_COLUMNS = ["sheet_id", "team_name", "season", "matchday", "team_score", "scorers", "updated_at"]
 STATS_COLUMNS = ["sheet_id", "team_name", "team_score", "team_total_goals", "top_scorer", "best_passer"]
+PLAYER = ["team_name", "scorer_first_name", "scorer_last_name"]
 CURRENT_COLUMNS = ["team_name", "sheet_id", "matchday", "team_score", "team_total_goals", "updated_at"]
 
 
@@ -61,6 +63,61 @@ def team_sheet_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*CURRENT_COLUMNS)
 
 
+def with_periods(df: DataFrame) -> DataFrame:
+    """Add ``valid_to``: when the team's next sheet was issued, null for its last.
+
+    Sheets look for the next one within their month; a month's last sheet takes the first of
+    the team's next month that has any. So a team with very many sheets stays in many tasks.
+    """
+    month = F.date_trunc("month", "valid_from")
+    within = Window.partitionBy("team_name", "_month").orderBy("valid_from")
+    rows = df.withColumn("_month", month).withColumn("_next", F.lead("valid_from").over(within))
+    months = df.groupBy("team_name", month.alias("_month")).agg(F.min("valid_from").alias("_first"))
+    following = months.select(
+        "team_name", "_month", F.lead("_first").over(Window.partitionBy("team_name").orderBy("_month")).alias("_later")
+    )
+    joined = rows.join(following, ["team_name", "_month"])
+    return joined.withColumn("valid_to", F.coalesce("_next", "_later")).select(*df.columns, "valid_to")
+
+
+def merge_history(spark: SparkSession, sheets: DataFrame, history_dir: str) -> DataFrame:
+    """Merge sheets into the history of what was current when; return the whole history.
+
+    A sheet is current from its issue to that of the team's next one; of sheets issued at the
+    same time the greatest id counts. Order and repetition of merges make no difference.
+    """
+    rows = sheets.select("sheet_id", "team_name", "team_score", F.col("updated_at").alias("valid_from"))
+    return merge_latest(spark, rows, history_dir, ["team_name", "valid_from"], ["sheet_id"], derive=with_periods)
+
+
+def team_sheet_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge_history(spark, sheets(spark, data_dir), work_path(spark, "team-sheet-history"))
+
+
+def _player_goals(teams: DataFrame, goals: str) -> DataFrame:
+    players = teams.select("team_name", F.explode("scorers").alias("s")).select("team_name", "s.*")
+    return players.where("scorer_first_name IS NOT NULL AND scorer_last_name IS NOT NULL AND goals IS NOT NULL").groupBy(
+        *PLAYER
+    ).agg(F.sum("goals").alias(goals))
+
+
+def reconcile_players(feed: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Players' goals in each team's latest conforming feed line beside those in its current sheet."""
+    lines = computed_once(decode(feed)).where("conforms").select("team_name", "received_at", "feed_id", "scorers")
+    latest = latest_per_key(lines, ["team_name"], ["received_at", "feed_id"])
+    both = _player_goals(latest, "feed_goals").join(_player_goals(current_sheets(sheets), "sheet_goals"), PLAYER, "full")
+    status = (
+        F.when(F.col("sheet_goals").isNull(), "feed_only").when(F.col("feed_goals").isNull(), "sheet_only")
+        .when(F.col("feed_goals") == F.col("sheet_goals"), "equal").otherwise("different")
+    )
+    return both.select(*PLAYER, "feed_goals", "sheet_goals", status.alias("status"))
+
+
+def player_source_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the JSON feed and the typed sheets disagree about a player."""
+    return reconcile_players(feed(spark, data_dir), sheets(spark, data_dir))
+
+
 def league_top_scorers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` leading scorers over each team's current sheet (a top-k report)."""
     current = current_sheets(sheets(spark, data_dir))
@@ -127,6 +184,13 @@ SELECT team_name, sheet_id, matchday, team_score,
 FROM c
 """
 
+TEAM_SHEET_HISTORY_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (team_name, updated_at) sheet_id, team_name, team_score, updated_at AS valid_from
+  FROM team_sheets ORDER BY team_name, updated_at, sheet_id DESC)
+SELECT *, lead(valid_from) OVER (PARTITION BY team_name ORDER BY valid_from) AS valid_to FROM d
+"""
+
 LEAGUE_TOP_SCORERS_SQL = """
 WITH c AS (
   SELECT DISTINCT ON (team_name) * FROM team_sheets ORDER BY team_name, updated_at DESC, sheet_id DESC),

@@ -20,7 +20,7 @@ from fieldline.functions.jsonlines import TEAM_FIELDS, conformance_reason, decod
 from fieldline.operators.enrich import USER_FIELDS, decode_user_reply, fetch_distinct, stored_fetcher, with_replies
 from fieldline.operators.lookup import computed_once, require_match
 from fieldline.operators.quality import Rule, RuleViolation, first_error, fail_fast
-from fieldline.session import run_instant, work_path
+from fieldline.session import materialize, run_instant, work_path
 from fieldline.sinks.tables import append_to_table
 from fieldline.sources.files import read_json_lines
 from fieldline.sources.tables import read_table
@@ -82,7 +82,7 @@ def line_stats(df: DataFrame, compat: bool = False) -> DataFrame:
     """Per-line goal total, top scorer and best passer from the ``scorers`` array.
 
     Leaders are the first element with the maximum (array order breaks ties).
-    ``compat`` fills the passer's ``goals`` from its ``games``, as the original output did.
+    ``compat`` fills the passer's ``goals`` from its ``games``, as readers of the older output expect.
     """
     passer_fields = BEST_PASSER_COMPAT_FIELDS if compat else BEST_PASSER_FIELDS
     return df.withColumns(
@@ -167,9 +167,9 @@ def judge_feed(
     return judged
 
 
-def team_outputs(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows in the output schema, rejected feed rows with their error)."""
-    accepted = judged.where(F.col("error").isNull()).select(*OUTPUT_COLUMNS)
+def team_outputs(judged: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows in the output schema and ``keep``, rejected feed rows with their error)."""
+    accepted = judged.where(F.col("error").isNull()).select(*OUTPUT_COLUMNS, *keep)
     rejected = judged.where(F.col("error").isNotNull()).select("feed_id", "file_name", "line_no", "value", "error")
     return accepted, rejected
 
@@ -184,16 +184,18 @@ def team_stats_job(
     table_path: str | None = None,
     as_of: _dt.datetime | None = None,
     compat: bool = False,
+    keep: Sequence[str] = (),
 ) -> None:
     """Append accepted lines to ``table``; route rejects to ``dead_letter_dir`` or fail.
 
     Without a dead-letter folder the job is fail-fast: any broken rule raises before
     anything is written. With one, rejects are written there as JSON lines and the rest
     appended. The judged lines are persisted so both outputs come from one decode.
+    ``keep`` names feed columns that the table holds too; ``replay_rejects`` needs feed_id.
     """
     judged = judge_feed(lines, slogan_table, fetch, as_of=as_of, compat=compat).persist()
     try:
-        accepted, rejected = team_outputs(judged)
+        accepted, rejected = team_outputs(judged, keep)
         if dead_letter_dir is None:
             first = judged.where(F.col("error").isNotNull()).select("error", "team_name").limit(1).collect()
             if first:
@@ -208,6 +210,28 @@ def team_stats_job(
         judged.unpersist()
 
 
+def read_rejects(spark: SparkSession, dead_letter_dir: str) -> DataFrame:
+    return spark.read.schema("feed_id BIGINT, file_name STRING, line_no BIGINT, value STRING, error STRING").json(dead_letter_dir)
+
+
+def replay_rejects(
+    spark: SparkSession, table: str, dead_letter_dir: str, remaining_dir: str, slogan_table: DataFrame, fetch
+) -> None:
+    """Judge dead-letter lines again, by a mended dictionary or service.
+
+    Lines that now pass are appended to ``table``; the others are written to
+    ``remaining_dir``, which takes the place of ``dead_letter_dir``. Lines already in the
+    table by their feed_id are not appended again, so a replay that stopped can be repeated
+    with a new ``remaining_dir``.
+    """
+    loaded = spark.table(table).select("feed_id")
+    waiting = read_rejects(spark, dead_letter_dir).drop("error").join(loaded, "feed_id", "left_anti")
+    judged = materialize(judge_feed(waiting, slogan_table, fetch))
+    accepted, rejected = team_outputs(judged, ["feed_id"])
+    append_to_table(accepted, table)
+    rejected.write.json(remaining_dir)
+
+
 def team_stats_file_job(
     spark: SparkSession,
     input_path: str | Sequence[str],
@@ -352,9 +376,25 @@ def team_stats_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_stats_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter output of the quarantining job, read back."""
     _, dead = _run_job(spark, data_dir, quarantine=True)
-    return spark.read.schema(
-        "feed_id BIGINT, file_name STRING, line_no BIGINT, value STRING, error STRING"
-    ).json(dead)
+    return read_rejects(spark, dead)
+
+
+def team_reject_replay(spark: SparkSession, data_dir: str, pending: str = "Slogan pending") -> DataFrame:
+    """Where every feed line is after missing slogans were added and the rejects replayed, twice."""
+    root, table = work_path(spark, "team-replay"), f"team_stats_{uuid.uuid4().hex[:12]}"
+    lines, known, fetch = feed(spark, data_dir), slogans(spark, data_dir), stored_fetcher(replies(spark, data_dir))
+    folders = [f"{root}/dead-letter", f"{root}/after-replay", f"{root}/after-second-replay"]
+    team_stats_job(spark, lines, known, fetch, table, folders[0], table_path=f"{root}/table", keep=["feed_id"])
+    added = team_slogan_misses(spark, data_dir).select("team_name", F.lit(pending).alias("team_slogan"))
+    completed = materialize(known.unionByName(added))
+    for before, after in zip(folders, folders[1:]):
+        replay_rejects(spark, table, before, after, completed, fetch)
+    first_rejected = read_rejects(spark, folders[0]).select("feed_id", F.lit("replayed").alias("status"))
+    loaded = spark.table(table).join(first_rejected, "feed_id", "left").select(
+        "feed_id", F.coalesce("status", F.lit("loaded")).alias("status"), "team_slogan", "team_total_goals"
+    )
+    rejected = read_rejects(spark, folders[-1]).select("feed_id", F.lit("rejected").alias("status"))
+    return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,23 @@ def top_tokens(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "token", "count")
 
 
+def token_weights(lines: DataFrame) -> DataFrame:
+    """How characteristic each token is of its line: count x ln(all lines / lines with it).
+
+    The second join side has one row per token, so adaptive execution can split the lines of
+    a very frequent token over many tasks.
+    """
+    counts = token_occurrences(lines, keep=("line_id",)).groupBy("line_id", "token").agg(F.count(F.lit(1)).alias("count"))
+    spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("lines"))
+    total = lines.agg(F.count(F.lit(1))).scalar()
+    weight = F.col("count") * F.ln(total / F.col("lines"))
+    return counts.join(spread, "token").select("line_id", "token", "count", "lines", weight.alias("weight"))
+
+
+def line_token_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return token_weights(text_lines(spark, data_dir, ("line_id", "value")))
+
+
 def approx_distinct_tokens(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct tokens (relative error ``rsd``)."""
     tok = token_occurrences(text_lines(spark, data_dir, ("value",)))
@@ -143,3 +160,11 @@ WITH c AS (
 SELECT CAST(row_number() OVER (ORDER BY count DESC, token) AS INTEGER) AS rank, token, count
 FROM c ORDER BY count DESC, token LIMIT 100
 """
+
+LINE_TOKEN_WEIGHTS_SQL = f"""
+WITH t AS (SELECT line_id, unnest(regexp_extract_all(value, '{TOKEN_PATTERN_RE2}')) AS token FROM text_lines),
+c AS (SELECT line_id, token, count(*) AS count FROM t GROUP BY line_id, token),
+l AS (SELECT token, count(*) AS lines FROM c GROUP BY token)
+SELECT line_id, token, count, lines, count * ln((SELECT count(*) FROM text_lines) / lines) AS weight
+FROM c JOIN l USING (token)
+"""

@@ -5,7 +5,6 @@ from fieldline.sinks.files import (
     list_files,
     move_path,
     path_exists,
-    write_routes,
     write_single_file,
 )
 from fieldline.sinks.tables import append_to_table, log_rows
@@ -17,6 +16,5 @@ __all__ = [
     "log_rows",
     "move_path",
     "path_exists",
-    "write_routes",
     "write_single_file",
 ]

@@ -59,14 +59,6 @@ def json_line(cols: Mapping[str, Column] | list[Column], keep_nulls: bool = True
     return F.to_json(F.struct(*cols), options)
 
 
-def write_routes(df: DataFrame, route_col: str, line_col: str, path: str, mode: str = "errorifexists") -> None:
-    """Write text lines into one sub-folder per route value, in a single pass over ``df``.
-
-    The folders are named ``<route_col>=<value>``, as Spark's partitioned writer makes them.
-    """
-    df.select(line_col, route_col).write.mode(mode).partitionBy(route_col).text(path)
-
-
 def write_single_file(
     spark: SparkSession, df: DataFrame, line_col: str, folder: str, prefix: str, suffix: str
 ) -> str:

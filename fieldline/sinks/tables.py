@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, Row
 
 
 def append_to_table(df: DataFrame, table: str, fmt: str = "parquet", path: str | None = None) -> None:
@@ -17,17 +20,20 @@ def append_to_table(df: DataFrame, table: str, fmt: str = "parquet", path: str |
     writer.saveAsTable(table)
 
 
-def log_rows(df: DataFrame, logger_name: str = "fieldline") -> None:
-    """Log every row from the executors that hold it (the reference's logging sink).
+def log_rows(df: DataFrame, logger_name: str = "fieldline", handler: Callable[[], logging.Handler] = logging.StreamHandler) -> None:
+    """Log every row from the executor that holds it; nothing is collected to the driver.
 
-    Rows are logged where they live; nothing is collected to the driver.
+    ``handler`` opens the log in each task; by default rows go to the executor's own log.
     """
 
-    def _log(rows):
-        import logging
-
-        log = logging.getLogger(logger_name)
-        for row in rows:
-            log.info("%s", row.asDict(recursive=True))
-
-    df.foreachPartition(_log)
+    def write(rows: Iterator[Row]) -> None:
+        log, out = logging.getLogger(logger_name), handler()
+        log.setLevel(logging.INFO)
+        log.addHandler(out)
+        try:
+            for row in rows:
+                log.info("%s", row.asDict(recursive=True))
+        finally:
+            log.removeHandler(out)
+
+    df.foreachPartition(write)

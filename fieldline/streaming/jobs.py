@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldline.operators.sequences import array_summary, fold_segments
-from fieldline.operators.sessions import sessionize
 from fieldline.plans import customers as customer_plan
 from fieldline.plans import events as event_plan
 from fieldline.plans import teams as team_plan
@@ -181,14 +180,9 @@ def flush_windows(spark: SparkSession, output: str) -> BatchLog:
 def app_sessions_stream_job(events: DataFrame, checkpoint: str, output: str, horizon: str | None = None, **run) -> BatchLog:
     """Spans of activity per user and half hour, from which ``current_sessions`` reads sessions.
 
-    Events of one half hour never lie a session gap apart, so a first and last time, a count
-    and a sum are all that has to be kept of them. A late event widens its own half hour.
+    The state is one small row for each; a late event widens its own half hour.
     """
-    slot = F.floor(F.unix_micros("ts") / F.lit(event_plan.SESSION_GAP_SECONDS * 1_000_000))
-    spans = first_deliveries(events, horizon).groupBy("user_key", slot.alias("slot")).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("events"), F.sum("seconds").alias("seconds"),
-    )
+    spans = event_plan.activity_spans(first_deliveries(events, horizon), seconds=F.sum("seconds"))
     log = BatchLog(output)
     run_to_end(spans, checkpoint, handler=log.write, output_mode="update", **run)
     return log
@@ -196,8 +190,7 @@ def app_sessions_stream_job(events: DataFrame, checkpoint: str, output: str, hor
 
 def current_sessions(spark: SparkSession, log: BatchLog) -> DataFrame:
     """Sessions per user from all events streamed so far; late events have merged theirs."""
-    spans = log.latest(spark, ["user_key", "slot"])
-    return sessionize(spans, "user_key", "first_ts", event_plan.SESSION_GAP, "seconds", until="last_ts", count="events")
+    return event_plan.span_sessions(log.latest(spark, ["user_key", "slot"]), "seconds")
 
 
 def purchase_path_stream_job(events: DataFrame, checkpoint: str, output: str, horizon: str | None = None, **run) -> BatchLog:
