@@ -1,8 +1,10 @@
 """Near-duplicate documents by SimHash fingerprints and a Gray-order hierarchical index.
 
-Fingerprints that differ in at most three of 64 bits agree on at least one of four blocks
-of 16 bits. The distinct fingerprints are therefore dealt four times, by the leading bits
-of each block, into groups of about a thousand. Each group is sorted by Gray rank, which
+Fingerprints that differ in at most three of 64 bits agree on all but three of the blocks
+that these are parted into. The distinct fingerprints are therefore dealt once for every
+choice of such blocks, by as many bits as make groups of about a thousand: by one of four
+blocks at first, by two of five or three of six once there are hundreds of millions, so that
+groups never grow with the corpus. Each group is sorted by Gray rank, which
 puts fingerprints with common bit patterns side by side, and indexed in levels: a node
 holds the bits on which all fingerprints below it agree and its parent does not yet have.
 A search adds up differences on the way down and leaves a node once they exceed the limit.
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -127,12 +129,25 @@ def link_roots(codes: np.ndarray, others: np.ndarray, limit: int) -> np.ndarray:
     return root
 
 
+def agreeing_bits(n: int) -> list[int]:
+    """Masks of about log2(n / GROUP_SIZE) bits; two fingerprints at most three bits apart are
+    equal under at least one of them."""
+    bits = max(0, math.ceil(math.log2(max(n, 1) / GROUP_SIZE)))
+    if not bits:
+        return [0]
+    for blocks in (4, 5, 6):
+        edges = [64 * i // blocks for i in range(blocks + 1)]
+        chosen = [[p for b in kept for p in range(edges[b], edges[b + 1])] for kept in combinations(range(blocks), blocks - 3)]
+        if min(map(len, chosen)) >= bits:
+            break
+    return [sum(1 << 63 - p for p in places[:bits]) for places in chosen]
+
+
 def _groups(codes: DataFrame, n: int) -> DataFrame:
     """The fingerprints (code) dealt to groups (part, half) that hold every link."""
-    bits = min(16, max(0, math.ceil(math.log2(max(n, 1) / GROUP_SIZE))))
-    blocks = range(4) if bits else range(1)
-    keys = [F.lit(b << 16) + F.shiftrightunsigned("code", 64 - 16 * b - bits).bitwiseAND((1 << bits) - 1) for b in blocks]
-    dealt = codes.select("code", F.explode(F.array(*[k.cast("long") for k in keys])).alias("key"))
+    masks = np.array(agreeing_bits(n), np.uint64).view(np.int64).tolist()
+    keys = [F.xxhash64(F.lit(i), F.col("code").bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)]
+    dealt = codes.select("code", F.explode(F.array(*keys)).alias("key"))
     parts = F.ceil(F.col("count") / GROUP_SIZE).cast("int")
     large = materialize(dealt.groupBy("key").count().where(F.col("count") > GROUP_SIZE * 2).select("key", parts.alias("parts")))
     own = F.pmod(F.xxhash64("code"), F.col("parts")).cast("int")
@@ -153,7 +168,7 @@ def near_links(codes: DataFrame, n: int, limit: int = MAX_DISTANCE) -> DataFrame
     links as fingerprints at most, never all pairs.
     """
     if limit > 3:
-        raise ValueError("four blocks find differences of up to three bits")
+        raise ValueError("the groups hold fingerprints of up to three differing bits")
     dealt = _groups(codes, n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

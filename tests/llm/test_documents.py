@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -162,6 +163,16 @@ def test_gray_index_and_split_groups_find_all_links(spark, monkeypatch):
     assert [found.get(int(c), int(c)) for c in signed] == signed[label].tolist()
 
 
+def test_near_fingerprints_share_a_group_at_every_size():
+    rng = random.Random(8)
+    for n, masks in ((1000, 1), (10**6, 4), (5 * 10**7, 4), (10**10, 10), (10**12, 20)):
+        found = simhash.agreeing_bits(n)
+        assert len(found) == masks and {m.bit_count() for m in found} == {max(0, math.ceil(math.log2(n / simhash.GROUP_SIZE)))}
+        for _ in range(3000):
+            change = sum(1 << b for b in rng.sample(range(64), 3))
+            assert any(not change & m for m in found)
+
+
 def test_license_notices(spark, odd_docs, no_docs):
     texts = {
         1: "Released UNDER the (MIT) license; under the mit license.", 2: "Licenced under the Apache Licence, Version 2.0",
