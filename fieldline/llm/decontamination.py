@@ -19,8 +19,11 @@ from fieldline.llm.arrow_text import filter_texts, map_texts, text_bytes
 WINDOW_WORDS = 13
 #: A document is contaminated when at least one word in so many is hit.
 HIT_SHARE = 20
-#: Benchmark texts up to this many bytes are held by every task; more are refused.
-MAX_BENCHMARK_BYTES = 256 << 20
+#: Benchmark texts up to this many bytes are held by every task, in about six times the space;
+#: more are refused.
+MAX_BENCHMARK_BYTES = 64 << 20
+#: Windows found in documents whose items a task remembers.
+REMEMBERED = 1 << 16
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -86,37 +89,48 @@ class Words:
 
 
 class BenchmarkIndex:
-    """Word windows of the benchmark by length and hash, and the items that hold each."""
+    """Word windows of the benchmark, by length in the order of their hashes, over its text."""
 
     def __init__(self, items: list[tuple[str, str]], window: int = WINDOW_WORDS):
-        words = Words(pa.array([text for _, text in items], pa.string()))
-        sizes = np.diff(words.first)
-        self.items: dict[bytes, set[str]] = {}
-        hashes, self.known = words.hashes(), {}
+        self.names = [name for name, _ in items]
+        self.words = words = Words(pa.array([text for _, text in items], pa.string()))
+        sizes, hashes, self.known = np.diff(words.first), words.hashes(), {}
         for size in sorted({int(min(n, window)) for n in sizes if n}):
             starts, found = words.windows(hashes, size)
             owner = np.searchsorted(words.first, starts, "right") - 1
             own = (sizes[owner] == size) | (sizes[owner] > window) & (size == window)
-            for at, item in zip(starts[own], owner[own], strict=True):
-                self.items.setdefault(words.text(at, size), set()).add(items[item][0])
-            found = np.unique(found[own])
+            starts, found = starts[own], found[own]
+            order = np.argsort(found, kind="stable")
             marks = np.zeros(1 << 20, bool)
             marks[(found >> np.uint64(44)).astype(np.int64)] = True
-            self.known[size] = found, marks
+            self.known[size] = found[order], starts[order], marks
+        self.met: dict[tuple[int, int], dict[bytes, set[str]]] = {}
+
+    def _holders(self, size: int, low: int, high: int) -> dict[bytes, set[str]]:
+        """Items by window, for the windows of one hash; those met before are remembered."""
+        if (size, low) not in self.met:
+            if len(self.met) >= REMEMBERED:
+                self.met.clear()
+            held = self.met[size, low] = {}
+            places = self.known[size][1][low:high]
+            for at, item in zip(places, np.searchsorted(self.words.first, places, "right") - 1, strict=True):
+                held.setdefault(self.words.text(at, size), set()).add(self.names[item])
+        return self.met[size, low]
 
     def hits(self, words: Words) -> tuple[np.ndarray, dict[int, set[str]]]:
         """Which words lie in a window of the benchmark; the items found, by text."""
         hit, found, hashes = np.zeros(len(words.start) + 1, np.int32), {}, words.hashes()
-        for size, (known, marks) in self.known.items():
+        for size, (known, _, marks) in self.known.items():
             starts, seen = words.windows(hashes, size)
             maybe = np.flatnonzero(marks[(seen >> np.uint64(44)).astype(np.int64)])
-            maybe = maybe[known[np.minimum(np.searchsorted(known, seen[maybe]), len(known) - 1)] == seen[maybe]]
+            low, high = (np.searchsorted(known, seen[maybe], side) for side in ("left", "right"))
+            maybe, low, high = (x[low < high] for x in (maybe, low, high))
             owners = np.searchsorted(words.first, starts[maybe], "right") - 1
-            for at, text in zip(starts[maybe], owners, strict=True):
-                if items := self.items.get(words.text(at, size)):
+            for at, text, a, b in zip(starts[maybe].tolist(), owners.tolist(), low.tolist(), high.tolist(), strict=True):
+                if items := self._holders(size, a, b).get(words.text(at, size)):
                     hit[at] += 1
                     hit[at + size] -= 1
-                    found.setdefault(int(text), set()).update(items)
+                    found.setdefault(text, set()).update(items)
         return np.cumsum(hit[:-1]) > 0, found
 
 
