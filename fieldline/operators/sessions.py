@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldline.session import materialize
+
 
 def sessionize(
     events: DataFrame,
@@ -62,7 +64,7 @@ def sessionize(
     # Both steps below read the local sessions; writing them once to the checkpoint
     # folder keeps the event-level sort from running twice (and survives lost executors).
     if checkpoint:
-        local = local.checkpoint(eager=True)
+        local = materialize(local)
 
     # 2. Boundary entries per bucket: its first local session and, if different, its last.
     local_row = F.struct("_start", "_end", "_events", "_sum")
