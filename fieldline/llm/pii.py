@@ -34,7 +34,14 @@ MIN_CONTEXTS = 3
 #: Share of a term's documents that hold the value: generalise, remove.
 GENERALISE, REMOVE = 0.5, 0.9
 
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, value: string>>"
+#: Texts are searched in passages of at least so many characters, so that the work grows with
+#: the text alone. They end after a sign that no match and no word holds, or a letter before a space.
+PASSAGE_CHARS = 2048
+_PASSAGE = rf"(?s).{{{PASSAGE_CHARS},}}?(?:[^\p{{L}}\p{{N}}._%+@()\x20-]|\p{{L}}(?=\x20)|\z)|.+"
+
+#: All kinds of spans in the order in which they are listed.
+_ORDER = (*KINDS, "term_general", "term_removed")
+_SPANS = "array<struct<rank: int, start: bigint, end: bigint, kind: string, value: string>>"
 
 
 def _spans(text: Column, pattern: Column, kind: str) -> Column:
@@ -45,7 +52,8 @@ def _spans(text: Column, pattern: Column, kind: str) -> Column:
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = (start + F.length(pair["match"])).cast("bigint")
-        span = F.struct(F.lit(kind).alias("kind"), start.cast("bigint").alias("start"), end.alias("end"), pair["match"].alias("value"))
+        place = F.lit(_ORDER.index(kind)).alias("rank"), start.cast("bigint").alias("start"), end.alias("end")
+        span = F.struct(*place, F.lit(kind).alias("kind"), pair["match"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
     pairs = F.filter(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), lambda p: p["match"].isNotNull())
@@ -76,38 +84,72 @@ _VALID = {
 }
 
 
+def _passages(text: Column) -> Column:
+    """The text in passages: where each starts, its text, and its spans counted from there."""
+    parts = F.when(F.length(text) <= 2 * PASSAGE_CHARS, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(_PASSAGE), F.lit(0)))
+    none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<struct<start: bigint, text: string>>").alias("parts"))
+
+    def add(done: Column, part: Column) -> Column:
+        placed = F.array(F.struct(done["at"].alias("start"), part.alias("text")))
+        return F.struct((done["at"] + F.length(part)).cast("bigint").alias("at"), F.concat(done["parts"], placed).alias("parts"))
+
+    def found(part: Column, kind: str) -> Column:
+        hint = F.contains(part, F.lit("@")) if kind == "email" else F.rlike(part, F.lit(_HINTS[kind]))
+        spans = F.filter(_spans(part, F.lit(PATTERNS[kind]), kind), lambda s: _VALID[kind](s["value"]))
+        return F.when(hint, spans).otherwise(F.array().cast(_SPANS))
+
+    return F.transform(
+        F.aggregate(parts, none, add)["parts"],
+        lambda p: F.struct(p["start"].alias("start"), p["text"].alias("text"), F.concat(*[found(p["text"], k) for k in KINDS]).alias("spans")),
+    )
+
+
+def _search(docs: DataFrame, text_col: str) -> DataFrame:
+    return docs.withColumn("_passages", _passages(F.coalesce(F.col(text_col), F.lit(""))))
+
+
+def _all_spans(passages: str) -> Column:
+    """The spans of all passages, counted from the start of the text, by kind, then start."""
+    move = lambda p: lambda s: F.struct(
+        s["rank"].alias("rank"), (s["start"] + p["start"]).alias("start"), (s["end"] + p["start"]).alias("end"), s["kind"].alias("kind"), s["value"].alias("value")
+    )
+    return F.array_sort(F.flatten(F.transform(passages, lambda p: F.transform(p["spans"], move(p)))))
+
+
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with a column _found: all spans (kind, start, end, value), by kind, then start.
 
     Positions count code points, the end is exclusive. Matches of a kind do not overlap and
     those that fail its check are dropped. Null and empty texts have none.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    return _search(docs, text_col).withColumn("_found", _all_spans("_passages")).drop("_passages")
 
-    def found(kind: str) -> Column:
-        hint = F.contains(text, F.lit("@")) if kind == "email" else F.rlike(text, F.lit(_HINTS[kind]))
-        spans = F.filter(_spans(text, F.lit(PATTERNS[kind]), kind), lambda s: _VALID[kind](s["value"]))
-        return F.when(hint, spans).otherwise(F.array().cast(_SPANS))
-
-    return docs.withColumn("_found", F.concat(*[found(k) for k in KINDS]))
 
-
-def mentions(found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, doc, value, context): what stands around each protected value, in lower case.
 
-    ``found`` comes from ``find_personal_data``; doc is a hash of the whole text. Words cut
-    by the edge of the context are left out.
+    doc is a hash of the whole text. Words cut by the edge of the context are left out.
     """
-    near = found.where(F.size("_found") > 0).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.explode("_found").alias("s")
+    searched = _search(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
+    beside = lambda i, start: F.coalesce(F.substr(F.get("_passages", i)["text"], F.lit(start), F.lit(CONTEXT_CHARS)), F.lit(""))
+    wide = F.transform(
+        "_passages",
+        lambda p, i: F.struct(
+            p["start"].alias("start"), p["spans"].alias("spans"), p["text"].alias("text"),
+            beside(i - 1, -CONTEXT_CHARS).alias("before"), beside(i + 1, 1).alias("after"),
+        ),
     )
-    start = F.greatest(F.lit(1), F.col("s.start") + 1 - CONTEXT_CHARS).cast("int")
-    before = F.substr("text", start, F.least(F.lit(CONTEXT_CHARS), F.col("s.start")).cast("int"))
-    after = F.substr("text", (F.col("s.end") + 1).cast("int"), F.lit(CONTEXT_CHARS))
-    before = F.when(F.col("s.start") <= CONTEXT_CHARS, before).otherwise(F.regexp_replace(before, r"^\S*", ""))
+    held = searched.select("id", F.xxhash64("text").alias("doc"), F.explode(F.filter(wide, lambda p: F.size(p["spans"]) > 0)).alias("p"))
+    lead = F.length("p.before")
+    text = F.concat("p.before", "p.text", "p.after").alias("text")
+    near = held.select("id", "doc", text, lead.alias("lead"), (F.col("p.start") - lead).alias("skipped"), F.explode("p.spans").alias("s"))
+    start, end = F.col("s.start") + F.col("lead"), F.col("s.end") + F.col("lead")
+    before = F.substr("text", F.greatest(F.lit(1), start + 1 - CONTEXT_CHARS).cast("int"), F.least(F.lit(CONTEXT_CHARS), start).cast("int"))
+    after = F.substr("text", (end + 1).cast("int"), F.lit(CONTEXT_CHARS))
+    before = F.when(start + F.col("skipped") <= CONTEXT_CHARS, before).otherwise(F.regexp_replace(before, r"^\S*", ""))
     after = F.when(F.length(after) < CONTEXT_CHARS, after).otherwise(F.regexp_replace(after, r"\S*$", ""))
     context = F.concat(before, F.lit(" "), after)
-    return near.select("id", F.xxhash64("text").alias("doc"), F.col("s.value").alias("value"), F.lower(context).alias("context"))
+    return near.select("id", "doc", F.col("s.value").alias("value"), F.lower(context).alias("context"))
 
 
 def disclosing_terms(near: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -140,14 +182,14 @@ def _table(rows: DataFrame) -> DataFrame:
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with _found, now also holding the terms that give a document's values away.
+    """``docs`` with _passages: the text in parts (start, text, spans), the spans counted from
+    the part's start. They mark personal data and the terms that give a document's values away.
 
     Added spans have the kind term_general or term_removed and follow the others. They stand
     in documents that hold the value given away; documents without personal data stay as
     they are. Rows without an id get no added spans.
     """
-    found = find_personal_data(docs, text_col)
-    near = _table(mentions(found, id_col, text_col))
+    near = _table(mentions(docs, id_col, text_col))
     telling = disclosing_terms(near, docs, text_col)
     removed = F.col("share") >= REMOVE
     held = near.select(F.col("id").alias("_id"), "value").where("id IS NOT NULL").join(telling, "value")
@@ -156,13 +198,17 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.array_sort(F.collect_set(F.when(~removed, F.col("term")))).alias("_general"),
     ))
 
-    def spans(column: str, kind: str) -> Column:
+    def spans(text: Column, column: str, kind: str) -> Column:
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(column, "|"), F.lit(r")(?![\p{L}\p{N}])"))
-        return F.when(F.size(column) > 0, _spans(F.coalesce(F.col(text_col), F.lit("")), pattern, kind)).otherwise(F.array().cast(_SPANS))
+        return F.when(F.size(column) > 0, _spans(text, pattern, kind)).otherwise(F.array().cast(_SPANS))
+
+    def add(p: Column) -> Column:
+        every = F.concat(p["spans"], spans(p["text"], "_general", "term_general"), spans(p["text"], "_gone", "term_removed"))
+        return F.struct(p["start"].alias("start"), p["text"].alias("text"), every.alias("spans"))
 
-    joined = found.join(terms, found[id_col] == terms["_id"], "left")
-    every = F.concat("_found", spans("_general", "term_general"), spans("_gone", "term_removed"))
-    return joined.withColumn("_found", every).drop("_id", "_gone", "_general")
+    joined = _search(docs, text_col).join(terms, F.col(id_col) == terms["_id"], "left")
+    told = F.when(F.col("_id").isNull(), F.col("_passages")).otherwise(F.transform("_passages", add))
+    return joined.withColumn("_passages", told).drop("_id", "_gone", "_general")
 
 
 def clean_text(text: Column, found: Column) -> Column:
@@ -184,13 +230,15 @@ def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """All rows and columns of ``docs``, with personal data and telling terms taken out of the text."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")  # whatever its columns are called
     found = sanitise(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), row))
-    cleaned = clean_text(F.col("text"), F.col("_found")).alias(text_col)
+    parts = F.transform("_passages", lambda p: clean_text(p["text"], p["spans"]))
+    cleaned = F.when(F.col("text").isNotNull(), F.array_join(parts, "")).alias(text_col)
     return found.select(*[cleaned if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the personal data in every document, with the terms that tell it."""
-    found = sanitise(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")).select("doc_id", "_found")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    found = sanitise(docs).select("doc_id", _all_spans("_passages").alias("_found"))
     count = lambda kind: F.size(F.filter("_found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     base = F.filter("_found", lambda s: ~F.startswith(s["kind"], F.lit("term")))
