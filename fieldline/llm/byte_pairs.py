@@ -31,8 +31,9 @@ class ByteEncoder:
     following the tokenizer's list of merges. Both give the same ids if each merge makes the
     next higher id and the tokenizer turns the text of every single token into that token: a
     pair that only the faster way would merge would have been left apart there. This is
-    checked once for each vocabulary; otherwise, and for texts with special tokens or
-    characters that Unicode versions class differently, the tokenizer itself does the work.
+    checked once for each vocabulary; otherwise, and for texts with special tokens, characters
+    that Unicode versions class differently or spaces by the hundred thousand in a row, the
+    tokenizer itself does the work.
     """
 
     def __init__(self, tokenizer: str):
@@ -52,9 +53,12 @@ class ByteEncoder:
             self.fast = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> np.ndarray:
-        if self.fast is None or _OTHER.search(text) or any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self.fast.encode_to_numpy(text, disallowed_special=())
+        if self.fast is not None and not _OTHER.search(text) and not any(s in text for s in self.special):
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # the run of spaces outgrows the stack of the faster way's pattern
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether a sentence or line may end with it."""

@@ -8,6 +8,7 @@ There a bounded-error match of the whole notice confirms it and counts the edits
 from __future__ import annotations
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,7 @@ class NoticeFinder:
 
     def fuzzy(self, line: str) -> list[Notice]:
         """Notices in a text's words, each place once, in the order of their ends."""
-        found, done = [], [0] * len(self.notices)
+        found, done, spaces = [], [0] * len(self.notices), None
         for end, (size, places) in self.seeds.iter(line):
             for n, offset in places:
                 notice, label, pattern = self.notices[n]
@@ -70,18 +71,25 @@ class NoticeFinder:
                 match = pattern.search(line, max(0, start - self.edits), start + len(notice) + self.edits)
                 if match:
                     done[n] = match.end()
-                    first = line.count(" ", 0, match.start() + 1)
+                    spaces = _spaces(line) if spaces is None else spaces
+                    first = int(np.searchsorted(spaces, match.start(), "right"))
                     found.append((label, first, len(match[0].split()), sum(match.fuzzy_counts)))
         return found
 
 
+def _spaces(line: str) -> np.ndarray:
+    """Where the spaces stand; those before a place are the words before it."""
+    return np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 0x20)
+
+
 def exact_places(line: str, phrases: dict[str, str]) -> list[tuple[int, str]]:
     """First word and label of every place where a phrase's words stand in a row."""
     line, found = f" {line} ", []
     for phrase, label in phrases.items():
-        at = line.find(f" {phrase} ")
+        at, word, seen = line.find(f" {phrase} "), 0, 0
         while at >= 0:
-            found.append((line.count(" ", 0, at), label))
+            word, seen = word + line.count(" ", seen, at), at
+            found.append((word, label))
             at = line.find(f" {phrase} ", at + 1)
     return sorted(found)
 

@@ -63,7 +63,9 @@ class SplicingEncoder:
         stop = self._char_start(data, min(size, self.chunk))
         left = self._lay_out(data, 0, stop)
         while left is not None and stop < size:
-            reach, further = self.overlap, self._char_start(data, min(size, stop + self.chunk))
+            # What could not be spliced yet is encoded again, so the next chunk grows with it.
+            grown = max(self.chunk, stop - max(proven, 0))
+            reach, further = self.overlap, self._char_start(data, min(size, stop + grown))
             while True:
                 start = max(proven, self._char_start(data, max(0, stop - reach)))
                 right = self._lay_out(data, start, further)

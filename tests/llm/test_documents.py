@@ -63,6 +63,13 @@ def test_ranked_merging_equals_the_tokenizer():
         assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_long_runs_of_spaces_are_encoded():
+    with open(BYTES, encoding="utf-8") as file:
+        encode = ByteEncoder(file.read())
+    text = " " * 2_000_000 + "x"
+    assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_id_once(odd_docs, no_docs):
     single = odd_docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     pieces = packing.pack_report(single).collect()
@@ -185,6 +192,8 @@ def test_license_notices(spark, odd_docs, no_docs):
         assert [(p.word, p.label) for p in found[i].places] == places and found[i].n_words == len(w)
     assert [(n.label, n.word, n.edits) for n in found[2].notices] == [("apache-2", 0, 2)]
     assert [(n.label, n.edits) for n in found[5].notices] == [("gpl-3", 0)]
+    many = license_scan.NoticeFinder(license_scan.NOTICES).fuzzy("a licensed under cc by nc 4 0 " * 20_000)  # soon done, however many
+    assert [n[1] for n in many if n[0] == "cc-by-nc"] == list(range(1, 160_000, 8))
     assert license_scan.scan_licenses(odd_docs).count() == odd_docs.count() and license_scan.scan_licenses(no_docs).count() == 0
 
 
@@ -220,6 +229,33 @@ def test_personal_data(spark, odd_docs, no_docs):
     assert pii.remove_personal_data(no_docs).count() == 0
 
 
+def test_personal_data_across_the_passages_of_long_texts(spark):
+    rng = random.Random(6)  # made-up texts, full of near misses
+    texts = ["".join(rng.choices(signs, k=15_000)) for signs in ("a1.@ -+()é🙂,", "a0123456789.. @-", "ab@. \n", "+12 ", "é日@a.1")]
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(?:\.[0-9]+){3}",
+        "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    }
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def holds(kind, value):
+        digits = re.sub("[^0-9]", "", value)
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        return {"email": True, "card": 16 <= len(digits) <= 19 and luhn(digits), "phone": 8 <= len(digits) <= 15}[kind]
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r._found] for r in pii.find_personal_data(docs).collect()}
+    cleaned = {r.doc_id: r.text for r in pii.remove_personal_data(docs).collect()}
+    for i, text in enumerate(texts):
+        expected = [(k, m.start(), m.end()) for k, p in patterns.items() for m in re.finditer(p, text) if holds(k, m[0])]
+        assert found[i] == expected
+        assert expected or cleaned[i] == text
+    assert {kind for spans in found.values() for kind, _, _ in spans} == set(patterns)
+
+
 def test_terms_that_give_a_person_away(spark):
     # One made-up address beside the same rare word in three contexts; "office" is everywhere.
     rows = [(i, f"ask {n} zanderley office a@b.example {n} today") for i, n in enumerate(("monday", "tuesday", "friday"))]
