@@ -203,15 +203,10 @@ def near_links(codes: DataFrame, n: int, limit: int = MAX_DISTANCE) -> DataFrame
     return sorted_parts.mapInArrow(run, "code BIGINT, root BIGINT")
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = MAX_DISTANCE
-) -> DataFrame:
-    """id_col, fingerprint (16 hex digits) and component_id of every row of ``docs``.
+def _grouped(docs: DataFrame, id_col: str, text_col: str, limit: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fingerprint (code) of every row; component of every code; smallest row of every component.
 
-    Rows belong together when a chain of fingerprints, each within ``limit`` bits of the
-    next, leads from one to the other; component_id is the smallest id reachable. Null,
-    empty and blank texts have fingerprint 0 and link like any other. Repeated rows appear
-    each. A row without an id appears with its fingerprint, and counts only as a link.
+    The smallest row (id, hash of its text) is null where no row of the component has an id.
     """
 
     def make():
@@ -220,28 +215,45 @@ def near_duplicates(
 
         return step
 
-    marked = materialize(map_texts(docs, (id_col,), text_col, make, "_code BIGINT").toDF("_id", "code"))
-    codes = materialize(marked.groupBy("code").agg(F.min("_id").alias("first")))
-    roots = connected_components(near_links(codes, codes.count(), limit), "code", "root")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
+    marked = materialize(map_texts(rows, ("id", "hash"), "text", make, "code BIGINT"))
+    named = F.when(F.col("id").isNotNull(), F.struct("id", "hash"))
+    codes = materialize(marked.groupBy("code").agg(F.min(named).alias("first")))
+    roots = connected_components(near_links(codes.select("code"), codes.count(), limit), "code", "root")
     grouped = codes.join(roots, codes["code"] == roots["node"], "left").select(
         codes["code"], "first", F.coalesce("component", codes["code"]).alias("component")
     )
-    smallest = materialize(grouped.groupBy("component").agg(F.min("first").alias("component_id")))
-    ids = materialize(grouped.join(smallest, "component").select(F.col("code").alias("c"), "component_id"))
+    smallest = materialize(grouped.groupBy("component").agg(F.min("first").alias("first")))
+    return marked, grouped.select("code", "component"), smallest
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = MAX_DISTANCE
+) -> DataFrame:
+    """id_col, fingerprint (16 hex digits) and component_id of every row of ``docs``.
+
+    Rows belong together when a chain of fingerprints, each within ``limit`` bits of the
+    next, leads from one to the other; component_id is the smallest id reachable. Null,
+    empty and blank texts have fingerprint 0 and link like any other. Repeated rows appear
+    each. A row without an id appears with its fingerprint, and counts only as a link.
+    """
+    marked, grouped, smallest = _grouped(docs, id_col, text_col, limit)
+    ids = materialize(grouped.join(smallest, "component").select(F.col("code").alias("c"), F.col("first.id").alias("component_id")))
     return marked.join(ids, marked["code"] == ids["c"]).select(
-        F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns unchanged, with one left of each near-duplicate group.
 
-    The row with the group's smallest id stays, once even if it is repeated. Rows without an
-    id stay, as nothing else names them.
+    The row with the group's smallest id stays, once even if it is repeated. Different texts
+    under one id are told apart. Rows without an id stay, as nothing else names them.
     """
-    found = near_duplicates(docs, id_col, text_col)
-    kept = found.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept")).distinct()
-    named = docs.join(kept, docs[id_col] == kept["_kept"], "left_semi").dropDuplicates([id_col])
+    _, _, smallest = _grouped(docs, id_col, text_col, MAX_DISTANCE)
+    kept = smallest.where("first IS NOT NULL").select(F.col("first.id").alias("kept id"), F.col("first.hash").alias("kept hash"))
+    same = (F.col(id_col) == kept["kept id"]) & (F.xxhash64(text_col) == kept["kept hash"])
+    named = docs.join(kept, same).dropDuplicates(["kept id", "kept hash"]).drop("kept id", "kept hash")
     return named.unionByName(docs.where(docs[id_col].isNull()))
 
 

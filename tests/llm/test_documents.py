@@ -146,6 +146,9 @@ def test_near_duplicates(spark, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 4, 6, 7, 8]
     assert simhash.near_duplicates(no_docs).count() == 0
+    twice = [(5, "red blue green grey"), (5, "one two three four"), (7, "RED blue green grey"), (9, "one two three four")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(twice, "doc_id BIGINT, text STRING"))
+    assert sorted(map(tuple, kept.collect())) == sorted(twice[:2])  # different texts may share an id
 
 
 def test_gray_index_and_split_groups_find_all_links(spark, monkeypatch):
