@@ -2,25 +2,27 @@
 
 The word windows of the benchmark form a hash set that every task holds. Each task hashes
 all word windows of its documents at once over the bytes of a whole batch, looks them up,
-and compares the words of every hit, so a hash collision never counts.
+and compares the words of every hit, so a hash collision never counts. A benchmark too large
+for a task is split by item, and the documents pass by each part in turn.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldline.llm.arrow_text import filter_texts, map_texts, text_bytes
+from fieldline.session import materialize
 
 WINDOW_WORDS = 13
 #: A document is contaminated when at least one word in so many is hit.
 HIT_SHARE = 20
-#: Benchmark texts up to this many bytes are held by every task, in about six times the space;
-#: more are refused.
+#: Benchmark texts up to this many bytes are held by every task, in about six times the space.
 MAX_BENCHMARK_BYTES = 64 << 20
 #: Windows found in documents whose items a task remembers.
 REMEMBERED = 1 << 16
@@ -134,8 +136,8 @@ class BenchmarkIndex:
         return np.cumsum(hit[:-1]) > 0, found
 
 
-def benchmark_index(benchmark: DataFrame, max_bytes: int = MAX_BENCHMARK_BYTES) -> BenchmarkIndex:
-    """Index of a benchmark (item_id, text), whose size is checked before it is read.
+def benchmark_parts(benchmark: DataFrame, max_bytes: int = MAX_BENCHMARK_BYTES) -> list[DataFrame]:
+    """A benchmark (item_id, text) as one table, or as several that a task can hold each.
 
     Null and word-less texts have no windows. A null item_id is an item named ''.
     """
@@ -143,9 +145,43 @@ def benchmark_index(benchmark: DataFrame, max_bytes: int = MAX_BENCHMARK_BYTES)
         F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.coalesce(F.col("text").cast("string"), F.lit(""))
     ).toDF("item", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text, more than the {max_bytes} a task may hold")
-    return BenchmarkIndex([tuple(row) for row in items.collect()])
+    if size <= max_bytes:
+        return [items]
+    n = math.ceil(2 * size / max_bytes)
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(n)).alias("part")
+    largest = items.groupBy(part).agg(F.sum(F.octet_length("text")).alias("size")).agg(F.max("size")).first()[0]
+    if largest > max_bytes:
+        raise ValueError(f"benchmark items of {largest} bytes fall together, more than the {max_bytes} a task may hold")
+    return [items.where(part == i) for i in range(n)]
+
+
+def _shared(items: DataFrame):
+    return items.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(row) for row in items.collect()]))
+
+
+def _marked(docs: DataFrame, parts: list[DataFrame], text_col: str) -> DataFrame:
+    """``docs`` with the places of hit words, the items found and the number of words.
+
+    Each pass is written before the next, so that no task holds two parts of the benchmark.
+    """
+    columns = docs.columns
+    for i, part in enumerate(parts):
+        shared = _shared(part)
+
+        def make(shared=shared):
+            def step(texts: pa.Array) -> list[pa.Array]:
+                words, hit, _, items = _shares(shared.value, texts)
+                places = [np.flatnonzero(hit[a:b]) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+                names = [sorted(items.get(i, ())) for i in range(len(texts))]
+                return [pa.array(places, pa.list_(pa.int64())), pa.array(names, pa.list_(pa.string())), pa.array(np.diff(words.first))]
+
+            return step
+
+        added = f"`hit words {i}` ARRAY<BIGINT>, `found items {i}` ARRAY<STRING>, `all words {i}` BIGINT"
+        docs = materialize(map_texts(docs, docs.columns, text_col, make, added))
+    every = lambda name: F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(f"`{name} {i}`") for i in range(len(parts))]))))
+    found = every("hit words").alias("hit words"), every("found items").alias("found items"), F.col("`all words 0`").alias("all words")
+    return docs.select(*[F.col(f"`{c}`") for c in columns], *found)
 
 
 def _shares(index: BenchmarkIndex, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, dict[int, set[str]]]:
@@ -155,8 +191,17 @@ def _shares(index: BenchmarkIndex, texts: pa.Array) -> tuple[Words, np.ndarray,
     return words, hit, total[words.first[1:]] - total[words.first[:-1]], items
 
 
+def _bad() -> Column:
+    """Whether a marked document is contaminated."""
+    return (F.size("hit words") > 0) & (HIT_SHARE * F.size("hit words") >= F.col("all words"))
+
+
 def contamination(
-    docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] = ("doc_id",), text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    keep: tuple[str, ...] = ("doc_id",),
+    text_col: str = "text",
+    max_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """``keep`` plus the contamination of every row's whole text by benchmark windows.
 
@@ -165,7 +210,12 @@ def contamination(
     A document is contaminated when n_hit > 0 and at least one word in twenty is hit. Null
     and empty texts have no words and are clean; repeated rows are judged each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark_index(benchmark))
+    parts = benchmark_parts(benchmark, max_bytes)
+    if len(parts) > 1:
+        marked = _marked(docs.select(*dict.fromkeys([*keep, text_col])), parts, text_col)
+        found = F.col("all words").alias("n_words"), F.size("hit words").cast("long").alias("n_hit"), F.col("found items").alias("items")
+        return marked.select(*keep, *found, _bad().alias("contaminated"))
+    shared = _shared(parts[0])
 
     def make():
         index = shared.value
@@ -183,9 +233,14 @@ def contamination(
     return map_texts(docs, keep, text_col, make, added)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", max_bytes: int = MAX_BENCHMARK_BYTES
+) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that are not contaminated."""
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark_index(benchmark))
+    parts = benchmark_parts(benchmark, max_bytes)
+    if len(parts) > 1:
+        return _marked(docs, parts, text_col).where(~_bad()).select(*[F.col(f"`{c}`") for c in docs.columns])
+    shared = _shared(parts[0])
 
     def make() -> Callable[[pa.Array], np.ndarray]:
         def accepts(texts: pa.Array) -> np.ndarray:
@@ -197,34 +252,35 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     return filter_texts(docs, text_col, make)
 
 
-def remove_spans(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+def remove_spans(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", max_bytes: int = MAX_BENCHMARK_BYTES
+) -> DataFrame:
     """All rows, with every benchmark passage cut out of the text and a space in its place.
 
     A passage runs from its first hit word to its last. Null texts stay null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark_index(benchmark))
-    place = docs.columns.index(text_col)
-
-    def cut(texts: pa.Array) -> list[str | None]:
-        words, hit, _, _ = _shares(shared.value, texts)
-        out = texts.to_pylist()
-        for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
-            if hit[a:b].any():
+    place, names = docs.columns.index(text_col), docs.columns
+    marked = _marked(docs, benchmark_parts(benchmark, max_bytes), text_col).select(*[F.col(f"`{c}`") for c in names], "hit words")
+
+    def cut(texts: pa.Array, hits: pa.Array) -> list[str | None]:
+        words, out = Words(texts), texts.to_pylist()
+        for i, (first_word, hit) in enumerate(zip(words.first[:-1], hits, strict=True)):
+            if len(hit):
                 data, base, at, kept = out[i].encode(), words.ends[i], 0, []
-                edge = np.flatnonzero(np.diff(np.concatenate([[0], hit[a:b], [0]]).astype(np.int8)))
-                for first, last in edge.reshape(-1, 2) + a:
-                    kept.append(data[at : words.start[first] - base])
-                    at = words.stop[last - 1] - base
+                own = hit.values.to_numpy() + first_word
+                for run in np.split(own, np.flatnonzero(np.diff(own) > 1) + 1):
+                    kept.append(data[at : words.start[run[0]] - base])
+                    at = words.stop[run[-1]] - base
                 out[i] = b" ".join([*kept, data[at:]]).decode()
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = list(batch.columns)
-            columns[place] = pa.array(cut(columns[place]), columns[place].type)
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+            columns = list(batch.columns[:-1])
+            columns[place] = pa.array(cut(columns[place], batch.column(len(names))), columns[place].type)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.mapInArrow(run, docs.schema)
+    return marked.mapInArrow(run, docs.schema)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,6 +128,11 @@ def test_benchmark_passages_are_found_and_cut(spark, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 3, 6, 7, 8, None}
     assert {r.text for r in decontamination.remove_spans(odd_docs.where("doc_id = 4"), items).collect()} == {"  four five."}
     assert decontamination.contamination(no_docs, items).count() == 0
+    # A benchmark too large for one pass gives the same results.
+    assert len(decontamination.benchmark_parts(items, 95)) > 1
+    whole = docs.unionByName(odd_docs.select("doc_id", "text"))
+    for step in (decontamination.contamination, decontamination.drop_contaminated, decontamination.remove_spans):
+        assert sorted(map(str, step(whole, items, max_bytes=95).collect())) == sorted(map(str, step(whole, items).collect()))
 
 
 def test_near_duplicates(spark, odd_docs, no_docs):
