@@ -66,11 +66,13 @@ class SplicingEncoder:
             # What could not be spliced yet is encoded again, so the next chunk grows with it.
             grown = max(self.chunk, stop - max(proven, 0))
             reach, further = self.overlap, self._char_start(data, min(size, stop + grown))
+            # One character early: the space that the encoder adds cannot reach past the stable boundary.
+            first = max(0, self._char_start(data, proven - 1))
             while True:
-                start = max(proven, self._char_start(data, max(0, stop - reach)))
+                start = max(first, self._char_start(data, max(0, stop - reach)))
                 right = self._lay_out(data, start, further)
-                cut = None if right is None else self._splice(data, left[1], right[1], start, stop)
-                if cut is not None or right is None or start == max(proven, 0):
+                cut = None if right is None else self._splice(data, left[1], right[1], max(start, proven), stop)
+                if cut is not None or right is None or start == first:
                     break
                 reach *= 2
             if right is not None and cut is not None:

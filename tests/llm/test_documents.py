@@ -36,6 +36,7 @@ def test_spliced_chunks_give_the_ids_of_the_whole_text():
     rng = random.Random(4)
     texts = ["a" * 5000, "ab " * 2000, " " * 2000, "日本語テキスト" * 500, "x▁y é\n\n" * 500, "word" * 900]
     texts += ["".join(rng.choice("abé \n日🙂▁,") for _ in range(5000)) for _ in range(3)]
+    texts += ["end.\n" + "#" * 5000, "日\n" + "=" * 3000 + "é\n" + "-" * 3000]  # runs of several chunks after other text
     for chunk, overlap in ((700, 20), (90, 3)):
         encoder = token_counts.SplicingEncoder(model, chunk, overlap)
         for text in texts:
