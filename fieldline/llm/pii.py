@@ -28,7 +28,7 @@ _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "p
 
 #: Words on either side of a protected value that are weighed, and how they look.
 CONTEXT_CHARS = 80
-TERM = r"[\p{L}\p{N}]{4,}"
+TERM = r"[\p{L}\p{N}]+"
 #: Different contexts of one value in which a term must stand before it is judged.
 MIN_CONTEXTS = 3
 #: Share of a term's documents that hold the value: generalise, remove.
@@ -126,11 +126,12 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, doc, value, context): what stands around each protected value, in lower case.
+    """(id, row, doc, value, context): what stands around each protected value, in lower case.
 
-    doc is a hash of the whole text. Words cut by the edge of the context are left out.
+    row is a number of the document's own, doc a hash of the whole text. Words cut by the edge of the context are left out.
     """
-    searched = _search(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
+    own = F.monotonically_increasing_id().alias("row")
+    searched = _search(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), own), "text")
     beside = lambda i, start: F.coalesce(F.substr(F.get("_passages", i)["text"], F.lit(start), F.lit(CONTEXT_CHARS)), F.lit(""))
     wide = F.transform(
         "_passages",
@@ -139,17 +140,17 @@ def mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
             beside(i - 1, -CONTEXT_CHARS).alias("before"), beside(i + 1, 1).alias("after"),
         ),
     )
-    held = searched.select("id", F.xxhash64("text").alias("doc"), F.explode(F.filter(wide, lambda p: F.size(p["spans"]) > 0)).alias("p"))
+    held = searched.select("id", "row", F.xxhash64("text").alias("doc"), F.explode(F.filter(wide, lambda p: F.size(p["spans"]) > 0)).alias("p"))
     lead = F.length("p.before")
     text = F.concat("p.before", "p.text", "p.after").alias("text")
-    near = held.select("id", "doc", text, lead.alias("lead"), (F.col("p.start") - lead).alias("skipped"), F.explode("p.spans").alias("s"))
+    near = held.select("id", "row", "doc", text, lead.alias("lead"), (F.col("p.start") - lead).alias("skipped"), F.explode("p.spans").alias("s"))
     start, end = F.col("s.start") + F.col("lead"), F.col("s.end") + F.col("lead")
     before = F.substr("text", F.greatest(F.lit(1), start + 1 - CONTEXT_CHARS).cast("int"), F.least(F.lit(CONTEXT_CHARS), start).cast("int"))
     after = F.substr("text", (end + 1).cast("int"), F.lit(CONTEXT_CHARS))
     before = F.when(start + F.col("skipped") <= CONTEXT_CHARS, before).otherwise(F.regexp_replace(before, r"^\S*", ""))
     after = F.when(F.length(after) < CONTEXT_CHARS, after).otherwise(F.regexp_replace(after, r"\S*$", ""))
     context = F.concat(before, F.lit(" "), after)
-    return near.select("id", "doc", F.col("s.value").alias("value"), F.lower(context).alias("context"))
+    return near.select("id", "row", "doc", F.col("s.value").alias("value"), F.lower(context).alias("context"))
 
 
 def disclosing_terms(near: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -157,13 +158,15 @@ def disclosing_terms(near: DataFrame, docs: DataFrame, text_col: str = "text") -
 
     ``near`` holds the ``mentions`` in ``docs``. A term is judged once it stands in three
     different contexts of the value, so copies of a text are no evidence; its share is the
-    mentions with the term among all documents of the corpus that hold it. A term that stands
+    documents with the term beside the value among all documents of the corpus that hold it. A term that stands
     beside many other values cannot reach the threshold and is not looked up in the corpus.
+    Words of every length are weighed, as names can be short; the value's own parts are not.
     """
-    words = F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0))))
-    terms = near.select("value", "doc", F.xxhash64("context").alias("context"), words.alias("term"))
-    judged = terms.groupBy("value", "term", "context").count().groupBy("value", "term")
-    judged = judged.agg(F.count("*").alias("contexts"), F.sum("count").alias("docs")).where(F.col("contexts") >= MIN_CONTEXTS)
+    others = F.replace("context", F.lower("value"), F.lit(" "))
+    words = F.explode(F.array_distinct(F.regexp_extract_all(others, F.lit(TERM), F.lit(0))))
+    terms = near.select("value", "row", "doc", F.xxhash64("context").alias("context"), words.alias("term"))
+    judged = terms.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("docs"))
+    judged = judged.where(F.col("contexts") >= MIN_CONTEXTS)
     least = terms.groupBy("term").agg(F.count_distinct("doc").alias("least"))
     possible = judged.join(least, "term").where(F.col("docs") >= GENERALISE * F.col("least"))
     candidates = _table(possible.select("value", "term", "docs"))
@@ -213,7 +216,8 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 def clean_text(text: Column, found: Column) -> Column:
     """The text with each span replaced by the name of its kind; removed terms leave nothing."""
-    ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    # Of spans that start together the longest counts: a name that begins an address goes with it.
+    ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("last"), s["end"].alias("end"), s["kind"].alias("kind"))))
     none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def add(done: Column, s: Column) -> Column:

@@ -270,4 +270,14 @@ def test_terms_that_give_a_person_away(spark):
     rows = [(i, f"ask {n} zanderley office a@b.example {n} today") for i, n in enumerate(("monday", "tuesday", "friday"))]
     rows += [(10 + i, f"office hours number {i}") for i in range(9)]
     cleaned = {r.doc_id: r.text for r in pii.remove_personal_data(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
-    assert cleaned[0] == "ask monday  office [EMAIL] monday " and cleaned[10] == "office hours number 0"
+    assert cleaned[0] == " monday  office [EMAIL] monday " and cleaned[10] == "office hours number 0"
+
+
+def test_short_names_give_a_person_away(spark):
+    # Made-up names and addresses. "Lee" also stands in two texts without the address, "at" and "is" are everywhere.
+    rows = [(i, f"{n} Kim is at k.7@b.example or lee@c.example, k.7@b.example {n}") for i, n in enumerate(("monday", "tuesday", "friday"))]
+    rows += [(10 + i, f"lunch is at {i}, or later") for i in range(9)] + [(30 + i, f"Lee is at lunch {i}") for i in range(2)]
+    rows += [(40 + i, f"{n} 7 k") for i, n in enumerate(("monday", "tuesday", "friday"))]
+    cleaned = {r.doc_id: r.text for r in pii.remove_personal_data(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
+    assert cleaned[0] == "monday  is at [EMAIL] or [EMAIL], [EMAIL] monday"
+    assert all(cleaned[i] == text for i, text in rows if i >= 10)
