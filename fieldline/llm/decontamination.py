@@ -139,11 +139,12 @@ class BenchmarkIndex:
 def benchmark_parts(benchmark: DataFrame, max_bytes: int = MAX_BENCHMARK_BYTES) -> list[DataFrame]:
     """A benchmark (item_id, text) as one table, or as several that a task can hold each.
 
-    Null and word-less texts have no windows. A null item_id is an item named ''.
+    Null and word-less texts have no windows. A null item_id is an item named ''. Repeated
+    rows add nothing to find and are taken once.
     """
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.coalesce(F.col("text").cast("string"), F.lit(""))
-    ).toDF("item", "text")
+    ).toDF("item", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size <= max_bytes:
         return [items]
