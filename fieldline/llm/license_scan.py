@@ -23,17 +23,53 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Short notices as they are usually written, in words, and their labels.
-NOTICES = {
-    "released under the mit license": "mit",
+#: What short notices call a license, in words, by its label. What braces hold tells licenses
+#: apart and has to stand there exactly; the wording around it may hold typing errors.
+NAMES = {
+    "mit": ["the {mit} license"],
+    "apache-2": ["the apache license version {2 0}", "the apache license {2 0}"],
+    "bsd-2": ["the {2} clause bsd license", "the bsd {2} clause license", "the {simplified} bsd license"],
+    "bsd-3": ["the {3} clause bsd license", "the bsd {3} clause license", "the {new} bsd license"],
+    "isc": ["the {isc} license"],
+    "zlib": ["the {zlib} license"],
+    "boost-1": ["the boost software license version {1 0}", "the boost software license {1 0}"],
+    "gpl-2": ["the gnu general public license version {2}", "the gnu general public license v{2}", "the gnu {gpl} v{2}"],
+    "gpl-3": ["the gnu general public license version {3}", "the gnu general public license v{3}", "the gnu {gpl} v{3}"],
+    "lgpl-2.1": ["the gnu lesser general public license version {2 1}", "the gnu lesser general public license v{2 1}"],
+    "lgpl-3": ["the gnu lesser general public license version {3}", "the gnu lesser general public license v{3}"],
+    "agpl-3": ["the gnu affero general public license version {3}", "the gnu affero general public license v{3}"],
+    "gfdl": ["the gnu free documentation license"],
+    "mpl-1.1": ["the mozilla public license version {1 1}", "the mozilla public license v {1 1}"],
+    "mpl-2": ["the mozilla public license version {2 0}", "the mozilla public license v {2 0}"],
+    "epl-1": ["the eclipse public license version {1 0}", "the eclipse public license v{1 0}"],
+    "epl-2": ["the eclipse public license version {2 0}", "the eclipse public license v{2 0}"],
+    "eupl-1.2": ["the european union public license version {1 2}", "the european union public license v {1 2}"],
+    "cddl-1": ["the common development and distribution license version {1 0}"],
+    "artistic-2": ["the artistic license {2 0}"],
+    "ms-pl": ["the microsoft public license"],
+    "psf-2": ["the python software foundation license version {2}"],
+    "postgresql": ["the postgresql license"],
+    "ofl-1.1": ["the sil open font license version {1 1}"],
+    "odbl-1": ["the open database license"],
+    "wtfpl": ["the {wtfpl}"],
+    "unlicense": ["the {unlicense}"],
+    "cc0": ["{cc0 1 0}", "the creative commons zero license"],
+    "cc-by": ["cc by {1 0}", "cc by {2 0}", "cc by {3 0}", "cc by {4 0}", "a creative commons attribution {4 0} international license"],
+    "cc-by-sa": ["cc by {sa}", "a creative commons attribution {sharealike}"],
+    "cc-by-nd": ["cc by {nd}", "a creative commons attribution {noderivatives}"],
+    "cc-by-nc": [f"cc by {{nc {v} 0}}" for v in "1234"] + ["a creative commons attribution {noncommercial 4 0}"],
+    "cc-by-nc-sa": ["cc by {nc sa}", "a creative commons attribution {noncommercial sharealike}"],
+    "cc-by-nc-nd": ["cc by {nc nd}", "a creative commons attribution {noncommercial noderivatives}"],
+}
+#: What stands before the name, as in "licensed under" or "subject to the terms of".
+OPENINGS = ("under ", "terms of ")
+#: First words of full license texts.
+FULL_TEXTS = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "licensed under the apache license version 2 0": "apache-2",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under the gnu general public license version 3": "gpl-3",
-    "licensed under the gnu lesser general public license": "lgpl",
     "redistribution and use in source and binary forms with or without modification": "bsd",
-    "subject to the terms of the mozilla public license v 2 0": "mpl-2",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
 }
+NOTICES = {opening + name: label for label, names in NAMES.items() for name in names for opening in OPENINGS} | FULL_TEXTS
 MAX_EDITS = 2
 
 _WORD_BYTES = bytes(
@@ -44,13 +80,14 @@ Notice = tuple[str, int, int, int]  # label, first word, words, edits
 
 
 class NoticeFinder:
-    """Finds phrases exactly and notices with up to ``edits`` edits in words joined by spaces."""
+    """Finds notices with up to ``edits`` edits, none of them in braces, in words joined by spaces."""
 
     def __init__(self, notices: dict[str, str], edits: int = MAX_EDITS):
         self.edits, self.notices = edits, []
         seeds: dict[str, list[tuple[int, int]]] = {}
-        for n, (notice, label) in enumerate(notices.items()):
-            self.notices.append((notice, label, regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={edits}}}")))
+        for n, (marked, label) in enumerate(notices.items()):
+            notice = marked.replace("{", "").replace("}", "")
+            self.notices.append((notice, label, regex.findall(r"{(.*?)}", marked), _pattern(marked, edits)))
             bounds = [len(notice) * i // (edits + 1) for i in range(edits + 2)]
             for a, b in zip(bounds, bounds[1:], strict=False):
                 seeds.setdefault(notice[a:b], []).append((n, a))
@@ -64,12 +101,15 @@ class NoticeFinder:
         found, done, spaces = [], [0] * len(self.notices), None
         for end, (size, places) in self.seeds.iter(line):
             for n, offset in places:
-                notice, label, pattern = self.notices[n]
+                notice, label, exact, pattern = self.notices[n]
                 start = end + 1 - size - offset
                 if start + self.edits < done[n]:
                     continue  # another seed of a place already confirmed
-                match = pattern.search(line, max(0, start - self.edits), start + len(notice) + self.edits)
-                if match:
+                low, high = max(0, start - self.edits), start + len(notice) + self.edits
+                if any(line.find(part, low, high) < 0 for part in exact):
+                    continue
+                match = pattern.search(line, low, high)
+                if match and sum(match.fuzzy_counts) <= self.edits:
                     done[n] = match.end()
                     spaces = _spaces(line) if spaces is None else spaces
                     first = int(np.searchsorted(spaces, match.start(), "right"))
@@ -77,6 +117,14 @@ class NoticeFinder:
         return found
 
 
+def _pattern(marked: str, edits: int) -> regex.Pattern:
+    """The best match of a notice whose parts in braces are exact and end with their word."""
+    parts = regex.split(r"[{}]", marked)  # every second one stood in braces
+    loose = [f"(?:{regex.escape(p)}){{e<={edits}}}" if p else "" for p in parts[::2]]
+    exact = [f"(?<![0-9a-z]){p}(?![^ ])" if parts[2 * i][-1:] in ("", " ") else f"{p}(?![^ ])" for i, p in enumerate(parts[1::2])]
+    return regex.compile("(?b)" + "".join(a + b for a, b in zip(loose, [*exact, ""], strict=True)))
+
+
 def _spaces(line: str) -> np.ndarray:
     """Where the spaces stand; those before a place are the words before it."""
     return np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 0x20)

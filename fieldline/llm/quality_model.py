@@ -71,8 +71,9 @@ class ByteNetwork:
         """Each filter's largest answer in every text, and the place where it stands.
 
         The texts begin at ``starts`` in ``data``, each at an even place and followed by
-        WIDTH zeros at least.
+        WIDTH zeros at least. A filter never looks beyond them into the next text.
         """
+        lasts = np.append(starts[1:], len(data)) - WIDTH
         best = np.full((len(starts), FILTERS), -np.inf, np.float32)
         place = np.zeros((len(starts), FILTERS), np.int64)
         for at in range(0, len(data) - WIDTH + 1, CHUNK):
@@ -81,7 +82,10 @@ class ByteNetwork:
             low, high = np.searchsorted(starts, [at, at + STRIDE * len(answers)])
             first = low - 1 if low == len(starts) or starts[low] > at else low
             edges = np.maximum(0, (starts[first:high] - at) // STRIDE)
-            for i, (a, b) in enumerate(zip(edges, [*edges[1:], len(answers)], strict=True), first):
+            for i, a in enumerate(edges, first):
+                b = min(len(answers), (lasts[i] - at) // STRIDE + 1)
+                if a >= b:
+                    continue
                 where = answers[a:b].argmax(0)
                 top = answers[a:b][where, np.arange(FILTERS)]
                 better = top > best[i]

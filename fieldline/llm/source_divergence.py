@@ -33,7 +33,10 @@ _LOWER[0x41:0x5B] += 0x20
 
 
 def split_terms(texts: pa.Array) -> pa.ListArray:
-    """The terms of each text: runs of letters and characters beyond ASCII, A-Z lower-cased."""
+    """The terms of each text: runs of letters and characters beyond ASCII, A-Z lower-cased.
+
+    Every list ends with one empty term, which is no real one: a vocabulary may not be empty.
+    """
     data, ends = text_bytes(texts)
     inside = _LETTER[data]
     first = inside.copy()
@@ -43,8 +46,10 @@ def split_terms(texts: pa.Array) -> pa.ListArray:
     places = np.concatenate([[0], np.cumsum(inside)])
     bounds = np.concatenate([places[starts], places[-1:]]).astype(np.int32)
     letters = pa.py_buffer(_LOWER[data[inside]].tobytes())
-    terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds.tobytes()), letters)
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, ends), pa.int32()), terms)
+    lists = np.searchsorted(starts, ends)
+    bounds = np.insert(bounds, lists[1:], bounds[lists[1:]])
+    terms = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.tobytes()), letters)
+    return pa.ListArray.from_arrays(pa.array(lists + np.arange(len(lists)), pa.int32()), terms)
 
 
 def stage_terms(docs: DataFrame, path: str) -> None:
@@ -58,20 +63,20 @@ def stage_terms(docs: DataFrame, path: str) -> None:
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), split_terms(part.column(2))], names=["lang", "source", "terms"])
 
     terms = rows.mapInArrow(run, "lang STRING, source STRING, terms ARRAY<STRING>")
-    terms.select("source", "terms", F.md5("lang").alias("folder")).write.partitionBy("folder").parquet(path)
+    # Read twice and removed: building dictionaries of the terms would not pay.
+    plain = terms.select("source", "terms", F.md5("lang").alias("folder")).write.option("parquet.enable.dictionary", "false")
+    plain.partitionBy("folder").parquet(path)
 
 
 def term_counts(terms: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """source, term and count of the terms that at least ``min_docs`` of one language's documents hold.
 
-    The language has as many documents at least. Each gets one empty term, which is no real
-    one, since a vocabulary may not be empty.
+    The language has as many documents at least, each with an empty term that is not counted.
     """
-    marked = terms.select("source", F.array_append("terms", F.lit("")).alias("terms"))
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_docs), vocabSize=VOCABULARY).fit(marked)
+    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_docs), vocabSize=VOCABULARY).fit(terms)
     known = counter.vocabulary
     vocabulary = terms.sparkSession.createDataFrame(pa.table({"at": pa.array(range(len(known)), pa.int32()), "term": pa.array(known, pa.string())}))
-    vectors = counter.transform(marked).select("source", F.unwrap_udt("counts").alias("v"))
+    vectors = counter.transform(terms).select("source", F.unwrap_udt("counts").alias("v"))
     entries = vectors.select("source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("e"))
     sums = entries.groupBy("source", F.col("e.indices").alias("at")).agg(F.sum(F.col("e.values").cast("long")).alias("count"))
     return sums.join(vocabulary.where("term != ''"), "at").select("source", "term", "count")
@@ -113,7 +118,7 @@ def compare_sources(groups: DataFrame, counts: DataFrame, top_terms: int = TOP_T
     )
     shared = used.select("lang", "term", F.col("source").alias("item"), F.col("unused").alias("other_unused"), F.col("p").alias("q"))
     both = used.join(shared, ["lang", "term"]).where("source < item").groupBy("lang", "source", "item").agg(
-        F.sum(_apart("p", "q") - _apart("p", "other_unused") - _apart("q", "unused") + neither).alias("value")
+        (F.sum(_apart("p", "q") - _apart("p", "other_unused") - _apart("q", "unused")) + F.count(F.lit(1)) * F.first(neither)).alias("value")
     )
     halves = one.unionByName(both)
     swapped = halves.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value")

@@ -202,13 +202,64 @@ def test_license_notices(spark, odd_docs, no_docs):
         w = words(text)
         places = sorted((k, x) for p, x in license_scan.PHRASES.items() for k in range(len(w)) if w[k : k + len(p.split())] == p.split())
         assert [(p.word, p.label) for p in found[i].places] == places and found[i].n_words == len(w)
-    assert [(n.label, n.word, n.edits) for n in found[2].notices] == [("apache-2", 0, 2)]
+    assert [(n.label, n.word, n.edits) for n in found[2].notices] == [("apache-2", 1, 1)]
     assert [(n.label, n.edits) for n in found[5].notices] == [("gpl-3", 0)]
     many = license_scan.NoticeFinder(license_scan.NOTICES).fuzzy("a licensed under cc by nc 4 0 " * 20_000)  # soon done, however many
-    assert [n[1] for n in many if n[0] == "cc-by-nc"] == list(range(1, 160_000, 8))
+    assert [n[1] for n in many if n[0] == "cc-by-nc"] == list(range(2, 160_000, 8))
     assert license_scan.scan_licenses(odd_docs).count() == odd_docs.count() and license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_similar_licenses_are_told_apart():
+    finder = license_scan.NoticeFinder(license_scan.NOTICES)
+    cases = {
+        "licensed under cc by sa 4 0": ["cc-by-sa"], "under cc by nd 4 0": ["cc-by-nd"], "under cc by nc sa 3 0": ["cc-by-nc-sa"],
+        "licensed under cc by 4 0": ["cc-by"], "licensed under cc bi nc 4 0": ["cc-by-nc"], "under the isc license": ["isc"],
+        "licensed under the gnu general public license version 2": ["gpl-2"], "licensed under the apache license version 1 1": [],
+        "under the gnu lesser general public license version 2 1": ["lgpl-2.1"], "terms of the mozila public license v 1 1": ["mpl-1.1"],
+        "the bsd 3 clause license": [], "released under the bsd 3 clase license": ["bsd-3"], "under the gnu general public license v30": [],
+    }
+    assert {text: sorted({n[0] for n in finder.fuzzy(text)}) for text in cases} == cases
+
+
+def _edits(notice, line):
+    """Least edits that turn the notice into any part of the line."""
+    row = [0] * (len(line) + 1)
+    for i, a in enumerate(notice, 1):
+        above, row = row, [i]
+        for j, b in enumerate(line, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
+    return min(row)
+
+
+def test_notices_match_a_plain_edit_distance_search():
+    rng = random.Random(3)
+    notices = {"under the harbour license": "a", "terms of the open kettle agreement": "b"}  # made up for the test
+    finder = license_scan.NoticeFinder(notices)
+    for _ in range(400):
+        text = list(rng.choice(["", "some words "]) + rng.choice(list(notices)) + rng.choice(["", " and more"]))
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(text))
+            text[at : at + rng.randrange(2)] = rng.choice(["", "x", " ", "e"])
+        line = " ".join("".join(text).split())
+        assert {n[0] for n in finder.fuzzy(line)} == {x for n, x in notices.items() if _edits(n, line) <= 2}, line
+
+
+def test_a_score_depends_on_its_own_text_alone():
+    rng, net = random.Random(5), quality_model.ByteNetwork.start()
+    texts = ["", "a", "héllo wörld"] + ["".join(rng.choices("abcd efg\n", k=rng.choice([5, 7, 8, 60, 3000, 70_000]))) for _ in range(25)]
+    alone = [net.score(pa.array([t]))[0] for t in texts]
+    for _ in range(3):
+        order = rng.sample(range(len(texts)), len(texts))
+        assert np.allclose(net.score(pa.array([texts[i] for i in order])), [alone[i] for i in order], atol=1e-6)
+    for text, score in zip(texts, alone, strict=True):  # every window of the text and of the zeros behind it
+        raw = text.encode()
+        data = np.frombuffer(raw + bytes(24 + len(raw) % 2), np.uint8)
+        seen = np.column_stack([net.vectors[data], quality_model._repeats(data)])
+        windows = np.stack([seen[i : i + 8].ravel() for i in range(0, len(data) - 7, 2)])
+        signal = np.maximum((windows @ net.filters).max(0) + net.bias, 0)
+        assert abs(1 / (1 + np.exp(-(signal @ net.weights + net.offset[0]))) - score) < 1e-5
+
+
 def test_quality_network_on_held_out_labels(spark, data_root, odd_docs, no_docs):
     read = lambda name: spark.read.parquet(os.path.join(data_root, "sf0.01", f"{name}.parquet"))
     docs, labels = read("documents"), read("labels")

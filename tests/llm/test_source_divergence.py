@@ -43,9 +43,9 @@ def plain(rows):
 
 def test_terms_are_split_within_each_text():
     texts = ["Ab c", None, "", "d", "É1é__Zz", "  ", "ab\x00日 x", "end"]
-    assert split_terms(pa.array(texts)).to_pylist() == [terms(t) for t in texts]
-    assert split_terms(pa.array(texts)[3:7]).to_pylist() == [terms(t) for t in texts[3:7]]
-    assert split_terms(pa.array([None, ""], pa.string())).to_pylist() == [[], []]
+    assert split_terms(pa.array(texts)).to_pylist() == [[*terms(t), ""] for t in texts]
+    assert split_terms(pa.array(texts)[3:7]).to_pylist() == [[*terms(t), ""] for t in texts[3:7]]
+    assert split_terms(pa.array([None, ""], pa.string())).to_pylist() == [[""], [""]]
 
 
 def test_sources_are_compared_exactly(spark):
