@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldline.operators.intervals import peak_overlap
 from fieldline.operators.sequences import ordered_pattern_count
 from fieldline.operators.sessions import sessionize
 from fieldline.session import materialize
@@ -163,6 +164,14 @@ def app_sessions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_session_rows(app_events(spark, data_dir, ["event_id", "user_key", "ts", "seconds"]))
 
 
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak of sessions running at the same time in every hour, for sizing the service."""
+    sessions = app_session_rows(app_events(spark, data_dir, ["event_id", "user_key", "ts", "seconds"]))
+    return peak_overlap(sessions, "session_start", "session_end").select(
+        F.col("period_start").alias("hour_start"), "peak", "peak_at", F.col("intervals").alias("sessions")
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 ACTION_COUNTS_SQL = """
@@ -251,3 +260,14 @@ SELECT user_key, sessions, avg_session_length, app / sessions AS time_on_app, we
        (epoch_us((SELECT max(ts) FROM app_events)) - epoch_us(first)) / (365 * 86400e6) AS length_of_membership
 FROM u JOIN t USING (user_key)
 """
+
+# Sessions running at the start of each hour and at every session start within it.
+CONCURRENT_SESSIONS_SQL = f"""
+WITH s AS ({APP_SESSIONS_SQL}),
+h AS (SELECT session_start, session_end,
+             unnest(generate_series(date_trunc('hour', session_start), date_trunc('hour', session_end), INTERVAL 1 HOUR)) AS hour_start FROM s),
+i AS (SELECT hour_start, hour_start AS instant FROM h UNION SELECT date_trunc('hour', session_start), session_start FROM s),
+c AS (SELECT hour_start, instant, count(*) AS n FROM i JOIN s ON session_start <= instant AND session_end >= instant GROUP BY 1, 2),
+p AS (SELECT hour_start, max(n) AS peak, arg_min(instant, (-n, instant)) AS peak_at FROM c GROUP BY 1)
+SELECT p.*, n AS sessions FROM p JOIN (SELECT hour_start, count(*) AS n FROM h GROUP BY 1) USING (hour_start)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldline.functions.arrays import first_max, pick_fields, sum_field
+from fieldline.operators.asof import asof_join
 from fieldline.operators.merge import latest_per_key, merge_latest
 from fieldline.operators.lookup import computed_once
 from fieldline.plans.teams import BEST_PASSER_FIELDS, TOP_SCORER_FIELDS, decode, feed
@@ -118,6 +119,18 @@ def player_source_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_players(feed(spark, data_dir), sheets(spark, data_dir))
 
 
+def lines_with_sheets(feed: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Every conforming feed line beside the team's sheet that was current when it arrived."""
+    lines = computed_once(decode(feed)).where("conforms").select("feed_id", "team_name", "received_at", F.col("team_score").alias("feed_score"))
+    issued = sheets.select("team_name", "sheet_id", "updated_at", F.col("team_score").alias("sheet_score"))
+    return asof_join(lines, issued, "team_name", "received_at", "updated_at", ["sheet_id"])
+
+
+def team_feed_sheet_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both upstreams said about a team at the time of each feed line."""
+    return lines_with_sheets(feed(spark, data_dir), sheets(spark, data_dir))
+
+
 def league_top_scorers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` leading scorers over each team's current sheet (a top-k report)."""
     current = current_sheets(sheets(spark, data_dir))

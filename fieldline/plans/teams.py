@@ -20,6 +20,7 @@ from fieldline.functions.jsonlines import TEAM_FIELDS, conformance_reason, decod
 from fieldline.operators.enrich import USER_FIELDS, decode_user_reply, fetch_distinct, stored_fetcher, with_replies
 from fieldline.operators.lookup import computed_once, require_match
 from fieldline.operators.quality import Rule, RuleViolation, first_error, fail_fast
+from fieldline.operators.similar import closest_names
 from fieldline.session import materialize, run_instant, work_path
 from fieldline.sinks.tables import append_to_table
 from fieldline.sources.files import read_json_lines
@@ -317,6 +318,13 @@ def team_slogan_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return misses.groupBy("team_name").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def team_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest known team for each feed team name without a slogan, to mend misspelt names."""
+    misses = materialize(team_slogan_misses(spark, data_dir))
+    found = closest_names(misses, slogans(spark, data_dir), "team_name")
+    return misses.join(found, "team_name", "left").select("team_name", "lines", "suggestion", "edits")
+
+
 def api_reply_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     r = replies(spark, data_dir)
     user = decode_user_reply("body")

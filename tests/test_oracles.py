@@ -17,6 +17,7 @@ CASES = [
     (events.purchase_path_count, events.PURCHASE_PATH_COUNT_SQL),
     (events.purchase_path_by_channel, events.PURCHASE_PATH_BY_CHANNEL_SQL),
     (events.app_sessions_batch, events.APP_SESSIONS_SQL),
+    (events.concurrent_sessions, events.CONCURRENT_SESSIONS_SQL),
     (events.customer_usage_figures, events.CUSTOMER_USAGE_FIGURES_SQL),
     (keyed.multi_source_totals, keyed.MULTI_SOURCE_TOTALS_SQL),
     (words.line_token_weights, words.LINE_TOKEN_WEIGHTS_SQL),
