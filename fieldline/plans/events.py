@@ -24,6 +24,8 @@ PURCHASE_PATH = ("view", "click", "purchase")
 # Events arriving later than this after their time count as late.
 LATE_AFTER_SECONDS = 3600
 SESSION_GAP_SECONDS = 1800
+# A purchase within so long follows a click, or settles a cart.
+CLICK_TO_PURCHASE_SECONDS, CART_TO_PURCHASE_SECONDS = 3600, 7200
 SESSION_GAP = f"{SESSION_GAP_SECONDS} seconds"
 
 
@@ -271,3 +273,19 @@ c AS (SELECT hour_start, instant, count(*) AS n FROM i JOIN s ON session_start <
 p AS (SELECT hour_start, max(n) AS peak, arg_min(instant, (-n, instant)) AS peak_at FROM c GROUP BY 1)
 SELECT p.*, n AS sessions FROM p JOIN (SELECT hour_start, count(*) AS n FROM h GROUP BY 1) USING (hour_start)
 """
+
+CLICK_PURCHASE_SQL = """
+WITH d AS (SELECT DISTINCT event_id, user_key, ts, action FROM app_events WHERE arrived_at <= ts + INTERVAL 4 DAY)
+SELECT c.event_id AS click_id, p.event_id AS purchase_id, c.user_key, c.ts AS clicked_at, p.ts AS purchased_at
+FROM d c JOIN d p ON c.user_key = p.user_key AND p.ts > c.ts AND p.ts <= c.ts + INTERVAL 1 HOUR
+WHERE c.action = 'click' AND p.action = 'purchase'
+"""
+
+ABANDONED_CARTS_SQL = """
+WITH d AS (SELECT DISTINCT event_id, user_key, ts, arrived_at, action FROM app_events WHERE arrived_at <= ts + INTERVAL 4 DAY),
+c AS (SELECT *, greatest(ts + INTERVAL 2 HOUR, arrived_at) AS due_at FROM d WHERE action = 'cart')
+SELECT event_id AS cart_id, user_key, ts, due_at FROM c
+WHERE due_at <= (SELECT max(arrived_at) FROM app_events) AND NOT EXISTS (
+  SELECT 1 FROM d p WHERE p.action = 'purchase' AND p.user_key = c.user_key
+    AND p.ts >= c.ts AND p.ts <= c.ts + INTERVAL 2 HOUR AND p.arrived_at <= c.due_at)
+"""

@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldline.sinks.files import path_exists
 
 BATCH_COL = "batch_id"
+#: Keeps state on disk beside the executor rather than in its memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class BatchLog:
@@ -77,7 +79,13 @@ def run_to_end(
         writer = writer.foreachBatch(handler)
     elif sink_path:
         writer = writer.format("parquet").option("path", sink_path)
-    query = writer.trigger(availableNow=True).start()
+    spark, setting = stream.sparkSession, "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ROCKSDB)  # a query keeps the settings that it started with
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, before)
     try:
         query.awaitTermination()
     except Exception as err:

@@ -20,6 +20,7 @@ from fieldline.plans import teams as team_plan
 from fieldline.plans import words as word_plan
 from fieldline.sinks.files import json_line
 from fieldline.streaming.batches import BatchLog, run_to_end
+from fieldline.streaming.follow_ups import followed_pairs, unanswered_events
 
 # ---------------------------------------------------------------------------------------
 # Running aggregates kept in Spark's state store.
@@ -218,6 +219,23 @@ def current_purchase_paths(spark: SparkSession, log: BatchLog) -> DataFrame:
     return fold_segments(log.latest(spark, ["user_key", "hour"]), "user_key", "hour", len(event_plan.PURCHASE_PATH))
 
 
+def click_purchase_stream_job(events: DataFrame, checkpoint: str, output: str, **run) -> BatchLog:
+    """Append each click with each purchase of the user within the following hour, once."""
+    pairs = followed_pairs(events, "click", "purchase", event_plan.CLICK_TO_PURCHASE_SECONDS)
+    named = pairs.toDF("click_id", "purchase_id", "user_key", "clicked_at", "purchased_at")
+    log = BatchLog(output)
+    run_to_end(named, checkpoint, handler=log.write, **run)
+    return log
+
+
+def abandoned_carts_stream_job(events: DataFrame, checkpoint: str, output: str, **run) -> BatchLog:
+    """Append each cart that no purchase followed within two hours, when it falls due."""
+    carts = unanswered_events(events, "cart", "purchase", event_plan.CART_TO_PURCHASE_SECONDS)
+    log = BatchLog(output)
+    run_to_end(carts.toDF("cart_id", "user_key", "ts", "due_at"), checkpoint, handler=log.write, **run)
+    return log
+
+
 def read_latest(spark: SparkSession, log: BatchLog, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     rows = log.latest(spark, keys)
     return rows.select(*columns)

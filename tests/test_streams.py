@@ -75,3 +75,25 @@ def test_each_event_is_written_once(spark, tmp_dir, landing, deliveries):
     jobs.event_dedup_stream_job(landing(), f"{tmp_dir}/state", f"{tmp_dir}/out")
     found = [r.event_id for r in spark.read.parquet(f"{tmp_dir}/out").collect()]
     assert sorted(found) == sorted({d[0] for d in deliveries})
+
+
+def test_clicks_meet_later_purchases(spark, tmp_dir, landing, deliveries):
+    found = resumed(jobs.click_purchase_stream_job, landing, tmp_dir).read(spark).drop("batch_id").collect()
+    events = {d[0]: d for d in deliveries if d[3] <= d[2] + dt.timedelta(days=4)}.values()
+    wanted = {
+        (c[0], p[0]) for c in events if c[4] == "click" for p in events
+        if p[4] == "purchase" and p[1] == c[1] and c[2] < p[2] <= c[2] + dt.timedelta(hours=1)
+    }
+    assert sorted((r.click_id, r.purchase_id) for r in found) == sorted(wanted) and wanted
+
+
+def test_abandoned_carts_are_reported_once(spark, tmp_dir, landing, deliveries):
+    found = resumed(jobs.abandoned_carts_stream_job, landing, tmp_dir).read(spark).drop("batch_id").collect()
+    events = {d[0]: d for d in deliveries if d[3] <= d[2] + dt.timedelta(days=4)}.values()
+    wanted, limit = {}, dt.timedelta(hours=2)
+    for c in events:
+        due = max(c[2] + limit, c[3])
+        settled = any(p[4] == "purchase" and p[1] == c[1] and c[2] <= p[2] <= c[2] + limit and p[3] <= due for p in events)
+        if c[4] == "cart" and due <= deliveries[-1][3] and not settled:
+            wanted[c[0]] = due.replace(tzinfo=None)
+    assert sorted((r.cart_id, r.due_at) for r in found) == sorted(wanted.items()) and wanted
