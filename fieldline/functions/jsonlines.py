@@ -90,11 +90,11 @@ def strict_json(text: Column | str) -> Column:
 
 
 def conformance_reason(
-    text: Column | str, parsed: Column | str, fields: tuple[FieldSpec, ...] = TEAM_FIELDS
+    text: Column | str, parsed: Column | str, fields: tuple[FieldSpec, ...] = TEAM_FIELDS, nullable: tuple[str, ...] = ()
 ) -> Column:
     """Null for a conforming line, else a short reason naming the first problem found.
 
-    ``parsed`` is ``strict_json(text)``, computed once as its own column by the caller.
+    The fields ``nullable`` may hold a null, but have to be there. ``parsed`` is ``strict_json(text)``, computed once as its own column by the caller.
     """
     text = F.col(text) if isinstance(text, str) else text
     v = F.col(parsed) if isinstance(parsed, str) else parsed
@@ -106,11 +106,11 @@ def conformance_reason(
     reason = reason.when(~is_object, F.lit("not a JSON object"))
     for f in fields:
         member = _member(v, f.name)
-        reason = reason.when(
-            member.isNull() | F.coalesce(F.is_variant_null(member), F.lit(True)),
-            F.lit(f"missing or null field {f.name}"),
-        )
-        reason = reason.when(~_kind_ok(member, f), F.lit(f"field {f.name} is not {_describe(f)}"))
+        is_null, wrong = F.coalesce(F.is_variant_null(member), F.lit(True)), ~_kind_ok(member, f)
+        if f.name in nullable:
+            is_null, wrong = F.lit(False), wrong & ~is_null
+        reason = reason.when(member.isNull() | is_null, F.lit(f"missing or null field {f.name}"))
+        reason = reason.when(wrong, F.lit(f"field {f.name} is not {_describe(f)}"))
     return reason
 
 

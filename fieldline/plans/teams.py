@@ -39,6 +39,8 @@ BEST_PASSER_FIELDS = {
 BEST_PASSER_COMPAT_FIELDS = {**BEST_PASSER_FIELDS, "goals": "games"}
 
 FEED_COLUMNS = ["feed_id", "file_name", "line_no", "received_at", "value"]
+# Tell every line of every run of the file job apart.
+LINE_KEYS = ["run_id", "feed_id"]
 OUTPUT_COLUMNS = [
     "team_name", "team_score", "team_total_goals", "team_slogan",
     "team_scorer_stats", "best_passer_stats", "api_out", "ingestion_date",
@@ -66,11 +68,14 @@ def replies(spark: SparkSession, data_dir: str) -> DataFrame:
 # Decoding and per-line statistics.
 
 
-def decode(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``reason`` (null when the line conforms), ``conforms`` and the typed fields."""
+def decode(lines: DataFrame, value: str = "value", nullable: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``reason`` (null when the line conforms), ``conforms`` and the typed fields.
+
+    Lines conform with a null in the fields ``nullable`` too.
+    """
     parsed = lines.withColumn("_json", strict_json(value))
     typed = decode_fields("_json", TEAM_FIELDS)
-    reason = conformance_reason(value, "_json", TEAM_FIELDS)
+    reason = conformance_reason(value, "_json", TEAM_FIELDS, nullable)
     return (
         parsed.withColumn("reason", reason)
         .withColumn("conforms", F.col("reason").isNull())
@@ -169,9 +174,9 @@ def judge_feed(
 
 
 def team_outputs(judged: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows in the output schema and ``keep``, rejected feed rows with their error)."""
+    """(accepted rows in the output schema, rejected feed rows with their error), both with ``keep``."""
     accepted = judged.where(F.col("error").isNull()).select(*OUTPUT_COLUMNS, *keep)
-    rejected = judged.where(F.col("error").isNotNull()).select("feed_id", "file_name", "line_no", "value", "error")
+    rejected = judged.where(F.col("error").isNotNull()).select(*dict.fromkeys([*keep, "feed_id", "file_name", "line_no", "value", "error"]))
     return accepted, rejected
 
 
@@ -192,7 +197,8 @@ def team_stats_job(
     Without a dead-letter folder the job is fail-fast: any broken rule raises before
     anything is written. With one, rejects are written there as JSON lines and the rest
     appended. The judged lines are persisted so both outputs come from one decode.
-    ``keep`` names feed columns that the table holds too; ``replay_rejects`` needs feed_id.
+    ``keep`` names feed columns that both outputs hold too; ``replay_rejects`` needs LINE_KEYS,
+    or feed_id alone where no two loads into the table share one.
     """
     judged = judge_feed(lines, slogan_table, fetch, as_of=as_of, compat=compat).persist()
     try:
@@ -211,8 +217,9 @@ def team_stats_job(
         judged.unpersist()
 
 
-def read_rejects(spark: SparkSession, dead_letter_dir: str) -> DataFrame:
-    return spark.read.schema("feed_id BIGINT, file_name STRING, line_no BIGINT, value STRING, error STRING").json(dead_letter_dir)
+def read_rejects(spark: SparkSession, dead_letter_dir: str, with_run: bool = False) -> DataFrame:
+    run = "run_id STRING, " if with_run else ""
+    return spark.read.schema(f"{run}feed_id BIGINT, file_name STRING, line_no BIGINT, value STRING, error STRING").json(dead_letter_dir)
 
 
 def replay_rejects(
@@ -222,13 +229,14 @@ def replay_rejects(
 
     Lines that now pass are appended to ``table``; the others are written to
     ``remaining_dir``, which takes the place of ``dead_letter_dir``. Lines already in the
-    table by their feed_id are not appended again, so a replay that stopped can be repeated
+    table by their run_id (if it has one) and feed_id are not appended again, so a replay that stopped can be repeated
     with a new ``remaining_dir``.
     """
-    loaded = spark.table(table).select("feed_id")
-    waiting = read_rejects(spark, dead_letter_dir).drop("error").join(loaded, "feed_id", "left_anti")
+    keys = [k for k in LINE_KEYS if k in spark.table(table).columns]
+    loaded = spark.table(table).select(*keys)
+    waiting = read_rejects(spark, dead_letter_dir, with_run="run_id" in keys).drop("error").join(loaded, keys, "left_anti")
     judged = materialize(judge_feed(waiting, slogan_table, fetch))
-    accepted, rejected = team_outputs(judged, ["feed_id"])
+    accepted, rejected = team_outputs(judged, keys)
     append_to_table(accepted, table)
     rejected.write.json(remaining_dir)
 
@@ -245,16 +253,18 @@ def team_stats_file_job(
     """The team job over files of JSON lines, appending to ``table``, which is created if absent.
 
     ``write_method`` is fail_fast (a broken rule stops the job before anything is written) or
-    quarantine (such lines go to ``dead_letter_dir``, the others are appended).
+    quarantine (such lines go to ``dead_letter_dir``, the others are appended). Both outputs
+    hold LINE_KEYS besides, so that ``replay_rejects`` can take up the rejects of any run.
     """
     if write_method not in ("fail_fast", "quarantine"):
         raise ValueError(f"unknown write method {write_method}")
     if (write_method == "quarantine") != (dead_letter_dir is not None):
         raise ValueError("quarantine needs a dead-letter folder, fail_fast has none")
     lines = read_json_lines(spark, input_path).select(
-        F.monotonically_increasing_id().alias("feed_id"), "file_name", F.lit(None).cast("bigint").alias("line_no"), "value"
+        F.lit(uuid.uuid4().hex).alias("run_id"), F.monotonically_increasing_id().alias("feed_id"),
+        "file_name", F.lit(None).cast("bigint").alias("line_no"), "value",
     )
-    team_stats_job(spark, lines, slogan_table, fetch, table, dead_letter_dir)
+    team_stats_job(spark, lines, slogan_table, fetch, table, dead_letter_dir, keep=LINE_KEYS)
 
 
 # ---------------------------------------------------------------------------------------
@@ -291,13 +301,21 @@ def best_passer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def team_name_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fail-fast name rule over conforming lines: a null or empty name stops the job."""
-    df = _conforming(checked_feed(spark, data_dir)).select("feed_id", "team_name")
+def validated_names(lines: DataFrame) -> DataFrame:
+    """feed_id and team_name of the conforming lines; a null or empty name stops the job.
+
+    A line whose only fault is a null name counts as one of them. Spaces are a name.
+    """
+    df = computed_once(decode(lines, nullable=("team_name",))).where("conforms").select("feed_id", "team_name")
     rule = Rule("team_name", F.col("team_name").isNotNull() & (F.col("team_name") != ""), TEAM_NAME_ERROR)
     return fail_fast(df, [rule])
 
 
+def team_name_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fail-fast name rule over the checked feed."""
+    return validated_names(checked_feed(spark, data_dir))
+
+
 def team_slogan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mandatory slogan lookup: a conforming line whose name has no slogan fails the job."""
     df = _conforming(checked_feed(spark, data_dir)).where(F.col("team_name").isNotNull()).select("feed_id", "team_name")

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 
 def read_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """One row per line, column ``value``, plus the source file name."""
-    return spark.read.text(path).withColumn("file_name", F.input_file_name())
+    """One row per line, column ``value``, plus the source file name.
+
+    Only a line feed ends a line. A carriage return stays in its line, as JSON allows one between tokens.
+    """
+    return spark.read.option("lineSep", "\n").text(path).withColumn("file_name", F.input_file_name())
 
 
 def read_json_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:

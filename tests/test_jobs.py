@@ -166,6 +166,35 @@ def test_team_file_job_appends_and_stops_at_a_broken_line(spark, tmp_dir):
     assert spark.table(table).count() == 6
 
 
+def test_rejects_of_every_run_can_be_replayed(spark, tmp_dir):
+    _, slogan, fetch = team_inputs(spark, [])
+    late = team_line("Voles", HERONS)
+    split = team_line("Herons", HERONS).replace(", ", ",\r ", 1)  # JSON allows a carriage return between tokens
+    write_files(f"{tmp_dir}/in", {"a.jsonl": [split, late, "{"], "b.jsonl": [late, team_line("Otters", HERONS)]})
+    table, dead = f"t_{os.path.basename(tmp_dir).replace('-', '_')}".lower(), f"{tmp_dir}/dead"
+    for _ in range(2):
+        teams.team_stats_file_job(spark, f"{tmp_dir}/in", table, slogan, fetch, "quarantine", dead)
+    assert spark.table(table).count() == 4
+    mended = slogan.union(spark.createDataFrame([("Voles", "Dig in")], slogan.schema))
+    for n in (1, 2):  # the second time, nothing is left to append
+        teams.replay_rejects(spark, table, dead, f"{tmp_dir}/left{n}", mended, fetch)
+        names = sorted(r.team_name for r in spark.table(table).collect())
+        assert names == ["Herons"] * 2 + ["Otters"] * 2 + ["Voles"] * 4
+        assert [r.value for r in teams.read_rejects(spark, f"{tmp_dir}/left{n}", with_run=True).collect()] == ["{"] * 2
+
+
+def test_null_or_empty_team_names_stop_the_job(spark):
+    def names(*lines):
+        rows = [(i, line) for i, line in enumerate(lines)]
+        return [r.team_name for r in teams.validated_names(spark.createDataFrame(rows, "feed_id bigint, value string")).collect()]
+
+    good, blank = team_line("Herons", HERONS), team_line("  ", HERONS)
+    assert names(good, blank, "{", team_line(7, HERONS), team_line(None, HERONS, "many"), '{"team_score": 1, "scorers": []}') == ["Herons", "  "]
+    for bad in (None, ""):
+        with pytest.raises(Exception, match="Team name must not be empty or NULL"):
+            names(good, team_line(bad, HERONS))
+
+
 def test_csv_lines_lose_only_one_header_per_file(spark, tmp_dir):
     body = ["", "a\u0001b", HEADER, "x,y\r", ""] + [f"{i},row" for i in range(3000)]
     write_files(f"{tmp_dir}/in", {"a.csv": [HEADER, *body], "b.csv": [HEADER], "c.csv": [HEADER, "only"]})

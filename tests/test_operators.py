@@ -16,15 +16,15 @@ from fieldline.operators.sessions import sessionize
 
 def test_cogroup_keeps_duplicates_nulls_and_never_multiplies(spark):
     schema = "key1 string, key2 string, value bigint"
-    first = spark.createDataFrame([("A", "X", 10), ("A", "Y", 20), ("B", "X", 15), ("A", "X", 1), (None, None, None)], schema)
-    second = spark.createDataFrame([("A", "X", 30), ("B", "Y", 25), ("A", "X", None)], schema)
-    third = spark.createDataFrame([("A", "X", 5), ("B", "X", 10), (None, None, 7)], schema)
+    first = spark.createDataFrame([("kiln", "red", 8), ("kiln", None, -3), ("loom", "red", 41), ("kiln", "red", 8), (None, None, None)], schema)
+    second = spark.createDataFrame([("loom", "red", None), ("loom", "red", 2), ("mill", "red", 6), (None, None, 9)], schema)
+    third = spark.createDataFrame([("kiln", "red", 100), ("mill", "red", -6), ("kiln", "red", 70)], schema)
     rows = cogroup({"first": first, "second": second, "third": third}, ["key1", "key2"], "value").collect()
     got = {(r.key1, r.key2): (r.first_values, r.second_values, r.third_values, r.total_value) for r in rows}
-    assert got[("A", "X")] == ([1, 10], [None, 30], [5], 46)
-    assert got[("A", "Y")] == ([20], [], [], 20)
-    assert got[("B", "Y")] == ([], [25], [], 25)
-    assert got[(None, None)] == ([None], [], [7], 7)
+    assert got == {
+        ("kiln", "red"): ([8, 8], [], [70, 100], 186), ("kiln", None): ([-3], [], [], -3),
+        ("loom", "red"): ([41], [None, 2], [], 43), ("mill", "red"): ([], [6], [-6], 0), (None, None): ([None], [9], [], 9),
+    }
     totals = {(r.key1, r.key2): r.total_value for r in union_totals([first, second, third], ["key1", "key2"], "value").collect()}
     assert totals == {k: v[3] for k, v in got.items()}
 
