@@ -10,9 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldline.operators.ranks import global_rank
+from fieldline.session import materialize
+
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """N-way union keeping duplicates, matching columns by name."""
@@ -59,6 +62,29 @@ def cogroup_tagged(
     return tagged.groupBy(*keys).agg(*aggs)
 
 
+def cogroup_chunks(
+    df: DataFrame, tag: str, tags: Sequence[str], keys: Sequence[str], value: str, length: int, total: str = "total_value"
+) -> DataFrame:
+    """``cogroup_tagged`` with each list cut into chunks of ``length``, one row for each chunk.
+
+    Chunk n, from 1, holds the n-th piece of every list that reaches so far. Positions come
+    from a global sort, so a hot key's lists are never held or sorted in one task.
+    """
+    rows = df.where(F.col(tag).isin(*tags)).select(F.struct(*keys).alias("_key"), F.col(tag).alias("_tag"), F.col(value).alias("_v"))
+    ranked = materialize(global_rank(rows, [F.col("_key"), F.col("_tag"), F.col("_v").asc_nulls_first()], "_rank"))
+    firsts = ranked.groupBy("_key", "_tag").agg(F.min("_rank").alias("_first"))
+    chunk = F.floor((F.col("_rank") - F.col("_first")) / F.lit(length)) + 1
+    placed = ranked.join(firsts, ["_key", "_tag"]).withColumn("chunk", chunk)
+
+    def part(name: str) -> Column:
+        held = F.array_sort(F.collect_list(F.when(F.col("_tag") == name, F.struct("_rank", "_v"))))
+        return F.transform(held, lambda s: s["_v"]).alias(f"{name}_values")
+
+    chunks = placed.groupBy("_key", "chunk").agg(*map(part, tags))
+    totals = ranked.groupBy("_key").agg(F.coalesce(F.sum("_v"), F.lit(0)).cast("bigint").alias(total))
+    return chunks.join(totals, "_key").select("_key.*", "chunk", *[f"{t}_values" for t in tags], total)
+
+
 def union_totals(inputs: Sequence[DataFrame], keys: Sequence[str], value: str, total: str = "total_value") -> DataFrame:
     """Union the inputs and total the non-null values per key (0 when none)."""
     return (

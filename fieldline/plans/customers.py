@@ -21,8 +21,10 @@ from fieldline.functions.csvtext import split_plain, split_quoted
 from fieldline.functions.email import is_valid_email
 from fieldline.functions.numbers import parse_number, round_half_even_columns
 from fieldline.functions.text import clean_field, null_if_token, strip_whitespace
+from fieldline.operators.difference import changed_rows
 from fieldline.operators.lookup import computed_once
 from fieldline.operators.quality import Rule, RuleViolation, annotate
+from fieldline.operators.ranks import global_rank
 from fieldline.session import run_instant, work_path
 from fieldline.sinks.files import json_line, move_path, path_exists, remove_own_path
 from fieldline.sources.files import read_csv_lines, read_schema_file, schema_names_from_table
@@ -542,6 +544,29 @@ def customer_upsert_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*names)
 
 
+def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's place by yearly spend, highest first, and the share of customers up to it.
+
+    Infinity comes first, minus infinity after all finite numbers and NaN last; equal
+    spends are ordered by e-mail.
+    """
+    customers = customer_upsert_by_email(spark, data_dir).select("email", "yearly_amount_spent")
+    spend = F.col("yearly_amount_spent") + 0.0  # -0.0 becomes 0.0
+    ranked = global_rank(customers, [F.isnan(spend).asc(), spend.desc(), F.col("email").asc()], "spend_rank")
+    return ranked.select("*", (F.col("spend_rank") / customers.count()).alias("top_share"))
+
+
+def customer_delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted customer rows added, removed or changed between two full deliveries."""
+    names = schema_names(spark, data_dir)
+
+    def accepted(table: str) -> DataFrame:
+        rows = accepted_rows(customer_records(customer_lines(spark, data_dir, table), names), names)
+        return rows.select(*[(F.col(n) + 0.0).alias(n) if n in NUMERIC_FIELDS else F.col(n) for n in names])
+
+    return changed_rows(accepted("customer_csv"), accepted("customer_csv_next"), "email", names)
+
+
 class LoadStopped(RuntimeError):
     """Raised by ``incremental_customer_load`` when asked to stop early (used to test restarts)."""
 

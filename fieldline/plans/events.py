@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldline.operators.intervals import peak_overlap
 from fieldline.operators.sequences import ordered_pattern_count
 from fieldline.operators.sessions import sessionize
-from fieldline.session import materialize
+from fieldline.session import materialize, work_path
 from fieldline.sources.tables import read_table
 
 EVENT_COLUMNS = ["event_id", "user_key", "ts", "arrived_at", "action", "channel", "seconds"]
@@ -24,6 +24,8 @@ PURCHASE_PATH = ("view", "click", "purchase")
 # Events arriving later than this after their time count as late.
 LATE_AFTER_SECONDS = 3600
 SESSION_GAP_SECONDS = 1800
+# Binary logarithm of a user sketch's size: a standard error of about 0.6 %.
+USER_SKETCH_SIZE = 15
 # A purchase within so long follows a click, or settles a cart.
 CLICK_TO_PURCHASE_SECONDS, CART_TO_PURCHASE_SECONDS = 3600, 7200
 SESSION_GAP = f"{SESSION_GAP_SECONDS} seconds"
@@ -166,6 +168,46 @@ def app_sessions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_session_rows(app_events(spark, data_dir, ["event_id", "user_key", "ts", "seconds"]))
 
 
+def save_daily_users(events: DataFrame, path: str) -> None:
+    """Save one small sketch of the distinct users of each UTC day."""
+    users = F.hll_sketch_agg("user_key", F.lit(USER_SKETCH_SIZE))
+    events.groupBy(F.to_date("ts").alias("day")).agg(users.alias("users")).write.mode("append").parquet(path)
+
+
+def trailing_users(saved: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Estimated distinct users in the days up to each saved day, from the saved sketches alone."""
+    reach = F.sequence("day", F.date_add("day", max(spans) - 1))
+    reached = saved.select(F.explode(reach).alias("to"), "day", "users").join(saved.select(F.col("day").alias("to")).distinct(), "to")
+    back = F.date_diff("to", "day")
+    return reached.groupBy(F.col("to").alias("day")).agg(
+        *[F.hll_sketch_estimate(F.hll_union_agg(F.when(back < n, F.col("users")))).alias(f"users_{n}d") for n in spans]
+    )
+
+
+def active_users_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users of every day."""
+    path = work_path(spark, "daily-users")
+    save_daily_users(app_events(spark, data_dir, ["user_key", "ts"]), path)
+    return trailing_users(spark.read.parquet(path))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users first seen in one week are active in each later week.
+
+    Events are reduced to one row per user and week first, so a busy user weighs no more
+    than any other.
+    """
+    week = F.to_date(F.date_trunc("week", "ts"))
+    weeks = materialize(app_events(spark, data_dir, ["user_key", "ts"]).select("user_key", week.alias("week")).distinct())
+    cohorts = weeks.groupBy("user_key").agg(F.min("week").alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    after = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    active = weeks.join(cohorts, "user_key").groupBy("cohort_week", after.alias("weeks_after")).agg(F.count(F.lit(1)).alias("active_users"))
+    return active.join(sizes, "cohort_week").select(
+        "cohort_week", "weeks_after", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )
+
+
 def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak of sessions running at the same time in every hour, for sizing the service."""
     sessions = app_session_rows(app_events(spark, data_dir, ["event_id", "user_key", "ts", "seconds"]))
@@ -289,3 +331,20 @@ WHERE due_at <= (SELECT max(arrived_at) FROM app_events) AND NOT EXISTS (
   SELECT 1 FROM d p WHERE p.action = 'purchase' AND p.user_key = c.user_key
     AND p.ts >= c.ts AND p.ts <= c.ts + INTERVAL 2 HOUR AND p.arrived_at <= c.due_at)
 """
+
+USER_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT user_key, CAST(date_trunc('week', ts) AS DATE) AS week FROM app_events),
+c AS (SELECT *, min(week) OVER (PARTITION BY user_key) AS cohort_week FROM w),
+s AS (SELECT cohort_week, count(DISTINCT user_key) AS cohort_users FROM c GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_after, cohort_users,
+       count(*) AS active_users, count(*) / cohort_users AS retention
+FROM c JOIN s USING (cohort_week) GROUP BY cohort_week, week, cohort_users
+"""
+
+ACTIVE_USERS_SQL = """
+WITH u AS (SELECT DISTINCT CAST(ts AS DATE) AS day, user_key FROM app_events),
+d AS (SELECT DISTINCT day FROM u)
+SELECT d.day, count(DISTINCT user_key) FILTER (WHERE u.day = d.day) AS users_1d,
+       count(DISTINCT user_key) FILTER (WHERE u.day > d.day - 7) AS users_7d, count(DISTINCT user_key) AS users_28d
+FROM d JOIN u ON u.day <= d.day AND u.day > d.day - 28 GROUP BY d.day
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldline.functions.text import composite_key
-from fieldline.operators.cogroup import cogroup_tagged, union_totals, values_by_key
+from fieldline.operators.cogroup import cogroup_chunks, cogroup_tagged, union_totals, values_by_key
 from fieldline.operators.merge import add_when_new, current_version
 from fieldline.session import materialize, work_path
 from fieldline.sinks.tables import log_rows
@@ -49,6 +49,11 @@ def multi_source_cogroup_compat(spark: SparkSession, data_dir: str) -> DataFrame
     return multi_source_cogroup_rows(keyed_values(spark, data_dir), compat=True)
 
 
+def multi_source_cogroup_chunks(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
+    """The co-grouped lists in chunks, so that no row grows with a hot key."""
+    return cogroup_chunks(keyed_values(spark, data_dir), "source", SOURCES, KEYS, "value", length)
+
+
 def multi_source_union_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     # The three inputs share one table, so their union is one filtered scan.
     df = keyed_values(spark, data_dir).where(F.col("source").isin(*SOURCES))
@@ -148,6 +153,14 @@ FROM keyed_values WHERE source IN ('first', 'second', 'third')
 GROUP BY key1, key2
 """
 
+MULTI_SOURCE_COGROUP_CHUNKS_SQL = f"""
+WITH g AS ({MULTI_SOURCE_COGROUP_SQL}),
+c AS (SELECT *, unnest(range(1, 1 + CAST(ceil(greatest(len(first_values), len(second_values), len(third_values)) / 10.0) AS BIGINT))) AS chunk FROM g)
+SELECT key1, key2, chunk, first_values[10 * chunk - 9 : 10 * chunk] AS first_values, second_values[10 * chunk - 9 : 10 * chunk] AS second_values,
+       third_values[10 * chunk - 9 : 10 * chunk] AS third_values, total_value
+FROM c
+"""
+
 MULTI_SOURCE_TOTALS_SQL = """
 WITH k AS (SELECT *, coalesce(key1, 'None') || '-' || coalesce(key2, 'None') AS joined
            FROM keyed_values WHERE source IN ('first', 'second', 'third'))

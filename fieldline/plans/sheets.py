@@ -131,6 +131,31 @@ def team_feed_sheet_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines_with_sheets(feed(spark, data_dir), sheets(spark, data_dir))
 
 
+#: Reports by what grouping_id says is left out of season, matchday and team.
+GOAL_LEVELS = {0: "team_matchday", 1: "matchday", 2: "team", 3: "season", 7: "all"}
+
+
+def goal_subtotals(sheets: DataFrame) -> DataFrame:
+    """Goals and sheets by season, matchday and team with all subtotals.
+
+    The latest sheet of a team for a matchday counts. A null matchday is a group of its own;
+    ``level`` tells it from a subtotal.
+    """
+    keys = ["season", "matchday", "team_name"]
+    latest = latest_per_key(sheets.select(*keys, "updated_at", "sheet_id", "scorers"), keys, ["updated_at", "sheet_id"])
+    goals = latest.select(*keys, F.coalesce(sum_field("scorers", "goals"), F.lit(0)).alias("goals"))
+    sets = [["season", "matchday", "team_name"], ["season", "matchday"], ["season", "team_name"], ["season"], []]
+    totals = goals.groupingSets([[F.col(c) for c in s] for s in sets], *keys).agg(
+        F.grouping_id().alias("out"), F.sum("goals").alias("goals"), F.count(F.lit(1)).alias("sheets")
+    )
+    level = F.coalesce(*[F.when(F.col("out") == k, name) for k, name in GOAL_LEVELS.items()])
+    return totals.select(level.alias("level"), *keys, "goals", "sheets")
+
+
+def team_goal_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return goal_subtotals(sheets(spark, data_dir))
+
+
 def league_top_scorers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` leading scorers over each team's current sheet (a top-k report)."""
     current = current_sheets(sheets(spark, data_dir))
@@ -217,3 +242,14 @@ SELECT CAST(row_number() OVER (ORDER BY goals DESC, team_name, scorer_last_name,
        team_name, scorer_first_name, scorer_last_name, goals
 FROM t ORDER BY goals DESC, team_name, scorer_last_name, scorer_first_name LIMIT 10
 """
+
+TEAM_GOAL_SUBTOTALS_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (season, matchday, team_name) season, matchday, team_name,
+         coalesce(list_sum(list_transform(scorers, lambda x: x.goals)), 0) AS goals
+  FROM team_sheets ORDER BY season, matchday, team_name, updated_at DESC, sheet_id DESC)
+SELECT CASE grouping(season, matchday, team_name)
+         WHEN 0 THEN 'team_matchday' WHEN 1 THEN 'matchday' WHEN 2 THEN 'team' WHEN 3 THEN 'season' ELSE 'all' END AS level,
+       season, matchday, team_name, CAST(sum(goals) AS BIGINT) AS goals, count(*) AS sheets
+FROM c GROUP BY GROUPING SETS ((season, matchday, team_name), (season, matchday), (season, team_name), (season), ())
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldline.functions.text import tokens
 from fieldline.operators.sequences import subsequence_count
-from fieldline.session import work_path
+from fieldline.session import materialize, work_path
 from fieldline.sinks.files import json_line, write_single_file
 from fieldline.sources.tables import read_table
 
@@ -89,10 +89,10 @@ def top_tokens(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
 def token_weights(lines: DataFrame) -> DataFrame:
     """How characteristic each token is of its line: count x ln(all lines / lines with it).
 
-    The second join side has one row per token, so adaptive execution can split the lines of
-    a very frequent token over many tasks.
+    The counts are written first: lines are split into tokens once, and the join reads both
+    sides as they are, so that the lines of a very frequent token can be split over many tasks.
     """
-    counts = token_occurrences(lines, keep=("line_id",)).groupBy("line_id", "token").agg(F.count(F.lit(1)).alias("count"))
+    counts = materialize(token_occurrences(lines, keep=("line_id",)).groupBy("line_id", "token").agg(F.count(F.lit(1)).alias("count")))
     spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("lines"))
     total = lines.agg(F.count(F.lit(1))).scalar()
     weight = F.col("count") * F.ln(total / F.col("lines"))

@@ -17,6 +17,9 @@ CASES = [
     (events.purchase_path_count, events.PURCHASE_PATH_COUNT_SQL),
     (events.purchase_path_by_channel, events.PURCHASE_PATH_BY_CHANNEL_SQL),
     (events.app_sessions_batch, events.APP_SESSIONS_SQL),
+    (events.user_retention, events.USER_RETENTION_SQL),
+    (keyed.multi_source_cogroup_chunks, keyed.MULTI_SOURCE_COGROUP_CHUNKS_SQL),
+    (sheets.team_goal_subtotals, sheets.TEAM_GOAL_SUBTOTALS_SQL),
     (events.concurrent_sessions, events.CONCURRENT_SESSIONS_SQL),
     (events.customer_usage_figures, events.CUSTOMER_USAGE_FIGURES_SQL),
     (keyed.multi_source_totals, keyed.MULTI_SOURCE_TOTALS_SQL),
