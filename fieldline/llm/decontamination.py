@@ -24,6 +24,8 @@ WINDOW_WORDS = 13
 HIT_SHARE = 20
 #: Benchmark texts up to this many bytes are held by every task, in about six times the space.
 MAX_BENCHMARK_BYTES = 64 << 20
+#: A text too large for a part is split into pieces of which so many fill one.
+PIECES_A_PART = 32
 #: Windows found in documents whose items a task remembers.
 REMEMBERED = 1 << 16
 
@@ -136,10 +138,35 @@ class BenchmarkIndex:
         return np.cumsum(hit[:-1]) > 0, found
 
 
+def _pieces(items: DataFrame, max_bytes: int) -> DataFrame:
+    """Items, those of more than ``max_bytes`` as runs of words that overlap by a window less one."""
+    most = max_bytes // PIECES_A_PART
+
+    def split(text: str) -> list[str]:
+        words = Words(pa.array([text], pa.string()))
+        first, last, parts = 0, 0, []
+        while last < len(words.start):
+            within = int(np.searchsorted(words.stop, words.start[first] + most, "right"))
+            last = min(len(words.start), max(first + WINDOW_WORDS, within))
+            parts.append(words.data[words.start[first] : words.stop[last - 1]].tobytes().decode())
+            first = last - WINDOW_WORDS + 1
+        return parts
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                text = text.as_py()
+                parts = split(text) if len(text.encode()) > max_bytes else [text]
+                yield pa.RecordBatch.from_arrays([pa.array([item] * len(parts), pa.string()), pa.array(parts, pa.string())], names=["item", "text"])
+
+    return items.mapInArrow(run, "item STRING, text STRING")
+
+
 def benchmark_parts(benchmark: DataFrame, max_bytes: int = MAX_BENCHMARK_BYTES) -> list[DataFrame]:
     """A benchmark (item_id, text) as one table, or as several that a task can hold each.
 
-    Null and word-less texts have no windows. A null item_id is an item named ''. Repeated
+    For that, huge texts are split into pieces that hold the same windows, so the size of an
+    item is no limit. Null and word-less texts have no windows. A null item_id is an item named ''. Repeated
     rows add nothing to find and are taken once.
     """
     items = benchmark.select(
@@ -148,11 +175,15 @@ def benchmark_parts(benchmark: DataFrame, max_bytes: int = MAX_BENCHMARK_BYTES)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size <= max_bytes:
         return [items]
-    n = math.ceil(2 * size / max_bytes)
-    part = F.pmod(F.xxhash64("item", "text"), F.lit(n)).alias("part")
-    largest = items.groupBy(part).agg(F.sum(F.octet_length("text")).alias("size")).agg(F.max("size")).first()[0]
-    if largest > max_bytes:
-        raise ValueError(f"benchmark items of {largest} bytes fall together, more than the {max_bytes} a task may hold")
+    items = materialize(_pieces(items, max_bytes).distinct())
+    n = math.ceil(2 * items.agg(F.sum(F.octet_length("text"))).first()[0] / max_bytes)
+    if (longest := items.agg(F.max(F.octet_length("text"))).first()[0]) > max_bytes:
+        raise ValueError(f"{WINDOW_WORDS} words of the benchmark have {longest} bytes, more than the {max_bytes} a task may hold")
+    while True:
+        part = F.pmod(F.xxhash64("item", "text"), F.lit(n))
+        if items.groupBy(part).agg(F.sum(F.octet_length("text")).alias("size")).where(F.col("size") > max_bytes).isEmpty():
+            break
+        n *= 2  # too much fell together
     return [items.where(part == i) for i in range(n)]
 
 

@@ -128,10 +128,11 @@ def top_products(
     Components are floor(64 * x) and scores exact while they fit 64 bits. A vector is no
     candidate for the query of the same id, nor for one of another width. Ties go to smaller
     ids, and fewer candidates than ``k`` are all returned. Unusable vectors take no part.
+    Queries of one id are answered once; a candidate that occurs twice counts twice.
     Vectors meet queries in blocks: a task holds one bucket and one block of queries.
     """
     base = materialize(whole_vectors(vectors, id_col, vector_col).withColumn("n", F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))
-    asked = materialize(whole_vectors(queries, id_col, vector_col))
+    asked = materialize(whole_vectors(queries, id_col, vector_col).dropDuplicates(["id"]))
     n_buckets = math.ceil(max(1, base.count()) / BUCKET_VECTORS)
     dealt = base.repartitionByRange(n_buckets, F.col("n").desc(), "id").sortWithinPartitions(F.col("n").desc(), "id")
     buckets = materialize(_pack(dealt.select("id", "v"), BUCKET_VECTORS))

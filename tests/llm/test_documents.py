@@ -134,6 +134,10 @@ def test_benchmark_passages_are_found_and_cut(spark, odd_docs, no_docs):
     whole = docs.unionByName(odd_docs.select("doc_id", "text"))
     for step in (decontamination.contamination, decontamination.drop_contaminated, decontamination.remove_spans):
         assert sorted(map(str, step(whole, items, max_bytes=95).collect())) == sorted(map(str, step(whole, items).collect()))
+    # So does one item that is larger than a task may hold.
+    huge = spark.createDataFrame([(9, " ".join(f"w{i % 900}" for i in range(2000))), (8, "w5 w6")], "item_id BIGINT, text STRING")
+    assert sorted(map(str, decontamination.contamination(whole, huge, max_bytes=6000).collect())) == sorted(
+        map(str, decontamination.contamination(whole, huge).collect()))
     # Copies of a row that outgrow a task together do so too.
     copies = decontamination.contamination(whole, items.union(items).union(items), max_bytes=95)
     assert sorted(map(str, copies.collect())) == sorted(map(str, decontamination.contamination(whole, items).collect()))

@@ -21,7 +21,8 @@ def test_top_products(spark, monkeypatch):
     vectors = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<FLOAT>, score STRING")
     monkeypatch.setattr(vector_search, "BUCKET_VECTORS", 50)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 7)
-    found = vector_search.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=5).collect()
+    queries = vectors.where("vec_id % 20 = 0")
+    found = vector_search.top_products(vectors, queries.union(queries), k=5).collect()
     usable = {i: np.floor(64 * np.array(v, np.float32).astype(float)).astype(int) for i, v, _ in rows if i not in (400, 401, 402, 403)}
     want = []
     for q in (i for i in usable if i % 20 == 0):
