@@ -25,7 +25,7 @@ from fieldline.operators.difference import changed_rows
 from fieldline.operators.lookup import computed_once
 from fieldline.operators.quality import Rule, RuleViolation, annotate
 from fieldline.operators.ranks import global_rank
-from fieldline.session import run_instant, work_path
+from fieldline.session import materialize, run_instant, work_path
 from fieldline.sinks.files import json_line, move_path, path_exists, remove_own_path
 from fieldline.sources.files import read_csv_lines, read_schema_file, schema_names_from_table
 from fieldline.sources.tables import read_table
@@ -42,6 +42,8 @@ NUMERIC_FIELDS = (
 USAGE_FIELDS = NUMERIC_FIELDS[:4]
 EMAIL_ERROR = "email id is not correct"
 ROUND_PLACES = 3
+# Share of a sum's terms that the rounding of a fit may leave as a difference.
+ROUNDING_SHARE = 1e-9
 
 LINE_KEYS = ("line_id", "file_name", "line_no")
 
@@ -426,8 +428,16 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     return agg.select(F.inline(F.arrays_zip(qs.alias("q"), F.col("v").alias("value"))))
 
 
-def spend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least-squares fit of yearly spend on the four usage figures plus an intercept.
+def finite_figures(rows: DataFrame) -> DataFrame:
+    """Customers whose five figures are all finite."""
+    finite = F.lit(True)
+    for c in NUMERIC_FIELDS:
+        finite = finite & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    return rows.where(finite)
+
+
+def fit_spend(rows: DataFrame):
+    """Least-squares model of yearly spend on the four usage figures plus an intercept.
 
     Spark ML's normal-equation solver aggregates the Gram matrix in one distributed pass;
     only the 5 x 5 system is solved on the driver.
@@ -435,28 +445,52 @@ def spend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    cols = list(NUMERIC_FIELDS)
-    rows = accepted_customers(spark, data_dir).select(*cols)
-    finite = F.lit(True)
-    for c in cols:
-        finite = finite & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-    rows = rows.where(finite)
+    features = VectorAssembler(inputCols=list(USAGE_FIELDS), outputCol="features").transform(rows)
+    return LinearRegression(
+        featuresCol="features", labelCol="yearly_amount_spent", solver="normal",
+        regParam=0.0, elasticNetParam=0.0, standardization=False, fitIntercept=True,
+    ).fit(features)
+
+
+def spend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intercept and one coefficient for each usage figure, with the share of variance explained."""
     # The fit and its summary read the rows several times; keep them for its duration.
-    features = VectorAssembler(inputCols=list(USAGE_FIELDS), outputCol="features").transform(rows).persist()
+    rows = finite_figures(accepted_customers(spark, data_dir).select(*NUMERIC_FIELDS)).persist()
     try:
-        model = LinearRegression(
-            featuresCol="features", labelCol="yearly_amount_spent", solver="normal",
-            regParam=0.0, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-        ).fit(features)
+        model = fit_spend(rows)
         r2 = float(model.summary.r2)
     finally:
-        features.unpersist()
+        rows.unpersist()
     terms = [("intercept", float(model.intercept), r2)] + [
         (name, float(v), r2) for name, v in zip(USAGE_FIELDS, model.coefficients.toArray())
     ]
     return spark.createDataFrame(terms, "term STRING, coefficient DOUBLE, r2 DOUBLE")
 
 
+def spend_outliers(customers: DataFrame) -> DataFrame:
+    """Customers whose spend differs from the fitted one by more than three times the spread.
+
+    The spread is the root of the mean squared difference over all rows with finite figures.
+    Differences that rounding alone can explain never count, so an exact relation has no outliers.
+    """
+    rows = materialize(finite_figures(customers.select("email", *NUMERIC_FIELDS)))
+    if rows.isEmpty():
+        return rows.select("email", "yearly_amount_spent", F.lit(0.0).alias("expected"), F.lit(0.0).alias("difference"))
+    model = fit_spend(rows)
+    terms = [F.lit(float(model.intercept))] + [F.col(c) * float(v) for c, v in zip(USAGE_FIELDS, model.coefficients.toArray())]
+    size = F.abs("yearly_amount_spent") + sum((F.abs(t) for t in terms[1:]), F.abs(terms[0]))
+    judged = rows.select("email", "yearly_amount_spent", sum(terms[1:], terms[0]).alias("expected"), size.alias("size"))
+    judged = judged.withColumn("difference", F.col("yearly_amount_spent") - F.col("expected"))
+    spread = judged.agg(F.sqrt(F.avg(F.col("difference") * F.col("difference")))).scalar()
+    far = F.abs("difference") > F.greatest(3 * spread, F.col("size") * ROUNDING_SHARE)
+    return judged.where(far).select("email", "yearly_amount_spent", "expected", "difference")
+
+
+def customer_spend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted customers whose yearly spend is far from what their usage leads to expect."""
+    return spend_outliers(accepted_customers(spark, data_dir))
+
+
 def customer_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster accepted customers by their four usage figures (k-means on standardised values).
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldline.operators.intervals import peak_overlap
+from fieldline.operators.patterns import pattern_runs
 from fieldline.operators.sequences import ordered_pattern_count
 from fieldline.operators.sessions import sessionize
 from fieldline.session import materialize, work_path
@@ -21,6 +22,9 @@ EVENT_COLUMNS = ["event_id", "user_key", "ts", "arrived_at", "action", "channel"
 FUNNEL_ACTIONS = ("view", "click", "cart", "purchase")
 # The purchase path counted per user.
 PURCHASE_PATH = ("view", "click", "purchase")
+# A purchase's journey, event by event, and the longest time it may take.
+JOURNEY_STEPS = (("view", "+"), ("click", "?"), ("cart", "+"), ("purchase", ""))
+JOURNEY_SECONDS = 7 * 86_400
 # Events arriving later than this after their time count as late.
 LATE_AFTER_SECONDS = 3600
 SESSION_GAP_SECONDS = 1800
@@ -108,6 +112,16 @@ def purchase_path_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_path_rows(keyed, "who").select("who.user_key", "who.channel", "matches")
 
 
+def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views, click and carts that led straight to each purchase, within seven days."""
+    events = app_events(spark, data_dir, ["event_id", "user_key", "ts", "action"])
+    runs = pattern_runs(events, "user_key", "ts", "event_id", "action", JOURNEY_STEPS, JOURNEY_SECONDS)
+    return runs.select(
+        F.col("end_id").alias("purchase_id"), "user_key", "started_at", F.col("ended_at").alias("purchased_at"),
+        F.col("n_view").alias("views"), F.col("n_click").alias("clicks"), F.col("n_cart").alias("carts"),
+    )
+
+
 def approx_distinct_users_by_action(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     df = _funnel(app_events(spark, data_dir, ["user_key", "action"]))
     return df.groupBy("action").agg(F.approx_count_distinct("user_key", rsd).cast("bigint").alias("users"))
@@ -273,6 +287,21 @@ SELECT user_key, channel, CAST(sum(CASE WHEN action = 'purchase' THEN pairs_befo
 FROM c GROUP BY user_key, channel
 """
 
+# The actions of the seven days up to each purchase as one letter each, matched as text.
+PURCHASE_JOURNEYS_SQL = """
+WITH d AS (
+  SELECT DISTINCT event_id, user_key, ts, action, CASE action WHEN 'view' THEN 'v' WHEN 'click' THEN 'c' WHEN 'cart' THEN 'k' ELSE 'p' END AS letter
+  FROM app_events WHERE action IN ('view', 'click', 'cart', 'purchase')),
+b AS (
+  SELECT p.event_id, p.user_key, p.ts, string_agg(e.letter, '' ORDER BY e.ts, e.event_id) AS letters, list(e.ts ORDER BY e.ts, e.event_id) AS times
+  FROM d p JOIN d e ON e.user_key = p.user_key AND e.ts >= p.ts - INTERVAL 168 HOUR AND (e.ts < p.ts OR (e.ts = p.ts AND e.event_id <= p.event_id))
+  WHERE p.action = 'purchase' GROUP BY ALL),
+j AS (SELECT *, regexp_extract(letters, 'v+c?k+p$') AS run FROM b)
+SELECT event_id AS purchase_id, user_key, times[len(times) - len(run) + 1] AS started_at, ts AS purchased_at,
+       len(run) - len(replace(run, 'v', '')) AS views, len(run) - len(replace(run, 'c', '')) AS clicks, len(run) - len(replace(run, 'k', '')) AS carts
+FROM j WHERE run <> ''
+"""
+
 APP_SESSIONS_SQL = """
 WITH d AS (SELECT DISTINCT event_id, user_key, ts, seconds FROM app_events),
 g AS (

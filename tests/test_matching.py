@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
+import pytest
+
 from fieldline.functions.text import strip_whitespace
 from fieldline.operators.asof import asof_join
 from fieldline.operators.intervals import peak_overlap
+from fieldline.operators.patterns import pattern_runs
 from fieldline.operators.similar import closest_names
 from fieldline.plans import sheets, teams
 
@@ -63,6 +67,40 @@ def test_peak_overlap_counts_every_instant(spark):
         assert tuple(r) == (hour, peak, min(t for t, n in running.items() if n == peak), len(inside))
 
 
+@pytest.mark.parametrize("pattern", ["a+ b? c+ d", "a? b* c d", "a b d", "d", "b* a? d"])
+def test_pattern_runs_equal_a_plain_matcher(spark, pattern):
+    rng, limit = random.Random(pattern), 3 * 3600
+    rows = [(1, "u", None, "a"), (2, None, START, "a"), (None, "u", START, "a"), (3, "u", START, None)]
+    for user in "uvw":
+        at, symbol = START, "a"
+        for i in range(250):
+            at += dt.timedelta(seconds=rng.choice([0, 0, 60, 1800, 3600, 3600, 5400]))
+            symbol = rng.choice([symbol, *"abcdx", chr(min(ord(symbol) + 1, ord("d")))])
+            rows.append((1000 * ord(user) + rng.randrange(500) * 1000 + i, user, at, symbol))
+    found = pattern_runs(
+        spark.createDataFrame(rows + rows[::3], "id long, user string, at timestamp, symbol string").repartition(7),
+        "user", "at", "id", "symbol", [(s[0], s[1:]) for s in pattern.split()], limit,
+    )
+    names, wanted = [s[0] for s in pattern.split()], []
+    for user in "uvw":
+        own = sorted((r[2], r[0], r[3]) for r in rows if r[1] == user and None not in r and r[3] in names)
+        for end in range(len(own)):
+            starts = [s for s in range(end + 1) if (own[end][0] - own[s][0]).total_seconds() <= limit]
+            texts = {s: "".join(r[2] for r in own[s : end + 1]) for s in starts if own[end][2] == names[-1]}
+            fits = [s for s, text in texts.items() if re.fullmatch(pattern.replace(" ", ""), text)]
+            if fits:
+                wanted.append((user, own[end][1], own[fits[0]][0], own[end][0], *[texts[fits[0]].count(n) for n in names]))
+    assert wanted and sorted(map(tuple, found.collect())) == sorted(wanted)
+
+
+def test_pattern_steps_are_checked(spark):
+    rows = spark.createDataFrame([], "id long, user string, at timestamp, symbol string")
+    for steps in ([], [("a", "+")], [("a", ""), ("a", "")], [("a", "{2}"), ("b", "")]):
+        with pytest.raises(ValueError, match="step"):
+            pattern_runs(rows, "user", "at", "id", "symbol", steps, 60)
+    assert pattern_runs(rows, "user", "at", "id", "symbol", [("a", "+"), ("b", "")], 60).count() == 0
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -16,6 +16,7 @@ CASES = [
     (events.late_event_report, events.LATE_EVENT_REPORT_SQL),
     (events.purchase_path_count, events.PURCHASE_PATH_COUNT_SQL),
     (events.purchase_path_by_channel, events.PURCHASE_PATH_BY_CHANNEL_SQL),
+    (events.purchase_journeys, events.PURCHASE_JOURNEYS_SQL),
     (events.app_sessions_batch, events.APP_SESSIONS_SQL),
     (events.user_retention, events.USER_RETENTION_SQL),
     (keyed.multi_source_cogroup_chunks, keyed.MULTI_SOURCE_COGROUP_CHUNKS_SQL),

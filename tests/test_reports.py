@@ -47,10 +47,29 @@ def test_spend_models(spark, sf001, accepted):
     left = np.column_stack([np.ones(len(figures)), figures[:, :4]])
     wanted = np.linalg.lstsq(left, figures[:, 4], rcond=None)[0]
     assert np.allclose([r.coefficient for r in customers.spend_regression(spark, sf001).collect()], wanted, rtol=1e-5)
+    differences = figures[:, 4] - left @ wanted
+    far = np.flatnonzero(np.abs(differences) > 3 * np.sqrt((differences**2).mean()))
+    outliers = customers.customer_spend_outliers(spark, sf001).collect()
+    assert len(far) and np.allclose(sorted(r.difference for r in outliers), sorted(differences[far]), rtol=1e-6)
+    assert all(np.isclose(r.expected + r.difference, r.yearly_amount_spent) for r in outliers)
     segments = customers.customer_segments(spark, sf001).collect()
     assert len(segments) == 4 and sum(r.customers for r in segments) >= len(figures)
 
 
+def test_spend_outliers_of_made_up_customers(spark):
+    rng = np.random.default_rng(4)
+    usage = rng.uniform(1, 50, (200, 4))
+    spend = 7.1 + usage @ [25.7, 38.6, 0.3, 61.2]
+    schema = "email string, " + ", ".join(f"{c} double" for c in customers.NUMERIC_FIELDS)
+    frame = lambda y: spark.createDataFrame([(f"c{i}@x.org", *map(float, u), float(v)) for i, (u, v) in enumerate(zip(usage, y))], schema)
+    assert customers.spend_outliers(frame(spend)).count() == 0
+    assert customers.spend_outliers(frame(spend).limit(0)).count() == 0
+    spend[[3, 8, 9]] += [900, -900, np.nan]
+    rows = frame(spend)
+    found = customers.spend_outliers(rows.union(rows.where("email = 'c3@x.org'"))).collect()
+    assert sorted(r.email for r in found) == ["c3@x.org", "c3@x.org", "c8@x.org"]
+
+
 def test_team_and_player_totals(spark, sf001, lines):
     goals, players = defaultdict(list), defaultdict(list)
     for r in lines:
