@@ -5,6 +5,9 @@ threshold. Above one, the whole bucket is passed over. A high threshold is teste
 by coordinate: a vector can only reach it if its share along the query's largest coordinates
 lies in a narrow range. A low one only shortens the bucket to its long enough vectors. What
 is left is verified by exact integer products.
+
+Queries that need vectors of similar length share a block, and a block only meets the buckets
+that hold any so long.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldline.session import materialize
@@ -28,7 +31,10 @@ COORDINATE_COSINE = 0.8
 #: Coordinates of a query that are tested.
 FOCUS = 3
 
-_PACKED = "place BIGINT, ids BINARY, vectors BINARY, width BIGINT"
+#: Lengths are compared by steps of a sixteenth of a doubling: some thousand for all 64-bit vectors.
+LEVELS_A_DOUBLING = 16
+
+_PACKED = "place BIGINT, ids BINARY, vectors BINARY, width BIGINT, bars BINARY, shortest DOUBLE, longest DOUBLE"
 
 
 def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int = SCALE) -> DataFrame:
@@ -40,23 +46,47 @@ def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int =
 
 
 def _pack(rows: DataFrame, most: int) -> DataFrame:
-    """The vectors of each partition as matrices of up to ``most`` rows, by width."""
+    """The rows (id, v, bar, length) of each partition as matrices of up to ``most`` vectors, by width."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = TaskContext.get().partitionId()
         for batch in batches:
             ids, lists = batch.column(0).to_numpy(), batch.column(1)
+            bars, lengths = (batch.column(i).to_numpy() for i in (2, 3))
             widths = np.diff(lists.offsets.to_numpy())
             values, ends = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(widths)])
             for width in np.unique(widths):
                 own = np.flatnonzero(widths == width)
                 for part in np.array_split(own, math.ceil(len(own) / most)):
                     matrix = values[ends[part][:, None] + np.arange(width)]
-                    yield pa.RecordBatch.from_pylist(
-                        [{"place": place, "ids": ids[part].tobytes(), "vectors": matrix.astype("<i8").tobytes(), "width": int(width)}]
-                    )
+                    packed = {"ids": ids[part], "vectors": matrix.astype("<i8"), "bars": bars[part]}
+                    sizes = {"shortest": float(lengths[part].min()), "longest": float(lengths[part].max())}
+                    row = {name: array.tobytes() for name, array in packed.items()} | sizes
+                    yield pa.RecordBatch.from_pylist([row | {"place": place, "width": int(width)}], schema)
+
+    schema = pa.schema(
+        [("place", pa.int64()), ("ids", pa.binary()), ("vectors", pa.binary()), ("width", pa.int64()),
+         ("bars", pa.binary()), ("shortest", pa.float64()), ("longest", pa.float64())]
+    )
+    return rows.select("id", "v", "bar", "length").mapInArrow(run, _PACKED)
 
-    return rows.mapInArrow(run, _PACKED)
+
+def _level(length: str) -> Column:
+    return F.when(F.col(length) > 0, F.greatest(F.lit(-1), F.floor(F.log2(length) * LEVELS_A_DOUBLING))).otherwise(-1)
+
+
+def blocks_with_places(blocks: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each block of queries once for every place whose vectors are long enough for any of them.
+
+    Places hold vectors in falling order of length, so that these are the first ones up to the
+    last that reaches the block's ``shortest`` useful length.
+    """
+    reached = buckets.groupBy(_level("longest").alias("level")).agg(F.max("place").alias("last"))
+    # One row for each level of length, however many buckets there are.
+    needs = blocks.withColumn("need", _level("shortest"))
+    last = reached.select("level", F.max("last").over(Window.orderBy(F.col("level").desc())).alias("last"))
+    known = needs.select("need").distinct().join(F.broadcast(last), F.col("level") >= F.col("need")).groupBy("need").agg(F.max("last").alias("last"))
+    return needs.join(F.broadcast(known), "need").withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), "last"))).drop("need", "last")
 
 
 class Bucket:
@@ -129,50 +159,48 @@ def top_products(
     candidate for the query of the same id, nor for one of another width. Ties go to smaller
     ids, and fewer candidates than ``k`` are all returned. Unusable vectors take no part.
     Queries of one id are answered once; a candidate that occurs twice counts twice.
-    Vectors meet queries in blocks: a task holds one bucket and one block of queries.
+    Vectors meet queries in blocks: one bucket and one block of queries at a time.
     """
-    base = materialize(whole_vectors(vectors, id_col, vector_col).withColumn("n", F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))
-    asked = materialize(whole_vectors(queries, id_col, vector_col).dropDuplicates(["id"]))
-    n_buckets = math.ceil(max(1, base.count()) / BUCKET_VECTORS)
-    dealt = base.repartitionByRange(n_buckets, F.col("n").desc(), "id").sortWithinPartitions(F.col("n").desc(), "id")
-    buckets = materialize(_pack(dealt.select("id", "v"), BUCKET_VECTORS))
-    blocks = materialize(_pack(asked.repartition(math.ceil(max(1, asked.count()) / BLOCK_QUERIES)), BLOCK_QUERIES))
-    places = buckets.agg(F.min("place"), F.max("place")).first()
-    names = ["q_ids", "q_vectors", "q_width"]
-    asked = blocks.select("ids", "vectors", "width").toDF(*names)
-
-    def bars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each query's k-th best score among the longest vectors: what others have to reach."""
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids, matrix = _matrices(batch, row, "q_")
-                least = np.full(len(ids), -np.inf)
-                for q, _, scores in Bucket(*_matrices(batch, row, "")).search(ids, matrix, least.copy(), k):
-                    if len(scores) == k:
-                        least[q] = scores[-1]
-                out = {n: batch.column(n)[row].as_py() for n in names} | {"least": least.tobytes()}
-                yield pa.RecordBatch.from_pylist([out])
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
+    unknown = F.lit(float("-inf"))
+    base = materialize(whole_vectors(vectors, id_col, vector_col).withColumns({"bar": unknown, "length": length}))
+    asked = whole_vectors(queries, id_col, vector_col).dropDuplicates(["id"])
+    asked = materialize(asked.withColumns({"bar": unknown, "length": length}))
+    n_buckets, n_blocks = (math.ceil(max(1, df.count()) / n) for df, n in ((base, BUCKET_VECTORS), (asked, BLOCK_QUERIES)))
+    falling = [F.col("length").desc(), F.col("id")]
+    buckets = materialize(_pack(base.repartitionByRange(n_buckets, *falling).sortWithinPartitions(*falling), BUCKET_VECTORS))
+    first = buckets.agg(F.min("place")).scalar()
+    names = ["q_ids", "q_vectors", "q_bars"]
+
+    def meet(blocks: DataFrame, places: DataFrame) -> DataFrame:
+        """Blocks beside the vectors of their places, where they have as many components."""
+        questions = blocks.select("place", F.col("width").alias("q_width"), *[F.col(n[2:]).alias(n) for n in names])
+        return questions.join(places, "place").where("width = q_width").select(*names, "ids", "vectors")
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, matrix = _matrices(batch, row, "q_")
-                least = np.full(len(ids), -np.inf)
-                if batch.column("least")[row].is_valid:
-                    least = np.frombuffer(batch.column("least")[row].as_py())
-                found = list(Bucket(*_matrices(batch, row, "")).search(ids, matrix, least, k))
+                bars = np.frombuffer(batch.column("q_bars")[row].as_py())
+                found = list(Bucket(*_matrices(batch, row, "")).search(ids, matrix, bars, k))
                 if found:
                     asked_by = np.repeat(ids[[f[0] for f in found]], [len(f[1]) for f in found])
                     columns = [asked_by, *(np.concatenate([f[i] for f in found]) for i in (1, 2))]
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "id", "score"])
 
-    seeded = asked.withColumn("place", F.lit(places[0])).join(buckets, "place").where("width = q_width")
-    bar_schema = "q_ids BINARY, q_vectors BINARY, q_width BIGINT, least BINARY"
-    known = seeded.select(*names, "ids", "vectors").mapInArrow(bars, bar_schema).groupBy("q_ids").agg(F.max("least").alias("least"))
-    ready = materialize(asked.join(known, "q_ids", "left"))
-    every = F.explode(F.sequence(F.lit(places[0] or 0), F.lit(places[1] or 0))).alias("place")
-    pairs = ready.select("*", every).join(buckets, "place").where("width = q_width").select(*names, "least", "ids", "vectors")
-    found = pairs.mapInArrow(best, "query_id BIGINT, id BIGINT, score BIGINT")
+    # A query's k-th best score among the longest vectors is what others have to reach. One
+    # matrix of those for each width is enough, and small enough for every task.
+    found_schema = "query_id BIGINT, id BIGINT, score BIGINT"
+    seeds = _pack(asked.repartition(n_blocks), BLOCK_QUERIES).withColumn("place", F.lit(first))
+    longest = F.broadcast(buckets.where(F.col("place") == first).dropDuplicates(["width"]))
+    early = meet(seeds, longest).mapInArrow(best, found_schema).withColumn(
+        "nth", F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc())))
+    bars = early.where(F.col("nth") == k).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("least"))
+    # The length below which no vector can reach that score; a little less, for rounding.
+    useful = F.when((F.col("least") > 0) & (F.col("length") > 0), F.col("least") / F.col("length") * (1 - 1e-9)).otherwise(0.0)
+    ready = asked.join(bars, "id", "left").select("id", "v", F.coalesce("least", "bar").alias("bar"), useful.alias("length"))
+    blocks = materialize(_pack(ready.repartitionByRange(n_blocks, "length", "id"), BLOCK_QUERIES))
+    found = meet(blocks_with_places(blocks, buckets), buckets).mapInArrow(best, found_schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id"))
     ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -32,6 +32,30 @@ def test_top_products(spark, monkeypatch):
     assert vector_search.top_products(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_blocks_only_meet_buckets_that_are_long_enough(spark, monkeypatch):
+    rng, pairs = np.random.default_rng(6), []
+    whole = rng.normal(size=(600, 5)) * np.exp(rng.uniform(0, 6, 600))[:, None]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    monkeypatch.setattr(vector_search, "BUCKET_VECTORS", 30)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 10)
+    choose = vector_search.blocks_with_places
+
+    def counted(blocks, buckets):
+        chosen = choose(blocks, buckets)
+        pairs.extend([chosen.count(), blocks.count() * buckets.select("place").distinct().count()])
+        return chosen
+
+    monkeypatch.setattr(vector_search, "blocks_with_places", counted)
+    found = vector_search.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=3).collect()
+    x = np.floor(64 * whole).astype(int)
+    want = []
+    for q in range(0, 600, 20):
+        best = sorted((-int(x[q] @ x[i]), i) for i in range(600) if i != q)[:3]
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, found)) == want
+    assert 0 < pairs[0] < pairs[1] / 2
+
+
 def test_reply_trees(spark):
     # Made-up threads: a tree with two branches, a circle, a reply to nothing, a long chain.
     rows = [(1, 1, None, "user", "hi", 1.0), (1, 2, 1, "assistant", "<|end|> a\\", 1.0), (1, 3, 1, "assistant", None, 9.0), (1, 4, 2, None, "bye <\\|x", 1.0)]
