@@ -26,7 +26,7 @@ from fieldline.operators.lookup import computed_once
 from fieldline.operators.quality import Rule, RuleViolation, annotate
 from fieldline.operators.ranks import global_rank
 from fieldline.session import materialize, run_instant, work_path
-from fieldline.sinks.files import json_line, move_path, path_exists, remove_own_path
+from fieldline.sinks.files import json_line, list_files, move_path, path_exists, remove_own_path, write_marker
 from fieldline.sources.files import read_csv_lines, read_schema_file, schema_names_from_table
 from fieldline.sources.tables import read_table
 
@@ -219,14 +219,14 @@ def write_quality_outputs(
         .write.partitionBy("route")
         .text(staging)
     )
-    if path_exists(spark, f"{staging}/route=fatal"):
-        fatal = spark.read.text(f"{staging}/route=fatal").limit(1).collect()
+    if path_exists(spark, f"{folder}/route=fatal"):
+        fatal = spark.read.text(f"{folder}/route=fatal").limit(1).collect()
         remove_own_path(spark, staging)
         detail = fatal[0][0] if fatal else ""
         raise RuleViolation(f"customer data breaks a required rule: {detail}")
     good_dir, bad_dir = f"{output_dir}/good-outputs", f"{output_dir}/bad-outputs"
     for route_name, target in (("good", good_dir), ("bad", bad_dir)):
-        src = f"{staging}/route={route_name}"
+        src = f"{folder}/route={route_name}"
         if path_exists(spark, src):
             move_path(spark, src, target)
         else:
@@ -615,22 +615,23 @@ def incremental_customer_load(
 ) -> int:
     """Load the customer files that no earlier load completed; return their number.
 
-    All of them are judged in one pass. The load is written to a staging folder: ``files``
+    All of them are judged in one pass. The load is written to ``loads/<run>``: ``files``
     lists its input files, ``customers`` holds their rows and the route (accepted, rejected).
-    One rename to ``loads/<run>`` then completes it, so a load that stops at any point
-    leaves none of its rows in the output and the next one takes its files again. An input
-    file must be whole before it is listed in ``lines``.
+    The marker ``completed/<run>``, written last, makes it count, so a load that stops at any
+    point adds nothing to the output and the next one takes its files again. No file is
+    moved, which object stores could only do piece by piece. An input file must be whole
+    before it is listed in ``lines``.
     """
     output_dir = output_dir.rstrip("/")
     instant = run_instant(as_of)
     run = f"{instant:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staging = f"{output_dir}/_staging/{run}"
+    folder, completed = f"{output_dir}/loads/{run}", False
     new = lines.select("file_name").distinct()
-    if path_exists(spark, f"{output_dir}/loads"):
+    if list_files(spark, f"{output_dir}/completed"):
         new = new.join(_loaded(spark, output_dir, "files"), "file_name", "left_anti")
     try:
-        new.write.parquet(f"{staging}/files")
-        new = spark.read.parquet(f"{staging}/files")
+        new.write.parquet(f"{folder}/files")
+        new = spark.read.parquet(f"{folder}/files")
         count = new.count()
         if count:
             records = customer_records(lines.join(new, "file_name", "left_semi"), names)
@@ -639,18 +640,21 @@ def incremental_customer_load(
                 "file_name", "line_no", *names, "error",
                 F.when(~accepted, F.lit(instant.date())).alias("date_inserted"),
                 F.when(accepted, "accepted").otherwise("rejected").alias("route"),
-            ).write.parquet(f"{staging}/customers")
+            ).write.parquet(f"{folder}/customers")
             if stop_before_commit:
                 raise LoadStopped(f"stopped before {count} files were completed")
-            move_path(spark, staging, f"{output_dir}/loads/{run}")
+            write_marker(spark, f"{output_dir}/completed/{run}")
+            completed = True
     finally:
-        if path_exists(spark, staging):
-            remove_own_path(spark, staging)
+        if not completed:
+            remove_own_path(spark, folder)
     return count
 
 
 def _loaded(spark: SparkSession, output_dir: str, part: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/loads/*/{part}")
+    output_dir = output_dir.rstrip("/")
+    runs = [path.rsplit("/", 1)[-1] for path in list_files(spark, f"{output_dir}/completed")]
+    return spark.read.parquet(*[f"{output_dir}/loads/{run}/{part}" for run in runs])
 
 
 def load_counts(spark: SparkSession, output_dir: str) -> DataFrame:

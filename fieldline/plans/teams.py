@@ -145,7 +145,7 @@ def judge_feed(
     The slogan dictionary is joined as the planner sees fit; the reply service is
     asked once per distinct user id and the replies joined back.
     """
-    decoded = computed_once(line_stats(decode(lines), compat=compat))
+    decoded = line_stats(computed_once(decode(lines)), compat=compat)  # statistics that nobody reads are left out
     dictionary = slogan_table.select(
         F.col("team_name").alias("_slogan_name"), F.col("team_slogan"), F.lit(True).alias("_slogan_found")
     )

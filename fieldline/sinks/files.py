@@ -45,6 +45,12 @@ def move_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step: it is there or not, on object stores too."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, False).close()
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (a staging folder). Never call on user paths."""
     fs, hpath = _fs(spark, path)

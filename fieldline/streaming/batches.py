@@ -37,6 +37,11 @@ class BatchLog:
             reader = reader.schema(f"{schema}, {BATCH_COL} BIGINT")
         return reader.parquet(self.path)
 
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The rows of one batch alone."""
+        path = f"{self.path}/{BATCH_COL}={batch_id}"
+        return spark.read.parquet(path) if path_exists(spark, path) else None
+
     def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame | None:
         """Rows of the newest batch that wrote each key (all of that batch's rows for it)."""
         log = self.read(spark)

@@ -142,39 +142,51 @@ def app_action_windows_job(
     counts = first_deliveries(counted, horizon).groupBy(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "action"
     ).agg(F.count(F.lit(1)).alias("events"), F.max("arrived_at").alias("last_arrival"))
-    updates, windows = BatchLog(f"{output}/updates"), BatchLog(f"{output}/windows")
+    updates, waiting, windows = (BatchLog(f"{output}/{name}") for name in ("updates", "open", "windows"))
 
     def handle(df: DataFrame, batch_id: int) -> None:
         updates.write(df, batch_id)
-        _append_final_windows(df.sparkSession, updates, windows, lateness, batch_id)
+        _close_windows(df.sparkSession, updates, waiting, windows, lateness, batch_id)
 
     run_to_end(counts, checkpoint, handler=handle, output_mode="update", **run)
     return windows
 
 
-def _append_final_windows(spark: SparkSession, updates: BatchLog, windows: BatchLog, lateness: str | None,
-                          batch_id: int) -> None:
-    """Append the windows that are final and not yet appended; all others too without ``lateness``."""
-    counts = updates.latest(spark, ["window_start", "action"])
-    if counts is None:
-        return
-    if lateness is not None:
-        clock = updates.read(spark).agg(F.max("last_arrival")).first()[0]
-        counts = counts.where(F.col("window_end") + F.expr(f"INTERVAL {lateness}") <= F.lit(clock))
-    appended = windows.read(spark)
-    if appended is not None:  # a batch that runs again appends its own windows again
-        appended = appended.where(F.col("batch_id") != batch_id)
-        counts = counts.join(appended.select("window_start", "action"), ["window_start", "action"], "left_anti")
-    windows.write(counts.select("window_start", "window_end", "action", "events"), batch_id)
+def _close_windows(
+    spark: SparkSession, updates: BatchLog, waiting: BatchLog, windows: BatchLog, lateness: str, batch_id: int
+) -> None:
+    """Append the windows that are final now and keep the others, with the clock, for the next batch.
+
+    Only this batch's counts and the windows left open by the one before are read. The clock is
+    the latest arrival so far; it has a row of its own, without a window.
+    """
+    window = ["window_start", "action"]
+    counts, before = updates.batch(spark, batch_id), waiting.batch(spark, batch_id - 1)
+    due = F.unix_micros(F.col("window_end") + F.expr(f"INTERVAL {lateness}"))
+    latest = F.max(F.unix_micros("last_arrival"))
+    clock = counts.agg(latest).scalar()
+    if before is not None:
+        passed = before.agg(latest).scalar()
+        if not counts.where(due <= passed).isEmpty():  # perhaps more rows of a window appended already
+            appended = windows.read(spark).where(F.col("batch_id") != batch_id)  # a batch that runs again appends its own again
+            counts = counts.join(appended.select(*window), window, "left_anti")
+        clock = F.greatest(clock, passed)
+        counts = counts.unionByName(before.where("action IS NOT NULL").join(counts.select(*window), window, "left_anti"))
+    final = F.coalesce(due <= clock, F.lit(False))
+    windows.write(counts.where(final).select("window_start", "window_end", "action", "events"), batch_id)
+    now = spark.range(1).select(F.timestamp_micros(clock).alias("last_arrival"))
+    waiting.write(counts.where(~final).unionByName(now, allowMissingColumns=True), batch_id)
 
 
 def flush_windows(spark: SparkSession, output: str) -> BatchLog:
     """End of input: append every window not yet appended."""
     output = output.rstrip("/")
-    updates, windows = BatchLog(f"{output}/updates"), BatchLog(f"{output}/windows")
-    log = updates.read(spark)
-    last = log.agg(F.max("batch_id")).first()[0] if log is not None else None
-    _append_final_windows(spark, updates, windows, None, 0 if last is None else last + 1)
+    waiting, windows = BatchLog(f"{output}/open"), BatchLog(f"{output}/windows")
+    log = waiting.read(spark)
+    if log is not None:
+        last = log.agg(F.max("batch_id")).first()[0]
+        still_open = waiting.batch(spark, last).where("action IS NOT NULL")
+        windows.write(still_open.select("window_start", "window_end", "action", "events"), last + 1)
     return windows
 
 

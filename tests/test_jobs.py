@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,8 +90,16 @@ def test_incremental_load_takes_each_file_once(spark, tmp_dir):
     first = {"a.csv": [GOOD, BAD_EMAIL, GOOD], "b.csv": []}
     with pytest.raises(customers.LoadStopped):
         load(first, stop_before_commit=True)
-    assert not os.path.exists(f"{tmp_dir}/out/loads") and not os.listdir(f"{tmp_dir}/out/_staging")
-    assert [load(first), load(first), load(first | {"c.csv": [TWO_AT]}), load(first)] == [2, 0, 1, 0]
+    assert not os.listdir(f"{tmp_dir}/out/loads") and not os.path.exists(f"{tmp_dir}/out/completed")
+    assert [load(first), load(first)] == [2, 0]
+    # A load that was killed before its marker, at any of its files, leaves a part of such a folder.
+    done = glob.glob(f"{tmp_dir}/out/loads/*")[0]
+    for kept in range(1, 4):
+        for path in sorted(glob.glob(f"{done}/*/*"))[:kept]:
+            left = path.replace(done, f"{tmp_dir}/out/loads/killed-{kept}")
+            os.makedirs(os.path.dirname(left), exist_ok=True)
+            shutil.copy(path, left)
+    assert [load(first | {"c.csv": [TWO_AT]}), load(first)] == [1, 0]
     found = {tuple(r) for r in customers.load_counts(spark, f"{tmp_dir}/out").collect()}
     assert found == {("a.csv", 2, 1, 1), ("b.csv", 0, 0, 1), ("c.csv", 0, 1, 1)}
 
