@@ -219,14 +219,14 @@ def write_quality_outputs(
         .write.partitionBy("route")
         .text(staging)
     )
-    if path_exists(spark, f"{folder}/route=fatal"):
-        fatal = spark.read.text(f"{folder}/route=fatal").limit(1).collect()
+    if path_exists(spark, f"{staging}/route=fatal"):
+        fatal = spark.read.text(f"{staging}/route=fatal").limit(1).collect()
         remove_own_path(spark, staging)
         detail = fatal[0][0] if fatal else ""
         raise RuleViolation(f"customer data breaks a required rule: {detail}")
     good_dir, bad_dir = f"{output_dir}/good-outputs", f"{output_dir}/bad-outputs"
     for route_name, target in (("good", good_dir), ("bad", bad_dir)):
-        src = f"{folder}/route={route_name}"
+        src = f"{staging}/route={route_name}"
         if path_exists(spark, src):
             move_path(spark, src, target)
         else:
@@ -625,7 +625,7 @@ def incremental_customer_load(
     output_dir = output_dir.rstrip("/")
     instant = run_instant(as_of)
     run = f"{instant:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    folder, completed = f"{output_dir}/loads/{run}", False
+    folder, may_count = f"{output_dir}/loads/{run}", False
     new = lines.select("file_name").distinct()
     if list_files(spark, f"{output_dir}/completed"):
         new = new.join(_loaded(spark, output_dir, "files"), "file_name", "left_anti")
@@ -643,10 +643,10 @@ def incremental_customer_load(
             ).write.parquet(f"{folder}/customers")
             if stop_before_commit:
                 raise LoadStopped(f"stopped before {count} files were completed")
+            may_count = True  # even if writing the marker seems to fail
             write_marker(spark, f"{output_dir}/completed/{run}")
-            completed = True
     finally:
-        if not completed:
+        if not may_count:
             remove_own_path(spark, folder)
     return count
 
