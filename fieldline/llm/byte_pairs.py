@@ -24,6 +24,20 @@ def _byte_signs() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _plain(settings: dict, signs: dict[str, int]) -> bool:
+    """Whether a tokenizer takes texts as they are, splits them by ``WORDS`` and merges any bytes."""
+    split, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    return (
+        not settings.get("normalizer")
+        and split.get("type") == "ByteLevel"
+        and not split.get("add_prefix_space", True)
+        and split.get("use_regex", True)
+        and model.get("type", "BPE") == "BPE"
+        and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and signs.keys() <= model["vocab"].keys()
+    )
+
+
 class ByteEncoder:
     """Encodes texts as the tokenizer of a JSON file does, without added special tokens.
 
@@ -31,7 +45,8 @@ class ByteEncoder:
     following the tokenizer's list of merges. Both give the same ids if each merge makes the
     next higher id and the tokenizer turns the text of every single token into that token: a
     pair that only the faster way would merge would have been left apart there. This is
-    checked once for each vocabulary; otherwise, and for texts with special tokens, characters
+    checked once for each vocabulary, and that the tokenizer neither changes texts before it
+    splits them nor splits them in another way; otherwise, and for texts with special tokens, characters
     that Unicode versions class differently or spaces by the hundred thousand in a row, the
     tokenizer itself does the work.
     """
@@ -42,10 +57,12 @@ class ByteEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        model, signs = json.loads(tokenizer)["model"], _byte_signs()
+        self.fast, settings, signs = None, json.loads(tokenizer), _byte_signs()
+        if not _plain(settings, signs):
+            return
+        model = settings["model"]
         vocabulary = {t: i for t, i in model["vocab"].items() if t not in self.special}
         made = [vocabulary.get("".join(m.split(" ") if isinstance(m, str) else m), -1) for m in model["merges"]]
-        self.fast = None
         if made == sorted(set(made)) and all(
             len(found := self.tokenizer.model.tokenize(t)) == 1 and found[0].id == i for t, i in vocabulary.items()
         ):

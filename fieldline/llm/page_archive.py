@@ -55,8 +55,9 @@ def write_archive(pages: DataFrame, folder: str, as_of: dt.datetime | None = Non
 
     Of records with equal payloads the one with the smallest page_id is the response; the
     others revisit it. Null html is an empty payload, archived like any other; a null url
-    leaves out its header line; a row without page_id is a response of its own. A digest that
-    stands for two different payloads stops the job.
+    leaves out its header line; a row without page_id is a response of its own. A page listed
+    twice has two records, both of the kind that its page_id gives them. A digest that stands
+    for two different payloads stops the job.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")

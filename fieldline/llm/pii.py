@@ -104,11 +104,15 @@ def _passages(text: Column) -> Column:
     )
 
 
+def _searched(text_col: str) -> Column:
+    return _passages(F.coalesce(F.col(text_col), F.lit("")))
+
+
 def _search(docs: DataFrame, text_col: str) -> DataFrame:
-    return docs.withColumn("_passages", _passages(F.coalesce(F.col(text_col), F.lit(""))))
+    return docs.withColumn("_passages", _searched(text_col))
 
 
-def _all_spans(passages: str) -> Column:
+def _all_spans(passages: Column | str) -> Column:
     """The spans of all passages, counted from the start of the text, by kind, then start."""
     move = lambda p: lambda s: F.struct(
         s["rank"].alias("rank"), (s["start"] + p["start"]).alias("start"), (s["end"] + p["start"]).alias("end"), s["kind"].alias("kind"), s["value"].alias("value")
@@ -122,7 +126,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Positions count code points, the end is exclusive. Matches of a kind do not overlap and
     those that fail its check are dropped. Null and empty texts have none.
     """
-    return _search(docs, text_col).withColumn("_found", _all_spans("_passages")).drop("_passages")
+    return docs.withColumn("_found", _all_spans(_searched(text_col)))
 
 
 def mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import random
-import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import xxhash
 from tokenizers import Tokenizer
 
+from plain import fingerprint, personal_data, words
+
 from fieldline.llm import decontamination, license_scan, packing, pii, quality_model, simhash, token_counts
 from fieldline.llm.byte_pairs import ByteEncoder
 from fieldline.llm.components import connected_components
@@ -22,14 +23,6 @@ PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def lower(text):
-    return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
-
-
-def words(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
-
-
 def test_spliced_chunks_give_the_ids_of_the_whole_text():
     with open(PIECES, "rb") as file:
         model = file.read()
@@ -64,6 +57,21 @@ def test_ranked_merging_equals_the_tokenizer():
         assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_other_byte_tokenizers_are_followed():
+    with open(BYTES, encoding="utf-8") as file:
+        settings = json.load(file)
+    byte_level = settings["pre_tokenizer"]
+    texts = ["Two Words, it's 12345", " Ünder  way\n", "", "x"]
+    for change in (
+        {"normalizer": {"type": "Lowercase"}}, {"pre_tokenizer": {**byte_level, "add_prefix_space": True}},
+        {"pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "Digits", "individual_digits": True}, byte_level]}},
+    ):
+        tokenizer = json.dumps(settings | change)
+        encode, whole = ByteEncoder(tokenizer), Tokenizer.from_str(tokenizer)
+        assert encode.fast is None
+        assert [encode(t).tolist() for t in texts] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_long_runs_of_spaces_are_encoded():
     with open(BYTES, encoding="utf-8") as file:
         encode = ByteEncoder(file.read())
@@ -144,16 +152,10 @@ def test_benchmark_passages_are_found_and_cut(spark, odd_docs, no_docs):
 
 
 def test_near_duplicates(spark, odd_docs, no_docs):
-    def mark(text):
-        w = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
-        parts = [" ".join(w[i : i + 3]) for i in range(max(1, len(w) - 2))] if w else []
-        hashes = [xxhash.xxh64_intdigest(p.encode(), 42) for p in parts]
-        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
     found = simhash.near_duplicates(odd_docs).collect()
     texts = {r.doc_id: r.text for r in odd_docs.collect()}
     assert len(found) == odd_docs.count()
-    assert all(r.fingerprint == f"{mark(texts[r.doc_id]):016x}" for r in found)
+    assert all(r.fingerprint == f"{fingerprint(texts[r.doc_id]):016x}" for r in found)
     assert {r.doc_id: r.component_id for r in found if r.doc_id in (1, 2, 3, 4, 5, 9)} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 9: 4}
     kept = simhash.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
@@ -294,33 +296,21 @@ def test_personal_data(spark, odd_docs, no_docs):
     same = pii.remove_personal_data(odd_docs)
     assert same.schema == odd_docs.schema and sorted(map(str, same.collect())) == sorted(map(str, odd_docs.collect()))
     assert pii.remove_personal_data(no_docs).count() == 0
+    own = pii.find_personal_data(docs.withColumn("_passages", docs.doc_id))
+    assert all(r._passages == r.doc_id for r in own.collect())
 
 
 def test_personal_data_across_the_passages_of_long_texts(spark):
     rng = random.Random(6)  # made-up texts, full of near misses
     texts = ["".join(rng.choices(signs, k=15_000)) for signs in ("a1.@ -+()é🙂,", "a0123456789.. @-", "ab@. \n", "+12 ", "é日@a.1")]
-    patterns = {
-        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(?:\.[0-9]+){3}",
-        "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    }
-
-    def luhn(digits):
-        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
-
-    def holds(kind, value):
-        digits = re.sub("[^0-9]", "", value)
-        if kind == "ip":
-            return all(int(part) <= 255 for part in value.split("."))
-        return {"email": True, "card": 16 <= len(digits) <= 19 and luhn(digits), "phone": 8 <= len(digits) <= 15}[kind]
-
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r._found] for r in pii.find_personal_data(docs).collect()}
     cleaned = {r.doc_id: r.text for r in pii.remove_personal_data(docs).collect()}
     for i, text in enumerate(texts):
-        expected = [(k, m.start(), m.end()) for k, p in patterns.items() for m in re.finditer(p, text) if holds(k, m[0])]
+        expected = personal_data(text)
         assert found[i] == expected
         assert expected or cleaned[i] == text
-    assert {kind for spans in found.values() for kind, _, _ in spans} == set(patterns)
+    assert {kind for spans in found.values() for kind, _, _ in spans} == {"email", "ip", "card", "phone"}
 
 
 def test_terms_that_give_a_person_away(spark):
