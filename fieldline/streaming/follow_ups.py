@@ -1,132 +1,90 @@
 """Events of a user that follow one another within a limit, matched while they stream in.
 
-State is kept per user and time slot, as long as the limit, so a busy user is spread over
-many tasks. An event that may close what another opened is dealt to its own slot and the one
-before, where all openings that it can reach lie. The clock is the arrival time: events are
-read in its order, and one that arrives more than ``GRACE`` after its time is ignored. So it
-is known when nothing can reach a slot any more, and its state is dropped then.
+Each batch is joined with the earlier events that can still match, which are kept beside the
+stream's own progress, in a folder of the batch's number, so a batch that runs again finds
+what it found before. Users are cut into time slots as long as the limit: an event that may
+close what another opened is dealt to its own slot and the one before, where all openings
+that it can reach lie. A busy user is thus spread over many tasks. The clock is the latest
+arrival: events are read in its order, and one that arrives more than ``GRACE_SECONDS`` after
+its time is ignored. So it is known when nothing can match an event any more, and it is
+forgotten then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from fieldline.streaming.batches import BatchLog
 
 GRACE_SECONDS = 4 * 86_400
 MICROS = 1_000_000
 
 
-class UserSlot(StatefulProcessor):
-    """The events of one user and slot: openings of this slot, and all that may close them."""
-
-    def __init__(self, limit_seconds: int):
-        self.limit = limit_seconds * MICROS
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.events = handle.getListState("events", "event_id BIGINT, opens BOOLEAN, ts BIGINT, arrived BIGINT")
-
-    def forget_at(self, key: tuple) -> int:
-        """Milliseconds of the clock after which no event of this slot can arrive."""
-        return ((key[1] + 2) * self.limit + GRACE_SECONDS * MICROS) // 1000 + 1
-
-    def add(self, key: tuple, rows: Iterator[pd.DataFrame]) -> tuple[list[tuple], list[tuple]]:
-        """(known, new) events, copies left out; the new ones are kept from now on."""
-        known = list(self.events.get()) if self.events.exists() else []
-        seen, new = {e[0] for e in known}, []
-        for frame in rows:
-            for e in zip(*(frame[c].tolist() for c in ("event_id", "opens", "ts", "arrived")), strict=True):
-                if e[0] not in seen:
-                    seen.add(e[0])
-                    new.append(e)
-        if new:
-            self.events.appendList(new)
-            if not known:
-                self.handle.registerTimer(self.forget_at(key))
-        return known, new
-
-    def close(self) -> None:
-        pass
-
-
-class FollowedPairs(UserSlot):
-    """Every opening with every closing event later than it by at most the limit."""
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        known, new = self.add(key, rows)
-        pairs = [
-            (a[0], b[0], key[0], a[2], b[2])
-            for first, second in ((new, known + new), (known, new))
-            for a in first if a[1] for b in second if not b[1] and a[2] < b[2] <= a[2] + self.limit
-        ]
-        yield pd.DataFrame(pairs, columns=["open_id", "close_id", "user_key", "opened", "closed"])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.events.clear()
-        yield pd.DataFrame()
-
-
-class UnansweredEvents(UserSlot):
-    """Openings that nothing closed in time, each reported by a timer when it falls due."""
-
-    def due(self, event: tuple) -> int:
-        return max(event[2] + self.limit, event[3])
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for event in self.add(key, rows)[1]:
-            if event[1]:
-                self.handle.registerTimer(self.due(event) // 1000 + 1)
-        yield pd.DataFrame()
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        now, events = expiredTimerInfo.getExpiryTimeInMs(), list(self.events.get())
-        if now == self.forget_at(key):
-            self.events.clear()
-        closing = [e for e in events if not e[1]]
-        late = [
-            (e[0], key[0], e[2], self.due(e)) for e in events
-            if e[1] and self.due(e) // 1000 + 1 == now
-            and not any(e[2] <= c[2] <= e[2] + self.limit and c[3] <= self.due(e) for c in closing)
-        ]
-        yield pd.DataFrame(late, columns=["open_id", "user_key", "opened", "due"])
-
-
-def _run(events: DataFrame, opening: str, closing: str, processor: UserSlot, schema: str) -> DataFrame:
-    # The clock runs a little ahead, so that all that is due at the latest arrival is reported
-    # by then and no event of the same instant counts as late.
-    timed = events.where(F.col("arrived_at").isNotNull()).withColumn("clock", F.col("arrived_at") + F.expr("INTERVAL 0.002 SECONDS"))
-    in_time = F.col("arrived_at") <= F.col("ts") + F.expr(f"INTERVAL {GRACE_SECONDS} SECONDS")
-    wanted = F.col("action").isin(opening, closing) & F.col("user_key").isNotNull() & in_time
-    # Every event moves the clock. A condition on the clock itself is not moved before it.
-    clock = timed.withWatermark("clock", "1 millisecond").where(F.coalesce(wanted, F.lit(False)) == F.col("clock").isNotNull())
-    opens, micros = F.col("action") == opening, F.unix_micros("ts")
-    slot = F.floor(micros / F.lit(processor.limit))
-    dealt = clock.select(
-        "event_id", "user_key", opens.alias("opens"), micros.alias("ts"), F.unix_micros("arrived_at").alias("arrived"), "clock",
-        F.explode(F.when(opens, F.array(slot)).otherwise(F.array(slot, slot - 1))).alias("slot"),
-    )
-    return dealt.groupBy("user_key", "slot").transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode="EventTime"
-    )
-
-
-def followed_pairs(events: DataFrame, opening: str, closing: str, limit_seconds: int) -> DataFrame:
-    """Each pair of an ``opening`` and a later ``closing`` action of one user, at most the limit apart."""
-    pairs = _run(events, opening, closing, FollowedPairs(limit_seconds),
-                 "open_id BIGINT, close_id BIGINT, user_key STRING, opened BIGINT, closed BIGINT")
-    return pairs.withColumns({c: F.timestamp_micros(c) for c in ("opened", "closed")})
-
-
-def unanswered_events(events: DataFrame, opening: str, closing: str, limit_seconds: int) -> DataFrame:
-    """Each ``opening`` action that no ``closing`` one of the user followed within the limit.
-
-    It is reported once the limit has passed, or when it arrives if that is later; what
-    arrives after that does not count. The clock counts whole milliseconds.
-    """
-    late = _run(events, opening, closing, UnansweredEvents(limit_seconds),
-                "open_id BIGINT, user_key STRING, opened BIGINT, due BIGINT")
-    return late.withColumns({c: F.timestamp_micros(c) for c in ("opened", "due")})
+class FollowUps:
+    """Matches ``opening`` actions with ``closing`` ones of the same user, at most the limit later."""
+
+    def __init__(self, checkpoint: str, opening: str, closing: str, limit_seconds: int):
+        self.kept = BatchLog(f"{checkpoint.rstrip('/')}/events")
+        self.opening, self.closing, self.limit = opening, closing, limit_seconds * MICROS
+
+    def _add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int | None, int | None]:
+        """All events that this batch can match, and the clock before and after it.
+
+        Copies are left out. ``new`` marks the events of this batch. A row of nothing but an
+        arrival keeps the clock, since every event moves it.
+        """
+        spark = batch.sparkSession
+        arrived, ts = F.unix_micros("arrived_at"), F.unix_micros("ts")
+        wanted = F.col("action").isin(self.opening, self.closing) & F.col("user_key").isNotNull()
+        events = batch.where(wanted & (arrived <= ts + GRACE_SECONDS * MICROS)).select(
+            "event_id", "user_key", (F.col("action") == self.opening).alias("opens"), ts.alias("ts"),
+            arrived.alias("arrived"), F.lit(True).alias("new"),
+        )
+        passed, clock = None, batch.agg(F.max(arrived)).first()[0]
+        before = self.kept.batch(spark, batch_id - 1)
+        if before is not None:
+            passed = before.agg(F.max("arrived")).first()[0]
+            clock = max((t for t in (passed, clock) if t is not None), default=None)
+            if passed is not None:
+                before = before.where(F.col("ts") + self.limit + GRACE_SECONDS * MICROS >= passed)
+            events = events.unionByName(before.withColumn("new", F.lit(False)))
+        once = events.groupBy("event_id", "user_key", "opens", "ts").agg(F.min("arrived").alias("arrived"), F.min("new").alias("new"))
+        now = spark.range(1).select(F.lit(clock).cast("bigint").alias("arrived"))
+        self.kept.write(once.unionByName(now, allowMissingColumns=True), batch_id)
+        return self.kept.batch(spark, batch_id), passed, clock
+
+    def _sides(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Openings and closings, to be joined by user and slot."""
+        slot = F.floor(F.col("ts") / F.lit(self.limit))
+        opened = events.where("opens").withColumn("slot", slot).alias("o")
+        closed = events.where("NOT opens").withColumn("slot", F.explode(F.array(slot, slot - 1))).alias("c")
+        return opened, closed
+
+    def pairs(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each opening with each later closing event that meet in this batch."""
+        opened, closed = self._sides(self._add(batch, batch_id)[0])
+        near = F.expr(f"c.ts > o.ts AND c.ts <= o.ts + {self.limit} AND (o.new OR c.new)")
+        same = (F.col("o.user_key") == F.col("c.user_key")) & (F.col("o.slot") == F.col("c.slot"))
+        return opened.join(closed, same & near).select(
+            F.col("o.event_id").alias("open_id"), F.col("c.event_id").alias("close_id"), "o.user_key",
+            F.timestamp_micros("o.ts").alias("opened"), F.timestamp_micros("c.ts").alias("closed"),
+        )
+
+    def unanswered(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each opening that falls due in this batch and that no closing event followed in time.
+
+        It is due once the limit has passed, or when it arrives if that is later; what arrives
+        after that does not count.
+        """
+        events, passed, clock = self._add(batch, batch_id)
+        opened, closed = self._sides(events)
+        opened = opened.withColumn("due", F.greatest(F.col("ts") + self.limit, "arrived")).where(F.col("due") <= F.lit(clock))
+        if passed is not None:
+            opened = opened.where(F.col("new") | (F.col("due") > passed))
+        in_time = F.expr(f"c.ts >= o.ts AND c.ts <= o.ts + {self.limit} AND c.arrived <= o.due")
+        same = (F.col("o.user_key") == F.col("c.user_key")) & (F.col("o.slot") == F.col("c.slot"))
+        return opened.alias("o").join(closed, same & in_time, "left_anti").select(
+            F.col("event_id").alias("open_id"), "user_key",
+            F.timestamp_micros("ts").alias("opened"), F.timestamp_micros("due").alias("due"),
+        )

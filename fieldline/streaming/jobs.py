@@ -20,7 +20,7 @@ from fieldline.plans import teams as team_plan
 from fieldline.plans import words as word_plan
 from fieldline.sinks.files import json_line
 from fieldline.streaming.batches import BatchLog, run_to_end
-from fieldline.streaming.follow_ups import followed_pairs, unanswered_events
+from fieldline.streaming.follow_ups import FollowUps
 
 # ---------------------------------------------------------------------------------------
 # Running aggregates kept in Spark's state store.
@@ -233,18 +233,26 @@ def current_purchase_paths(spark: SparkSession, log: BatchLog) -> DataFrame:
 
 def click_purchase_stream_job(events: DataFrame, checkpoint: str, output: str, **run) -> BatchLog:
     """Append each click with each purchase of the user within the following hour, once."""
-    pairs = followed_pairs(events, "click", "purchase", event_plan.CLICK_TO_PURCHASE_SECONDS)
-    named = pairs.toDF("click_id", "purchase_id", "user_key", "clicked_at", "purchased_at")
+    clicks = FollowUps(checkpoint, "click", "purchase", event_plan.CLICK_TO_PURCHASE_SECONDS)
     log = BatchLog(output)
-    run_to_end(named, checkpoint, handler=log.write, **run)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        pairs = clicks.pairs(df, batch_id)
+        log.write(pairs.toDF("click_id", "purchase_id", "user_key", "clicked_at", "purchased_at"), batch_id)
+
+    run_to_end(events, checkpoint, handler=handle, **run)
     return log
 
 
 def abandoned_carts_stream_job(events: DataFrame, checkpoint: str, output: str, **run) -> BatchLog:
     """Append each cart that no purchase followed within two hours, when it falls due."""
-    carts = unanswered_events(events, "cart", "purchase", event_plan.CART_TO_PURCHASE_SECONDS)
+    carts = FollowUps(checkpoint, "cart", "purchase", event_plan.CART_TO_PURCHASE_SECONDS)
     log = BatchLog(output)
-    run_to_end(carts.toDF("cart_id", "user_key", "ts", "due_at"), checkpoint, handler=log.write, **run)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        log.write(carts.unanswered(df, batch_id).toDF("cart_id", "user_key", "ts", "due_at"), batch_id)
+
+    run_to_end(events, checkpoint, handler=handle, **run)
     return log
 
 

@@ -97,3 +97,13 @@ def test_abandoned_carts_are_reported_once(spark, tmp_dir, landing, deliveries):
         if c[4] == "cart" and due <= deliveries[-1][3] and not settled:
             wanted[c[0]] = due.replace(tzinfo=None)
     assert sorted((r.cart_id, r.due_at) for r in found) == sorted(wanted.items()) and wanted
+
+
+def test_cart_due_just_after_the_last_arrival_is_pending(spark, tmp_dir):
+    after, two_hours = dt.timedelta(microseconds=400), dt.timedelta(hours=2)
+    made_up = [(i, user, ts, arrived, action, None, None) for i, user, ts, arrived, action in (
+        (1, "a", START, START, "cart"), (2, "b", START + after, START + after, "cart"), (3, "c", START, START + two_hours, "view"))]
+    spark.createDataFrame(made_up, SCHEMA).write.parquet(f"{tmp_dir}/landing")
+    events = spark.readStream.schema(SCHEMA).parquet(f"{tmp_dir}/landing")
+    log = jobs.abandoned_carts_stream_job(events, f"{tmp_dir}/state", f"{tmp_dir}/out")
+    assert [r.cart_id for r in log.read(spark).collect()] == [1]
