@@ -10,6 +10,7 @@ import pytest
 
 from fieldline.plans import events
 from fieldline.streaming import jobs
+from fieldline.streaming.follow_ups import FollowUps
 
 SCHEMA = "event_id BIGINT, user_key STRING, ts TIMESTAMP, arrived_at TIMESTAMP, action STRING, channel STRING, seconds DOUBLE"
 START = dt.datetime(2026, 9, 1, 22, tzinfo=dt.timezone.utc)
@@ -107,3 +108,17 @@ def test_cart_due_just_after_the_last_arrival_is_pending(spark, tmp_dir):
     events = spark.readStream.schema(SCHEMA).parquet(f"{tmp_dir}/landing")
     log = jobs.abandoned_carts_stream_job(events, f"{tmp_dir}/state", f"{tmp_dir}/out")
     assert [r.cart_id for r in log.read(spark).collect()] == [1]
+
+
+def test_clicks_are_matched_by_a_join_and_old_events_forgotten(spark, tmp_dir):
+    """Handing every user and hour to Python one by one takes far too long on many users."""
+    found, clicks = [], FollowUps(tmp_dir, "click", "purchase", 3600)
+    for batch, (day, action) in enumerate([(0, "click"), (3, "purchase"), (9, "view"), (9, "click")]):
+        ts, arrived = START + dt.timedelta(minutes=batch), START + dt.timedelta(days=day)
+        rows = [(batch, "a", ts if day < 9 else arrived, arrived, action, None, None)]
+        pairs = clicks.pairs(spark.createDataFrame(rows, SCHEMA).coalesce(1), batch)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "Join" in plan and "Python" not in plan and "Pandas" not in plan
+        found += [(r.open_id, r.close_id) for r in pairs.collect()]
+    assert found == [(0, 1)]
+    assert [r.event_id for r in clicks.kept.batch(spark, 3).where("ts IS NOT NULL").collect()] == [3]
