@@ -74,32 +74,32 @@ def segment_summaries(
     """Per (key, segment): N[i][j] for 1 <= i <= j <= m, counted inside the segment.
 
     Rows are sorted once per (key, segment); each pattern length adds one window pass
-    over the same sort.
+    over the same sort. The sums run along with the rows, so the segment's last row holds
+    its summary and no table of segments is built in memory.
     """
     m = len(pattern)
-    w = Window.partitionBy(key, segment).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    sort = Window.partitionBy(key, segment).orderBy(*order)
+    w = sort.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Rows repeating the previous row's order tuple are redelivered copies: drop them
     # here, on the sort the windows need anyway, instead of in a separate shuffle.
-    previous = F.lag(F.struct(*order)).over(Window.partitionBy(key, segment).orderBy(*order))
+    previous = F.lag(F.struct(*order)).over(sort)
     df = df.withColumn("_new", F.coalesce(previous != F.struct(*order), F.lit(True))).where("_new")
     out = df.select(key, segment, *order, *[
         (F.col(symbol) == F.lit(p)).cast("int").alias(f"_e{j}") for j, p in enumerate(pattern, start=1)
     ])
     # W[i][i] = e_i; W[i][j] = e_j * (sum of W[i][j-1] over earlier rows of the segment).
-    for i in range(1, m + 1):
-        out = out.withColumn(f"_w{i}_{i}", F.col(f"_e{i}").cast(COUNT_TYPE))
-    for length in range(2, m + 1):
-        cols = {}
-        for i in range(1, m - length + 2):
-            j = i + length - 1
-            before = F.coalesce(F.sum(f"_w{i}_{j - 1}").over(w), _zero())
-            cols[f"_w{i}_{j}"] = F.when(F.col(f"_e{j}") == 1, before).otherwise(_zero()).cast(COUNT_TYPE)
-        out = out.withColumns(cols)
-    sums = [
-        F.sum(f"_w{i}_{j}").cast(COUNT_TYPE).alias(_nname(i, j))
-        for i in range(1, m + 1) for j in range(i, m + 1)
-    ]
-    return out.groupBy(key, segment).agg(*sums)
+    # N[i][j] is the sum of W[i][j] up to and with the row.
+    for length in range(1, m + 1):
+        spans = [(i, i + length - 1) for i in range(1, m - length + 2)]
+        found = {}
+        for i, j in spans:
+            before = F.lit(1) if length == 1 else F.col(_nname(i, j - 1)) - F.col(f"_w{i}_{j - 1}")
+            found[f"_w{i}_{j}"] = F.when(F.col(f"_e{j}") == 1, before).otherwise(_zero()).cast(COUNT_TYPE)
+        out = out.withColumns(found)
+        out = out.withColumns({_nname(i, j): F.sum(f"_w{i}_{j}").over(w).cast(COUNT_TYPE) for i, j in spans})
+    names = [_nname(i, j) for i in range(1, m + 1) for j in range(i, m + 1)]
+    last = F.lead(F.lit(True)).over(sort).isNull()
+    return out.withColumn("_last", last).where("_last").select(key, segment, *names)
 
 
 def _combine(a: Column, b: Column, m: int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldline.operators.cogroup import cogroup, union_totals
 from fieldline.operators.merge import add_when_new, latest_per_key, merge_latest
-from fieldline.operators.sequences import ordered_pattern_count
+from fieldline.operators.sequences import ordered_pattern_count, segment_summaries
 from fieldline.operators.sessions import sessionize
 
 
@@ -29,6 +29,14 @@ def test_cogroup_keeps_duplicates_nulls_and_never_multiplies(spark):
     assert totals == {k: v[3] for k, v in got.items()}
 
 
+def test_segments_are_summed_on_their_sort(spark):
+    """A table of all segments in memory would grow with the events of a task."""
+    events = spark.createDataFrame([("a", 1, n, "xyyx"[n]) for n in range(4)], "user string, hour int, n int, symbol string")
+    found = segment_summaries(events, "user", "hour", ["n"], "symbol", ["x", "y"])
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(map(int, r[2:])) for r in found.collect()] == [(2, 2, 2)]
+
+
 def _brute_pattern(rows, pattern):
     seq = [a for _, a in sorted(rows)]
     n = 0
