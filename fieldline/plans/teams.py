@@ -173,6 +173,16 @@ def judge_feed(
     return judged
 
 
+def needed_by_outputs(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """What ``team_outputs`` reads, to be held between its two writes.
+
+    Most lines are accepted; their text and decoded scorers would be most of what is held.
+    """
+    rejected = F.col("error").isNotNull()
+    columns = dict.fromkeys([*OUTPUT_COLUMNS, *keep, "feed_id", "file_name", "line_no", "value", "error"])
+    return judged.withColumn("value", F.when(rejected, F.col("value"))).select(*columns)
+
+
 def team_outputs(judged: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(accepted rows in the output schema, rejected feed rows with their error), both with ``keep``."""
     accepted = judged.where(F.col("error").isNull()).select(*OUTPUT_COLUMNS, *keep)
@@ -200,7 +210,7 @@ def team_stats_job(
     ``keep`` names feed columns that both outputs hold too; ``replay_rejects`` needs LINE_KEYS,
     or feed_id alone where no two loads into the table share one.
     """
-    judged = judge_feed(lines, slogan_table, fetch, as_of=as_of, compat=compat).persist()
+    judged = needed_by_outputs(judge_feed(lines, slogan_table, fetch, as_of=as_of, compat=compat), keep).persist()
     try:
         accepted, rejected = team_outputs(judged, keep)
         if dead_letter_dir is None:
@@ -235,7 +245,7 @@ def replay_rejects(
     keys = [k for k in LINE_KEYS if k in spark.table(table).columns]
     loaded = spark.table(table).select(*keys)
     waiting = read_rejects(spark, dead_letter_dir, with_run="run_id" in keys).drop("error").join(loaded, keys, "left_anti")
-    judged = materialize(judge_feed(waiting, slogan_table, fetch))
+    judged = materialize(needed_by_outputs(judge_feed(waiting, slogan_table, fetch), keys))
     accepted, rejected = team_outputs(judged, keys)
     append_to_table(accepted, table)
     rejected.write.json(remaining_dir)

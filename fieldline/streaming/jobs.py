@@ -100,7 +100,7 @@ def team_feed_stream_job(
     ``feed_id`` is kept in the table to trace each row to its line."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        judged = team_plan.judge_feed(df, slogans, fetch).persist()
+        judged = team_plan.needed_by_outputs(team_plan.judge_feed(df, slogans, fetch)).persist()
         try:
             accepted = judged.where(F.col("error").isNull()).select(*team_plan.OUTPUT_COLUMNS, "feed_id")
             rejected = judged.where(F.col("error").isNotNull()).select(

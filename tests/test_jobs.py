@@ -147,6 +147,14 @@ def test_team_stats_compute_and_compat(spark):
     assert row.api_out.email == "a@x.test"
 
 
+def test_team_job_holds_only_what_its_outputs_read(spark):
+    broken = "{bad"  # made up for the test
+    feed, slogan, fetch = team_inputs(spark, [team_line("Herons", HERONS), broken])
+    held = teams.needed_by_outputs(teams.judge_feed(feed, slogan, fetch))
+    assert "scorers" not in held.columns
+    assert [r.value for r in held.sort("feed_id").collect()] == [None, broken]
+
+
 def test_team_job_fail_fast_and_quarantine(spark, tmp_dir):
     values = [team_line("Herons", HERONS), team_line("Nobody", HERONS), team_line("", HERONS), team_line("Otters", []), "{bad",
               team_line("Herons", [("A", "B", 2, 2, 2), ("C", "D", 2, 3, 1)])]
