@@ -16,8 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldline.sinks.files import path_exists
 
 BATCH_COL = "batch_id"
-#: Keeps state on disk beside the executor rather than in its memory.
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keeps state on disk beside the executor rather than in its memory. A batch saves only what it
+#: changed, and rows are not counted, which would cost a lookup for each write.
+STATE_STORE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class BatchLog:
@@ -84,13 +89,15 @@ def run_to_end(
         writer = writer.foreachBatch(handler)
     elif sink_path:
         writer = writer.format("parquet").option("path", sink_path)
-    spark, setting = stream.sparkSession, "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, ROCKSDB)  # a query keeps the settings that it started with
+    conf, settings = stream.sparkSession.conf, {f"spark.sql.streaming.stateStore.{k}": v for k, v in STATE_STORE.items()}
+    before = {k: conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        conf.set(k, v)  # a query keeps the settings that it started with
     try:
         query = writer.trigger(availableNow=True).start()
     finally:
-        spark.conf.set(setting, before)
+        for k, v in before.items():
+            conf.unset(k) if v is None else conf.set(k, v)
     try:
         query.awaitTermination()
     except Exception as err:

@@ -206,16 +206,15 @@ def current_sessions(spark: SparkSession, log: BatchLog) -> DataFrame:
     return event_plan.span_sessions(log.latest(spark, ["user_key", "slot"]), "seconds")
 
 
-def purchase_path_stream_job(events: DataFrame, checkpoint: str, output: str, horizon: str | None = None, **run) -> BatchLog:
+def purchase_path_stream_job(events: DataFrame, checkpoint: str, output: str, **run) -> BatchLog:
     """Path summaries per user and hour, from which ``current_purchase_paths`` reads the counts.
 
-    The state holds an hour's path events, since a late one takes its place among them.
+    The state holds an hour's path events, since a late one takes its place among them. They
+    are a set, so a copy adds nothing and no other store of event ids is needed.
     """
     path = list(event_plan.PURCHASE_PATH)
     step = F.when(F.col("action").isin(*path), F.struct("ts", "event_id", "action"))
-    hours = first_deliveries(events, horizon).groupBy("user_key", F.date_trunc("hour", "ts").alias("hour")).agg(
-        F.collect_list(step).alias("steps")
-    )
+    hours = events.groupBy("user_key", F.date_trunc("hour", "ts").alias("hour")).agg(F.collect_set(step).alias("steps"))
     log = BatchLog(output)
 
     def handle(df: DataFrame, batch_id: int) -> None:
