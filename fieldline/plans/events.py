@@ -132,14 +132,17 @@ def app_session_rows(events: DataFrame) -> DataFrame:
     return sessionize(events, "user_key", "ts", SESSION_GAP, "seconds", copies_of="event_id")
 
 
+def session_slot() -> Column:
+    """The half hour of an event's time. Events of one half hour never lie a session gap apart."""
+    return F.floor(F.unix_micros("ts") / F.lit(SESSION_GAP_SECONDS * 1_000_000)).alias("slot")
+
+
 def activity_spans(events: DataFrame, **sums: Column) -> DataFrame:
     """First and last time, number of events and ``sums`` per user and half hour.
 
-    Events of one half hour never lie a session gap apart, so sessions can be read from these
-    spans alone (``span_sessions``). Works on streams too.
+    Sessions can be read from these spans alone (``span_sessions``).
     """
-    slot = F.floor(F.unix_micros("ts") / F.lit(SESSION_GAP_SECONDS * 1_000_000))
-    return events.groupBy("user_key", slot.alias("slot")).agg(
+    return events.groupBy("user_key", session_slot()).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events"),
         *[total.alias(name) for name, total in sums.items()],
     )

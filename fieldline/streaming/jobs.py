@@ -190,14 +190,24 @@ def flush_windows(spark: SparkSession, output: str) -> BatchLog:
     return windows
 
 
-def app_sessions_stream_job(events: DataFrame, checkpoint: str, output: str, horizon: str | None = None, **run) -> BatchLog:
+def app_sessions_stream_job(events: DataFrame, checkpoint: str, output: str, **run) -> BatchLog:
     """Spans of activity per user and half hour, from which ``current_sessions`` reads sessions.
 
-    The state is one small row for each; a late event widens its own half hour.
+    The state holds a half hour's events as a set, so a copy adds nothing to it and no other
+    store of event ids is needed; a late event widens its own half hour.
     """
-    spans = event_plan.activity_spans(first_deliveries(events, horizon), seconds=F.sum("seconds"))
+    event = F.struct("ts", "event_id", "seconds")
+    slots = events.groupBy("user_key", event_plan.session_slot()).agg(F.collect_set(event).alias("seen"))
     log = BatchLog(output)
-    run_to_end(spans, checkpoint, handler=log.write, output_mode="update", **run)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        seconds = F.aggregate("seen", F.lit(None).cast("double"), lambda total, e: F.coalesce(total + e["seconds"], total, e["seconds"]))
+        log.write(df.select(
+            "user_key", "slot", F.array_min("seen")["ts"].alias("first_ts"), F.array_max("seen")["ts"].alias("last_ts"),
+            F.size("seen").cast("bigint").alias("events"), seconds.alias("seconds"),
+        ), batch_id)
+
+    run_to_end(slots, checkpoint, handler=handle, output_mode="update", **run)
     return log
 
 

@@ -59,7 +59,7 @@ def test_sessions_and_paths_equal_the_batch_results(spark, tmp_dir, landing, del
     assert rows(jobs.current_purchase_paths(spark, log)) == rows(events.purchase_path_rows(batch))
 
 
-@pytest.mark.parametrize("job", [jobs.purchase_path_stream_job])
+@pytest.mark.parametrize("job", [jobs.app_sessions_stream_job, jobs.purchase_path_stream_job])
 def test_copies_need_no_state_of_their_own(landing, tmp_dir, job):
     job(landing(), f"{tmp_dir}/state", f"{tmp_dir}/out")
     assert os.listdir(f"{tmp_dir}/state/state") == ["0"]  # one folder for each step that keeps state
