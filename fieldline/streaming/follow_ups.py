@@ -28,31 +28,32 @@ class FollowUps:
         self.kept = BatchLog(f"{checkpoint.rstrip('/')}/events")
         self.opening, self.closing, self.limit = opening, closing, limit_seconds * MICROS
 
-    def _add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int | None, int | None]:
-        """All events that this batch can match, and the clock before and after it.
+    def _add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
+        """All events that this batch can match, and the clock before it.
 
-        Copies are left out. ``new`` marks the events of this batch. A row of nothing but an
-        arrival keeps the clock, since every event moves it.
+        Copies are left out. ``new`` marks the events of this batch. Every event moves the clock,
+        the latest ``last``, so those that match nothing are kept as one row without a time.
         """
-        spark = batch.sparkSession
         arrived, ts = F.unix_micros("arrived_at"), F.unix_micros("ts")
-        wanted = F.col("action").isin(self.opening, self.closing) & F.col("user_key").isNotNull()
-        events = batch.where(wanted & (arrived <= ts + GRACE_SECONDS * MICROS)).select(
-            "event_id", "user_key", (F.col("action") == self.opening).alias("opens"), ts.alias("ts"),
-            arrived.alias("arrived"), F.lit(True).alias("new"),
+        wanted = F.col("action").isin(self.opening, self.closing) & F.col("user_key").isNotNull() & (arrived <= ts + GRACE_SECONDS * MICROS)
+        event = {"event_id": F.col("event_id"), "user_key": F.col("user_key"), "opens": F.col("action") == self.opening, "ts": ts}
+        events = batch.select(
+            *(F.when(wanted, value).alias(name) for name, value in event.items()),
+            arrived.alias("arrived"), arrived.alias("last"), F.lit(True).alias("new"),
         )
-        passed, clock = None, batch.agg(F.max(arrived)).first()[0]
-        before = self.kept.batch(spark, batch_id - 1)
+        before = self.kept.batch(batch.sparkSession, batch_id - 1)
+        passed = None if before is None else self._clock(before)
         if before is not None:
-            passed = before.agg(F.max("arrived")).first()[0]
-            clock = max((t for t in (passed, clock) if t is not None), default=None)
             if passed is not None:
-                before = before.where(F.col("ts") + self.limit + GRACE_SECONDS * MICROS >= passed)
+                before = before.where(F.col("ts").isNull() | (F.col("ts") + self.limit + GRACE_SECONDS * MICROS >= passed))
             events = events.unionByName(before.withColumn("new", F.lit(False)))
-        once = events.groupBy("event_id", "user_key", "opens", "ts").agg(F.min("arrived").alias("arrived"), F.min("new").alias("new"))
-        now = spark.range(1).select(F.lit(clock).cast("bigint").alias("arrived"))
-        self.kept.write(once.unionByName(now, allowMissingColumns=True), batch_id)
-        return self.kept.batch(spark, batch_id), passed, clock
+        once = events.groupBy(*event).agg(F.min("arrived").alias("arrived"), F.max("last").alias("last"), F.min("new").alias("new"))
+        self.kept.write(once, batch_id)
+        return self.kept.batch(batch.sparkSession, batch_id), passed
+
+    @staticmethod
+    def _clock(events: DataFrame) -> int | None:
+        return events.agg(F.max("last")).first()[0]
 
     def _sides(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Openings and closings, to be joined by user and slot."""
@@ -77,9 +78,9 @@ class FollowUps:
         It is due once the limit has passed, or when it arrives if that is later; what arrives
         after that does not count.
         """
-        events, passed, clock = self._add(batch, batch_id)
+        events, passed = self._add(batch, batch_id)
         opened, closed = self._sides(events)
-        opened = opened.withColumn("due", F.greatest(F.col("ts") + self.limit, "arrived")).where(F.col("due") <= F.lit(clock))
+        opened = opened.withColumn("due", F.greatest(F.col("ts") + self.limit, "arrived")).where(F.col("due") <= F.lit(self._clock(events)))
         if passed is not None:
             opened = opened.where(F.col("new") | (F.col("due") > passed))
         in_time = F.expr(f"c.ts >= o.ts AND c.ts <= o.ts + {self.limit} AND c.arrived <= o.due")

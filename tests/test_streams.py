@@ -128,3 +128,16 @@ def test_clicks_are_matched_by_a_join_and_old_events_forgotten(spark, tmp_dir):
         found += [(r.open_id, r.close_id) for r in pairs.collect()]
     assert found == [(0, 1)]
     assert [r.event_id for r in clicks.kept.batch(spark, 3).where("ts IS NOT NULL").collect()] == [3]
+
+
+def test_a_batch_is_read_once(spark, tmp_dir, deliveries):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    clicks = FollowUps(tmp_dir, "click", "purchase", 3600)
+    assert clicks.pairs(spark.createDataFrame(deliveries, SCHEMA).mapInArrow(counted, SCHEMA), 0).count() > 0
+    assert reads.value == len(deliveries)
